@@ -1,6 +1,6 @@
 """All jobs, by subject. The command line offers each under its function's name."""
 
-from signalbox.plans.board import live, pages, platforms, weather
+from signalbox.plans.board import flow, live, pages, platforms, weather
 from signalbox.plans.network import polling, routes, stations, stop_files
 from signalbox.plans.ridership import corrections, counts, demand, models, reports
 from signalbox.plans.risk import assessments, cohorts, customers, enrichment, messages, trends
@@ -61,8 +61,10 @@ SUBJECTS = {
         publishing.publish_arrivals,
         publishing.publish_turnstile_entries,
         publishing.publish_weather,
+        publishing.forward_to_kafka,
     ),
     "board": (
+        flow.status_board_from_sensors,
         live.status_board_end_to_end,
         live.status_board_from_topics,
         live.route_board_messages,

@@ -162,9 +162,8 @@ def status_board_from_topics(
 def route_board_messages(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the station, arrival and summary topics, and route each message to its lines."""
     decoded = {name: FEEDS[name].read_all(spark, data) for name in BOARD_FEEDS}
-    return route_messages(BoardFeeds.of_messages(decoded)).select(
-        "seq", "line", "kind", "station_id", "station_name", "train_id", "entries"
-    )
+    routed = route_messages(BoardFeeds.of_messages(decoded)).distinct()
+    return routed.select("seq", "line", "kind", "station_id", "station_name", "train_id", "entries")
 
 
 def station_entries_from_summaries(spark: SparkSession, data: Data) -> DataFrame:

@@ -3,7 +3,7 @@
 from signalbox.plans.network.sql import STATION_VIEWS
 from signalbox.plans.trains.sql import EVENT_VIEWS
 
-_VIEWS = f"""WITH {STATION_VIEWS}, {EVENT_VIEWS},
+_BOARD_VIEWS = """
 changes AS (
     SELECT seq, 1 AS phase, line, station_id, side, train_id, train_status, ts, train_id AS mover
     FROM arrivals
@@ -24,6 +24,8 @@ board AS (
     LEFT JOIN occupancy b ON b.line = r.line AND b.station_id = r.station_id AND b.side = 'b')
 """
 
+_VIEWS = f"WITH {STATION_VIEWS}, {EVENT_VIEWS}, {_BOARD_VIEWS}"
+
 KNOWN_PLATFORM_CHANGES = f"""{_VIEWS}
 SELECT * EXCLUDE (ts, mover) FROM changes SEMI JOIN roster USING (line, station_id)
 """
@@ -56,6 +58,19 @@ FROM weather_readings
 
 STATUS_BOARD_END_TO_END = f"{_VIEWS} SELECT * FROM board"
 
+STATUS_BOARD_FROM_SENSORS = f"""WITH {STATION_VIEWS},
+arrivals AS (
+    SELECT *, if(direction = 'a', 'a', 'b') AS side, lag(station_id) OVER w AS prev_station_id,
+        lag(direction) OVER w AS prev_direction
+    FROM (SELECT DISTINCT * FROM train_positions WHERE COLUMNS(*) IS NOT NULL)
+    WINDOW w AS (PARTITION BY line, train_id ORDER BY ts, seq)),
+entries AS (
+    SELECT station_id, unnest(range(riders)) AS rider
+    FROM (SELECT DISTINCT * FROM gate_counts WHERE COLUMNS(*) IS NOT NULL)),
+{_BOARD_VIEWS}
+SELECT * FROM board
+"""
+
 BOARD_REPORT = f"""{_VIEWS}
 SELECT line, station_id, row_number() OVER (ORDER BY line, stop_order NULLS LAST, station_id) AS row_no,
     CASE line WHEN 'blue' THEN '#1E90FF' WHEN 'green' THEN '#32CD32' ELSE '#DC143C' END AS colour,

@@ -84,9 +84,12 @@ def forecast_station_entries(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cluster_stations_by_demand(
-    spark: SparkSession, data: Data, *, clusters: int = 4, least_entries: int = 50, seed: int = 1
+    spark: SparkSession, data: Data, *, clusters: int = 4, least_entries: int = 50, starts: int = 2
 ) -> DataFrame:
-    """Group stations by the hourly shape of their weekday demand, with k-means."""
+    """Group stations by the hourly shape of their weekday demand, with k-means.
+
+    A start can end in a poor local optimum, so the best of several ``starts`` is kept.
+    """
     entries = read_table(spark, data, "turnstile_entries").where("station_id IS NOT NULL")
     riders = entries.where(~is_weekend(utc_day("ts"))).select(
         "station_id", hour_of_day("ts").alias("hour"), F.lit(1).alias("riders")
@@ -105,8 +108,11 @@ def cluster_stations_by_demand(
     if profiles.count() < 2:
         return profiles.drop("shares").withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("shares", "features")
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, solver="row", predictionCol="cluster_no")
+    fits = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("shares", "features")
 
 
 def weather_demand_model(spark: SparkSession, data: Data) -> DataFrame:

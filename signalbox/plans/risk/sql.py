@@ -221,7 +221,9 @@ SELECT customer, coalesce(max(tests), 0) AS tests, coalesce(max(completed), 0) A
 FROM tested FULL JOIN scores USING (customer) GROUP BY customer
 """
 
-# The exact figures behind the two estimating jobs.
+# The exact figures behind the estimating jobs and the model.
+DATED_SCORES = f"{_VIEWS} SELECT customer, risk_ts, seq, score FROM scores"
+
 EXACT_ACTIVE_CUSTOMERS = f"""{_VIEWS},
 days AS (SELECT risk_ts::DATE AS risk_day, count(*) AS scores FROM scores GROUP BY ALL)
 SELECT risk_day, days.scores,

@@ -45,7 +45,8 @@ SELECT station_id, station_name, entries, line_count FROM riders LEFT JOIN annou
 def _decode_to_table(feed: Feed, data: Data, run: Run, name: str, *keep: str) -> DataFrame:
     """A malformed value gives no row; a malformed key gives a null ``key_ms``."""
     decoded = well_formed(feed.decode(subscribe(run.spark, data, feed.topic), EVENT_KEY))
-    return run.table(name).add(decoded.select("seq", *keep, "key_ms", *feed.schema.names).distinct())
+    typed = decoded.select("seq", *keep, "key_ms", *feed.schema.names)
+    return run.table(name).add(typed.dropDuplicates(["seq"]))
 
 
 def decode_arrival_topics(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:

@@ -22,10 +22,12 @@ from signalbox.plans.topics.feeds import (
 )
 from signalbox.run import Run
 from signalbox.session import shuffle_partitions
+from signalbox.sources import kafka
 from signalbox.sources.feeds import Feed
 from signalbox.sources.stored import BatchTable
-from signalbox.sources.tables import Data, Sources, read_table
-from signalbox.sources.topics import TOPIC_LOG, subscribe, write_routed, write_topic
+from signalbox.sources.tables import Data, read_table, stream_table
+from signalbox.sources.topics import TOPIC_LOG, write_routed, write_topic
+from signalbox.streaming.sinks import start
 
 RIDERS_PER_CHUNK = 10_000
 
@@ -66,7 +68,7 @@ def _complete(readings: DataFrame, run: Run) -> DataFrame:
     reason = F.when(any_null(readings.columns), "missing_field")
     complete, incomplete = split_malformed(readings.withColumn("reason", reason))
     run.table("quarantine").add(incomplete)
-    return complete.distinct()
+    return complete.dropDuplicates(["seq"])
 
 
 def _unpublished(readings: DataFrame, log: BatchTable, identity: str = "seq") -> DataFrame:
@@ -85,14 +87,13 @@ def publish_arrivals(
 ) -> DataFrame:
     """Publish train sightings as arrivals that name the platform left, to one topic per station.
 
-    Returns the topics as a subscriber to ``template`` reads them.
+    Subscribers find the topics by the same ``template``. Returns all of them, read back.
     """
     run = run or Run.fresh(spark)
     log = run.table(TOPIC_LOG)
     arrivals = link_arrivals(_complete(read_table(spark, data, "train_positions"), run))
     messages = _encoded(_unpublished(arrivals, log), ARRIVALS, "seq", "station_name")
-    write_routed(messages, log, template, "station_name")
-    published = subscribe(spark, Sources(locations={"broker_log": log.path}), template)
+    published = write_routed(messages, log, template, "station_name")
     return with_hex(ARRIVALS.decode(published)).select(
         "seq", "topic", "prev_station_id", "prev_direction", "key_hex", "value_hex"
     )
@@ -121,3 +122,13 @@ def publish_weather(spark: SparkSession, data: Data, run: Run | None = None) ->
     readings = _unpublished(_complete(read_table(spark, data, "weather_readings"), run), log)
     published = write_topic(_encoded(readings, WEATHER, "seq"), log, WEATHER.topic)
     return with_hex(published).select("seq", "topic", "key_hex", "value_hex")
+
+
+def forward_to_kafka(spark: SparkSession, data: Data, run: Run, *, address: str) -> None:
+    """Send the topic log given as ``broker_log`` on to the brokers at a ``kafka://`` address.
+
+    Kafka's sink delivers at least once: after a failure, consumers may see a batch twice.
+    """
+    records = kafka.as_records(stream_table(spark, data, "broker_log"))
+    writer = records.writeStream.format("kafka").options(**kafka.writer_options(address))
+    start(writer, run, f"{run.checkpoint}/kafka").awaitTermination()

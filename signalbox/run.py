@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from signalbox.session import fresh_folder
+from signalbox.sources import folders
 from signalbox.sources.stored import BatchTable, KeyedTable
+from signalbox.sources.tables import Sources
+from signalbox.sources.topics import TOPIC_LOG
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,13 @@ class Run:
         """Folders of its own for one job of a longer flow."""
         return replace(self, output=f"{self.output}/{name}", checkpoint=f"{self.checkpoint}/{name}")
 
+    def topics(self) -> Sources:
+        """The topics that this run publishes, as the input of another job."""
+        path = self.table(TOPIC_LOG).path
+        folders.make_folder(self.spark, path)
+        # Batch folders are then not taken for partitions, so a reader may start before the first.
+        return Sources(locations={"broker_log": path}, options={"recursiveFileLookup": "true"})
+
     def table(self, name: str, schema: StructType | str | None = None) -> BatchTable:
         """The output table ``name``."""
         return BatchTable(self.spark, f"{self.output}/{name}", schema)

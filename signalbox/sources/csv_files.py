@@ -49,4 +49,5 @@ def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misfit"}
     split = evaluate_once(lines.where("line_no > 1"), "_row", F.from_csv("line_text", schema, options))
     fields = [f"_row.`{name}`" for name in columns]
-    return split.selectExpr(*lines.columns, *fields, "_row._misfit IS NULL AS fits")
+    fits = "_row._misfit IS NULL AND line_text != '' AS fits"
+    return split.selectExpr(*lines.columns, *fields, fits)
