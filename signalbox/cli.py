@@ -7,9 +7,11 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from signalbox.catalog import JOBS
 from signalbox.run import Run
-from signalbox.session import build_session
+from signalbox.session import build_session, scratch_scope
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import Sources
 
@@ -62,19 +64,22 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and print the first rows of its result."""
-    given = build_parser().parse_args(arguments)
+def _call(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
     job = JOBS[given.job]
-    spark = build_session(f"signalbox {given.job}")
     sources = Sources(given.data, dict(given.source), dict(given.read_option))
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     if _writes(job):
         checkpoint = given.checkpoint or f"{given.output}/checkpoint"
-        result = job(spark, sources, Run(spark, given.output, checkpoint, given.every), **options)
-    else:
-        result = job(spark, sources, **options)
-        if given.output:
-            result = BatchTable(spark, f"{given.output}/{given.job}").add(result)
-    if result is not None and given.show:
-        result.show(given.show, truncate=False)
+        return job(spark, sources, Run(spark, given.output, checkpoint, given.every), **options)
+    result = job(spark, sources, **options)
+    return BatchTable(spark, f"{given.output}/{given.job}").add(result) if given.output else result
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that ``arguments`` name, and print the first rows of its result."""
+    given = build_parser().parse_args(arguments)
+    spark = build_session(f"signalbox {given.job}")
+    with scratch_scope(spark):
+        result = _call(spark, given)
+        if result is not None and given.show:
+            result.show(given.show, truncate=False)

@@ -104,7 +104,7 @@ def _write_field(field: Field, values: pa.Array) -> pa.Array:
 
 
 def _varints(numbers: pa.Array) -> pa.Array:
-    """The sign goes to the lowest bit; then seven bits a byte, the top bit set on all but the last."""
+    """The sign goes to the lowest bit; then seven bits a byte, with a top bit if more follow."""
     signed = numbers.fill_null(0).to_numpy().astype(np.int64)
     zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
     width = max(1, int(zigzag.max(initial=0)).bit_length())

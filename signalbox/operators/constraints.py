@@ -56,7 +56,7 @@ def check_fields(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 
 def check_key(checked: DataFrame, key: str, taken: DataFrame | None = None) -> DataFrame:
-    """Add ``duplicate_key`` to the ``violations`` of rows that share a key or use a ``taken`` one."""
+    """Add ``duplicate_key`` to the ``violations`` of rows with a shared or ``taken`` key."""
     shared = checked.groupBy(key).count().where("count > 1").select(key)
     if taken is not None:
         shared = shared.union(taken.select(key)).distinct()

@@ -110,24 +110,24 @@ def shortest_paths(
     entrances = materialize(edges.selectExpr("block", "source AS node").distinct())
     best = materialize(origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved"))
     offer = best.drop("improved").schema
-    while not (frontier := best.where("improved").drop("improved")).isEmpty():
-        starts = frontier.join(entrances, "node")
+    while True:
+        starts = best.where("improved").drop("improved").join(entrances, "node")
+        active = [row.block for row in starts.select("block").distinct().collect()]
+        if not active:
+            return best.drop("improved")
         offers = (
             starts.groupBy("block")
-            .cogroup(edges.groupBy("block"))
+            .cogroup(edges.where(F.col("block").isin(active)).groupBy("block"))
             .applyInPandas(_block_paths, offer)
         )
         known = best.withColumn("improved", F.lit(False))
         candidates = known.unionByName(offers.withColumn("improved", F.lit(True)))
         best = materialize(first_by_key(candidates, ["node"], ["cost", "hops", "improved"]))
-    return best.drop("improved")
 
 
 def _block_paths(starts: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra's search through one block, from the nodes whose best path has just improved."""
     columns = ["cost", "hops", "node"]
-    if starts.empty:
-        return starts[columns]
     onward = defaultdict(list)
     for source, target, cost in block[["source", "target", "cost"]].itertuples(index=False):
         onward[source].append((target, cost))

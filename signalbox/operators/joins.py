@@ -4,36 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, period
+from signalbox.functions.clock import elapsed, period
 from signalbox.operators.keyed import stack
 from signalbox.operators.ordered import SlicedWindow
 from signalbox.session import materialize
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows per key to a computed table with one row per key.
+    """`skew_join` many rows per key to a computed table with one row per key.
 
     The dimension is stored first. Spark then broadcasts it only if its measured size allows, and
-    otherwise shuffles both sides and splits the partitions of hot keys, which it cannot do while
-    one side of the join is still the aggregate that made it.
+    otherwise shuffles it afresh, without which the partitions of hot keys could not be split.
     """
-    return facts.join(materialize(dimension), on, how)
+    return skew_join(facts, materialize(dimension), on, how)
+
+
+def skew_join(
+    facts: DataFrame, stored: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a stored table, whose hot partitions adaptive execution can split.
+
+    Spark leaves them whole if a later step relies on the join's partitioning, as grouping by the
+    same key does. Taking each key from both sides keeps later steps from relying on it.
+    """
+    keys = [on] if isinstance(on, str) else on
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    joined = facts.join(stored.withColumnsRenamed(theirs), matches, how)
+    merged = {key: F.greatest(key, other) for key, other in theirs.items()}
+    return joined.withColumns(merged).drop(*theirs.values())
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, salts: int
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, salts: Column | int
 ) -> DataFrame:
     """An inner join that spreads each key over ``salts`` tasks, for streams, which cannot adapt.
 
     A row of ``many`` picks its task by the column ``spread_by``; a row of ``few`` goes to all.
+    ``salts`` may be an expression of the keys.
     """
     spread = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     return spread.join(copied, [*on, "_salt"]).drop("_salt")
 
 
@@ -53,35 +69,55 @@ def as_of_join(
             *on, at, "seq", F.lit(False).alias("_is_event"), F.struct(*details).alias(into)
         ),
     )
-    window = SlicedWindow(on, [at, "_is_event", "seq"], period(at, HOUR))
+    window = SlicedWindow(on, [at, "_is_event", "seq"])
     filled = window.last_known(materialize(timeline), **{into: into})
     return filled.where("_is_event").select(*events.columns, into)
 
 
+def _in_two_periods(rows: DataFrame, at: str, length: int, looked_for: Column) -> DataFrame:
+    """Put rows in their ``_own`` ``_period`` of ``length``, and copy some to the one before.
+
+    All that a row can see within ``length`` ahead is then in its own period. A window over one
+    key and period replaces a range join, and the work is linear.
+    """
+    copies = F.when(looked_for, F.lit([True, False])).otherwise(F.lit([True]))
+    placed = rows.withColumn("_own", F.explode(copies))
+    return placed.withColumn("_period", period(at, length) - F.expr("IF(_own, 0, 1)"))
+
+
+def next_within(
+    rows: DataFrame, keys: Sequence[str], at: str, wanted: Column, length: int, into: str
+) -> DataFrame:
+    """Add the first time at or up to ``length`` after each row at which its key is ``wanted``."""
+    backward = Window.partitionBy(*keys, "_period").orderBy(F.desc(at))
+    soonest = F.min(F.when(wanted, F.col(at))).over(backward)
+    return (
+        _in_two_periods(rows, at, length, wanted)
+        .withColumn(into, soonest)
+        .where("_own")
+        .withColumn(into, F.when(elapsed(at, into) <= length, F.col(into)))
+        .drop("_own", "_period")
+    )
+
+
 def sum_ahead(
     rows: DataFrame, keys: Sequence[str], at: str, value: str, length: int, into: str
 ) -> DataFrame:
     """Add the key's sum of ``value`` from each row's time up to, but not at, ``length`` later.
 
-    A span covers the rest of its own period of ``length`` and the next period up to the same
-    offset. Each row therefore counts in two periods, and a running sum by offset replaces a range
-    join. The work is linear, and a task holds two periods of one key.
+    Such a span is its own period, less what lies before the row's offset in that period, plus what
+    lies before the same offset in the next.
     """
-    placed = rows.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_own"))
     own, amount = F.col("_own"), F.coalesce(value, F.lit(0))
-    placed = placed.withColumns(
-        {
-            "_period": period(at, length) - F.when(own, 0).otherwise(1),
-            "_offset": F.pmod(F.unix_micros(at), F.lit(length)),
-        }
-    )
     by_offset = Window.partitionBy(*keys, "_period").orderBy("_offset")
     whole = by_offset.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = by_offset.rangeBetween(Window.unboundedPreceding, -1)
     in_period = F.sum(F.when(own, amount)).over(whole)
     moved = F.sum(F.when(own, -amount).otherwise(amount)).over(earlier)
     return (
-        placed.withColumn(into, in_period + F.coalesce(moved, F.lit(0)))
+        _in_two_periods(rows, at, length, amount != 0)
+        .withColumn("_offset", F.pmod(F.unix_micros(at), F.lit(length)))
+        .withColumn(into, in_period + F.coalesce(moved, F.lit(0)))
         .where(own)
         .drop("_own", "_period", "_offset")
     )

@@ -1,8 +1,8 @@
 """Window functions for keys that are too large for one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. Here each key's rows are cut into
-consecutive slices, such as hours. The window runs within slices, and only what happens at their
-borders, a few rows a slice, is brought together per key. The results equal the plain window's.
+consecutive slices. The window runs within each slice, and only what happens at their borders,
+a few rows a slice, is brought together per key. The results equal the plain window's.
 """
 
 from __future__ import annotations
@@ -10,26 +10,33 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalbox.functions.clock import DAY, SECOND, period
 from signalbox.functions.values import as_column
-from signalbox.session import materialize
+from signalbox.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
 
+def time_slice(spark: SparkSession, ts: str) -> Column:
+    """The slice of ``ts``: so short that one day of one key can fill every shuffle partition."""
+    return period(ts, max(DAY // shuffle_partitions(spark), SECOND))
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """Rows grouped by ``keys`` and sorted by the columns ``order``.
 
     ``order`` must be unique within a key, and ``slices`` must never fall as ``order`` rises.
-    Neither the keys nor ``slices`` may be null.
+    By default it is the `time_slice` of the first ``order`` column.
+    Neither it nor a key may be null.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slices: Column
+    slices: Column | None = None
 
     def neighbours(
         self,
@@ -105,12 +112,16 @@ class SlicedWindow:
         within = _up_to(self._within(direction), 0)
         local = sliced.withColumns({v: F.last(v, ignorenulls=True).over(within) for v in values})
         return (
-            local.join(borders.select(*self.keys, SLICE, carry.alias("_carry")), [*self.keys, SLICE])
+            local.join(
+                borders.select(*self.keys, SLICE, carry.alias("_carry")), [*self.keys, SLICE]
+            )
             .withColumns({name: F.coalesce(name, f"_carry.{name}") for name in values})
             .drop(SLICE, "_carry")
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self.slices is None:
+            return rows.withColumn(SLICE, time_slice(rows.sparkSession, self.order[0]))
         return rows.withColumn(SLICE, self.slices)
 
     def _within(self, direction=F.asc) -> WindowSpec:

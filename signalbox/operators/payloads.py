@@ -92,7 +92,9 @@ def decode_avro(
     """
     records = {"msg_key": key, "msg_value": value} if key else {"msg_value": value}
     raw = F.struct(*(avro.from_message(part, records[part]).alias(part) for part in records))
-    typed = F.struct(*(avro.with_text(f"_raw.{part}", records[part]).alias(part) for part in records))
+    typed = F.struct(
+        *(avro.with_text(f"_raw.{part}", records[part]).alias(part) for part in records)
+    )
     decoded = evaluate_once(evaluate_once(messages, "_raw", raw), "_typed", typed)
     reason = (
         F.when(F.col("msg_value").isNull(), "no_value")

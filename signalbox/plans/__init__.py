@@ -1,6 +1,6 @@
 """The jobs, by subject.
 
-A job is a function ``job(spark, data, ...)`` that returns a DataFrame. ``data`` is a folder of input
-tables or a `Sources`. A job that writes also takes a `Run`; without one it starts from scratch in
-the shared folder. The DataFrame functions beside the jobs hold the logic that jobs share.
+A job is a function ``job(spark, data, ...)`` that returns a DataFrame. ``data`` is a folder of
+input tables or a `Sources`. A job that writes also takes a `Run`; without one it starts from
+scratch in the shared folder. The DataFrame functions beside the jobs hold the logic they share.
 """

@@ -32,7 +32,9 @@ def status_board_from_sensors(spark: SparkSession, data: Data, run: Run | None =
     publish_arrivals(spark, data, trains)
     publish_turnstile_entries(spark, data, gates)
 
-    new_stops = decode_stops(read_topic(spark, stops.topics(), f"{TOPIC_PREFIX}stops", streaming=True))
+    new_stops = decode_stops(
+        read_topic(spark, stops.topics(), f"{TOPIC_PREFIX}stops", streaming=True)
+    )
     finish(
         start_turnstile_summary(TURNSTILE.read(spark, gates.topics(), streaming=True), summary),
         start_station_table(new_stops, run.step("stations")),

@@ -104,7 +104,9 @@ def status_board(
         here = F.col("line") == line
         sides = [F.max(F.when(here & (F.col("side") == side), F.col("change"))) for side in "ab"]
         station = F.max(F.when(here, F.col("station"))).alias("station")
-        return F.struct(F.lit(line).alias("line"), station, sides[0].alias("a"), sides[1].alias("b"))
+        return F.struct(
+            F.lit(line).alias("line"), station, sides[0].alias("a"), sides[1].alias("b")
+        )
 
     def shown(cell: str, field: str) -> str:
         value = f"{cell}.{field}"

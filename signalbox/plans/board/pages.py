@@ -15,7 +15,7 @@ from signalbox.plans.board.weather import current_weather
 from signalbox.plans.network.stations import classify_stops, line_roster
 from signalbox.plans.ridership.counts import hourly_counts, turnstile_counts
 from signalbox.run import Run
-from signalbox.session import materialize
+from signalbox.session import materialize, spread
 from signalbox.sources.tables import Data, read_table
 
 # The lines in the order of the page, with their colours.
@@ -24,7 +24,7 @@ NO_TRAIN = "---"
 
 
 def board_page(board: DataFrame, weather: DataFrame) -> DataFrame:
-    """The rows of the page, numbered by line and then along it, each with the one ``weather`` row."""
+    """The rows of the page, numbered by line and along it, each with the one ``weather`` row."""
     placed = board.withColumns(
         {
             "line_no": F.array_position(F.lit(list(LINE_COLOURS)), F.col("line")).cast("int"),
@@ -70,7 +70,8 @@ def board_hourly_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     hourly = materialize(hourly.withColumn("as_of", shifted("hour_start", HOUR)).drop("hour_start"))
     roster = line_roster(classify_stops(read_table(spark, data, "stops"))).select(*BOARD_KEY)
     snapshots = (
-        roster.withColumn("hours", hourly.agg(F.collect_set("as_of")).scalar())
+        spread(roster, *BOARD_KEY)
+        .withColumn("hours", hourly.agg(F.collect_set("as_of")).scalar())
         .select(*BOARD_KEY, F.explode("hours").alias("as_of"))
         .join(hourly, ["station_id", "as_of"], "left")
     )

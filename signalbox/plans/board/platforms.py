@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, period
 from signalbox.operators.joins import lookup
 from signalbox.operators.keyed import latest_by_key, merge_feeds
 from signalbox.operators.ordered import SlicedWindow
@@ -45,9 +44,9 @@ def platform_changes(arrivals: DataFrame, *keep: str) -> DataFrame:
 
 
 def known_station_events(changes: DataFrame, roster: DataFrame) -> DataFrame:
-    """The changes at stations that are on the change's line."""
+    """The changes at stations that the `line_roster` has on the change's line."""
     station = ["line", "station_id"]
-    return lookup(changes, roster.select(*station), station, "left_semi").select(*changes.columns)
+    return lookup(changes, roster.select(*station), station)
 
 
 def platform_occupancy(changes: DataFrame) -> DataFrame:
@@ -75,13 +74,15 @@ def platform_occupancy_stream(spark: SparkSession, data: Data, run: Run | None =
     return finish(upsert_to_table(occupancy, run or Run.fresh(spark), "occupancy", PLATFORM))
 
 
-def platform_occupancy_history(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
+def platform_occupancy_history(
+    spark: SparkSession, data: Data, run: Run | None = None
+) -> DataFrame:
     """Store which train held each platform from when to when, and what ended its stay."""
     run = run or Run.fresh(spark)
     reported = ["station_id", "direction", "train_status", "prev_station_id", "prev_direction"]
     calls = train_calls(read_table(spark, data, "train_arrivals"), *reported)
     changes = platform_changes(calls.withColumn("mover", F.col("train_id")), "ts", "mover")
-    by_platform = SlicedWindow(PLATFORM, ["ts", "seq", "phase"], period("ts", HOUR))
+    by_platform = SlicedWindow(PLATFORM, ["ts", "seq", "phase"])
     ended_by = (
         F.when(F.col("following.phase") == FILL, "replaced")
         .when(F.col("following.mover") == F.col("mover"), "departure")
@@ -106,7 +107,7 @@ def platform_occupancy_history(spark: SparkSession, data: Data, run: Run | None
 
 
 def ghost_trains(spark: SparkSession, data: Data) -> DataFrame:
-    """Find trains that the board shows where they are not (``ghost``) or fails to show (``hidden``).
+    """Find trains that the board shows where they are not, or fails to show where they are.
 
     The board follows the order of delivery. A train truly is where its latest event puts it.
     """

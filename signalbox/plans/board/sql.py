@@ -1,4 +1,4 @@
-"""What the board jobs return, stated a second time in plain DuckDB SQL. Tests compare the two."""
+"""What the board jobs return, stated again in plain DuckDB SQL. Tests compare the two."""
 
 from signalbox.plans.network.sql import STATION_VIEWS
 from signalbox.plans.trains.sql import EVENT_VIEWS
@@ -8,13 +8,15 @@ changes AS (
     SELECT seq, 1 AS phase, line, station_id, side, train_id, train_status, ts, train_id AS mover
     FROM arrivals
     UNION
-    SELECT seq, 0, line, prev_station_id, if(prev_direction = 'a', 'a', 'b'), NULL, NULL, ts, train_id
+    SELECT seq, 0, line, prev_station_id, if(prev_direction = 'a', 'a', 'b'), NULL, NULL, ts,
+        train_id
     FROM arrivals WHERE prev_station_id != 0 AND prev_direction != ''),
 occupancy AS (
     SELECT line, station_id, side, train_id, replace(train_status, '_', ' ') AS status,
         seq AS last_seq
     FROM changes
-    QUALIFY row_number() OVER (PARTITION BY line, station_id, side ORDER BY seq DESC, phase DESC) = 1),
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY line, station_id, side ORDER BY seq DESC, phase DESC)),
 board AS (
     SELECT r.*, a.train_id AS train_a, a.status AS status_a, b.train_id AS train_b,
         b.status AS status_b,
@@ -72,7 +74,8 @@ SELECT * FROM board
 """
 
 BOARD_REPORT = f"""{_VIEWS}
-SELECT line, station_id, row_number() OVER (ORDER BY line, stop_order NULLS LAST, station_id) AS row_no,
+SELECT line, station_id,
+    row_number() OVER (ORDER BY line, stop_order NULLS LAST, station_id) AS row_no,
     CASE line WHEN 'blue' THEN '#1E90FF' WHEN 'green' THEN '#32CD32' ELSE '#DC143C' END AS colour,
     station_name, coalesce(train_a, '---') AS train_a, coalesce(train_b, '---') AS train_b, entries,
     (SELECT trunc(coalesce(arg_max(temperature, seq), 70))::INT FROM weather_readings
@@ -87,7 +90,8 @@ FROM board
 BOARD_HOURLY_SNAPSHOTS = f"""{_VIEWS},
 snapshots AS (
     SELECT line, station_id,
-        unnest((SELECT list(DISTINCT date_trunc('hour', ts) + INTERVAL 1 HOUR) FROM entries)) AS as_of
+        unnest((SELECT list(DISTINCT date_trunc('hour', ts) + INTERVAL 1 HOUR) FROM entries))
+            AS as_of
     FROM roster),
 instants AS (
     SELECT * FROM changes QUALIFY 1 = row_number()

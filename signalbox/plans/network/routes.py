@@ -17,7 +17,7 @@ ROUTE_ORDER = ("unordered", "stop_order")
 
 
 def distinct_line_stations(stops: DataFrame, identity: str = "station_id") -> DataFrame:
-    """The first stop, in route order, of each station of each line. ``identity`` tells them apart."""
+    """The first stop in route order of each line's stations, told apart by ``identity``."""
     served = line_stops(stops).selectExpr(
         "line",
         "station_id",
@@ -83,7 +83,9 @@ def off_route_hops(spark: SparkSession, data: Data) -> DataFrame:
     )
     skipped = F.abs(F.col("reached") - F.col("left")) - 1
     return (
-        hops.join(places.toDF("line", "prev_station_id", "left"), ["line", "prev_station_id"], "left")
+        hops.join(
+            places.toDF("line", "prev_station_id", "left"), ["line", "prev_station_id"], "left"
+        )
         .join(places.toDF("line", "station_id", "reached"), ["line", "station_id"], "left")
         .where(~skipped.eqNullSafe(0))
         .select(
@@ -98,8 +100,12 @@ def network_components(spark: SparkSession, data: Data) -> DataFrame:
     """Find which stations are connected by trains that really ran, and which are cut off."""
     arrivals = read_table(spark, data, "train_arrivals")
     links = materialize(
-        arrivals.selectExpr("nullif(prev_station_id, 0) AS source", "station_id AS target").distinct()
+        arrivals.selectExpr(
+            "nullif(prev_station_id, 0) AS source", "station_id AS target"
+        ).distinct()
     )
     ends = links.select(F.explode(F.array("source", "target")).alias("node")).dropna()
     stations = ends.union(read_table(spark, data, "stops").select("station_id")).distinct()
-    return connected_components(stations, links).toDF("station_id", "component_id", "component_size")
+    return connected_components(stations, links).toDF(
+        "station_id", "component_id", "component_size"
+    )

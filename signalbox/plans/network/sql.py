@@ -1,4 +1,4 @@
-"""What the network jobs return, stated a second time in plain DuckDB SQL. Tests compare the two."""
+"""What the network jobs return, stated again in plain DuckDB SQL. Tests compare the two."""
 
 STATION_VIEWS = """
 classified AS (
@@ -48,7 +48,8 @@ violations AS (
             WHEN most IS NOT NULL THEN if(length(content) > most, 'too_long', NULL)
             WHEN column_name IN ('red', 'blue', 'green')
                 THEN if(lower(content) IN ('true', 'false'), NULL, 'type')
-            WHEN NOT regexp_full_match(content, '[+-]?[0-9]+') OR try_cast(content AS BIGINT) IS NULL
+            WHEN NOT regexp_full_match(content, '[+-]?[0-9]+')
+                OR try_cast(content AS BIGINT) IS NULL
                 OR column_name = 'stop_order' AND try_cast(content AS INT) IS NULL THEN 'type'
             END AS rule
         FROM fields)
@@ -100,7 +101,8 @@ links AS (
     SELECT prev_station_id AS a, station_id AS b FROM train_arrivals WHERE prev_station_id != 0
     UNION SELECT station_id, prev_station_id FROM train_arrivals WHERE prev_station_id != 0),
 stations AS (
-    SELECT station_id FROM stops UNION SELECT station_id FROM train_arrivals UNION SELECT a FROM links),
+    SELECT station_id FROM stops UNION SELECT station_id FROM train_arrivals
+    UNION SELECT a FROM links),
 reach AS (
     SELECT station_id, station_id AS other FROM stations
     UNION SELECT station_id, b FROM reach JOIN links ON other = a)

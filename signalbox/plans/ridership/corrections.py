@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import utc_day
+from signalbox.functions.clock import at_hour, utc_day
 from signalbox.operators.keyed import stack
 from signalbox.run import Run
-from signalbox.session import fresh_folder, materialize
+from signalbox.session import fresh_folder
 from signalbox.sources.stored import BatchTable, DailyTable
 from signalbox.sources.tables import Data, read_table, stream_table
 from signalbox.streaming.sinks import finish, write_batches
+from signalbox.streaming.state import in_span_of, unseen
 
 STANDING = "key bigint, seq bigint, station_id bigint, replaced_station_id bigint"
 STATION_COUNTS = "station_id bigint, entries bigint, messages bigint"
@@ -21,6 +22,9 @@ DAILY_ENTRIES = (
     "service_day date, station_id bigint, entries bigint, late_entries bigint, last_load date"
 )
 
+# A batch of the daily table is numbered by its load's date and four digits for the attempt.
+ATTEMPTS_PER_LOAD = 10_000
+
 
 def newer_rows(fresh: DataFrame, standing: DataFrame) -> DataFrame:
     """Per ``key``, the last fresh row if it beats the standing one, and the station it replaces."""
@@ -32,7 +36,7 @@ def newer_rows(fresh: DataFrame, standing: DataFrame) -> DataFrame:
 
 
 def count_latest(counts: DataFrame, fresh: DataFrame, upserts: DataFrame) -> DataFrame:
-    """The new ``counts`` of the stations that a batch touches: a replaced row leaves its station."""
+    """The new ``counts`` of the stations that a batch touches; a replaced row is taken out."""
     changes = stack(
         fresh.selectExpr("station_id", "0 AS entries", "1 AS messages", "true AS touched"),
         upserts.selectExpr("station_id", "1 AS entries", "true AS touched"),
@@ -52,7 +56,9 @@ def count_latest(counts: DataFrame, fresh: DataFrame, upserts: DataFrame) -> Dat
     )
 
 
-def count_latest_entries_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
+def count_latest_entries_stream(
+    spark: SparkSession, data: Data, run: Run | None = None
+) -> DataFrame:
     """Count entries as an upsert table keyed by time would, and show how many riders that loses.
 
     Spark's aggregates cannot take a row back, so each batch upserts a stored table and moves the
@@ -66,12 +72,10 @@ def count_latest_entries_stream(spark: SparkSession, data: Data, run: Run | None
     counts = run.keyed_table("counts", ["station_id"], STATION_COUNTS)
 
     def apply(batch: DataFrame, number: int) -> None:
-        seen.commit(batch.distinct(), number)
+        seen.commit(unseen(batch, seen, ["seq"], span="key"), number)
         fresh, held = seen.read([number]), standing.read(before=number)
-        if earlier := [stored for stored in seen.batches() if stored < number]:
-            in_span = F.col("key").between(*fresh.agg(F.min("key"), F.max("key")).first())
-            fresh = materialize(fresh.join(seen.read(earlier).where(in_span), "seq", "left_anti"))
-            held = held.where(in_span)
+        if number > 0:
+            held = held.where(in_span_of(fresh, "key"))
         standing.commit(newer_rows(fresh, held), number)
         changed = count_latest(counts.read(before=number), fresh, standing.changes(number))
         counts.commit(changed, number)
@@ -81,7 +85,11 @@ def count_latest_entries_stream(spark: SparkSession, data: Data, run: Run | None
 
 
 def merge_load(table: DailyTable, load: DataFrame, load_day: date, days: list[date]) -> None:
-    """Add one load's ``entries`` per ``service_day`` and station to the ``days`` that it touches."""
+    """Add one load's ``entries`` per ``service_day`` and station to the ``days`` that it touches.
+
+    It is added to those days as they stood before this load, so merging it again does no harm.
+    """
+    first_attempt = int(f"{load_day:%Y%m%d}") * ATTEMPTS_PER_LOAD
     added = load.withColumns(
         {
             "late_entries": F.when(F.col("service_day") < load_day, F.col("entries")).otherwise(0),
@@ -89,7 +97,7 @@ def merge_load(table: DailyTable, load: DataFrame, load_day: date, days: list[da
         }
     )
     merged = (
-        table.read_days(days)
+        table.read_days(days, before=first_attempt)
         .unionByName(added)
         .groupBy("service_day", "station_id")
         .agg(
@@ -98,29 +106,24 @@ def merge_load(table: DailyTable, load: DataFrame, load_day: date, days: list[da
             F.max("last_load").alias("last_load"),
         )
     )
-    table.replace_days(merged, _load_number(load_day))
+    table.replace_days(merged, max(first_attempt, max(table.batches(), default=0) + 1))
 
 
-def _load_number(load_day: date) -> int:
-    return int(f"{load_day:%Y%m%d}")
-
-
-def daily_entries_merge(
-    spark: SparkSession, data: Data, run: Run | None = None, *, through: str | None = None
-) -> DataFrame:
+def daily_entries_merge(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
     """Merge each day's delivery into a table of daily entries, so late rows correct earlier days.
 
-    A load is all that was received on one UTC date. Loads are merged in date order and once only,
-    so while a day is still being delivered, stop at the day before it with ``through``.
+    A load is all that was received on one UTC date, and loads are merged in date order. A resumed
+    job starts with the last load that it merged, which may have grown since.
     """
     run = run or Run.fresh(spark)
     table = DailyTable(spark, f"{run.output}/daily_entries", DAILY_ENTRIES, "service_day")
     entries = read_table(spark, data, "turnstile_entries").where("station_id IS NOT NULL")
-    entries = entries.withColumns({"load_day": utc_day("received_at"), "service_day": utc_day("ts")})
+    entries = entries.withColumns(
+        {"load_day": utc_day("received_at"), "service_day": utc_day("ts")}
+    )
     if merged := table.batches():
-        entries = entries.where(F.col("load_day") > date.fromisoformat(f"{merged[-1]:08}"))
-    if through:
-        entries = entries.where(F.col("load_day") <= date.fromisoformat(through))
+        last_load = date.fromisoformat(f"{merged[-1] // ATTEMPTS_PER_LOAD:08}")
+        entries = entries.where(F.col("received_at") >= at_hour(F.lit(last_load), F.lit(0)))
 
     # One pass over the entries serves all pending loads.
     counts = entries.groupBy("load_day", "service_day", "station_id").agg(

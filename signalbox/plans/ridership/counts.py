@@ -150,7 +150,10 @@ def station_crowding_stream(spark: SparkSession, data: Data, run: Run | None = N
     crowding = (
         events.withColumn("hour_start", hour_start("ts"))
         .groupBy(*key)
-        .agg(F.expr("count_if(kind = 'rider') AS entries"), F.expr("count_if(kind = 'train') AS trains"))
+        .agg(
+            F.expr("count_if(kind = 'rider') AS entries"),
+            F.expr("count_if(kind = 'train') AS trains"),
+        )
         .withColumn("riders_per_train", F.try_divide("entries", "trains"))
     )
     return finish(upsert_to_table(crowding, run or Run.fresh(spark), "crowding", key))

@@ -18,7 +18,7 @@ from signalbox.operators.keyed import first_by_key
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.ridership.counts import hourly_counts
 from signalbox.run import Run
-from signalbox.session import materialize
+from signalbox.session import materialize, spread
 from signalbox.sources.csv_files import read_csv_table
 from signalbox.sources.tables import Data, Sources, read_table
 
@@ -68,7 +68,9 @@ def typical_days(stops: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def _read_typical_days(spark: SparkSession, data: Data) -> DataFrame:
-    return typical_days(read_table(spark, data, "stops"), read_table(spark, data, "ridership_months"))
+    return typical_days(
+        read_table(spark, data, "stops"), read_table(spark, data, "ridership_months")
+    )
 
 
 def _read_curve(spark: SparkSession, data: Data) -> Column:
@@ -100,7 +102,7 @@ def expected_entries(
     weekday figure holds all week.
     """
     days = (
-        _read_typical_days(spark, data)
+        spread(_read_typical_days(spark, data), "station_id")
         .withColumn("curve", _read_curve(spark, data))
         .withColumn("day_type", F.explode(F.lit(list(AVERAGES))))
         .select("*", F.explode("curve").alias("hour_of_day", "ratio"))
@@ -123,7 +125,7 @@ def actual_vs_expected_entries(spark: SparkSession, data: Data) -> DataFrame:
     days = hourly.agg(F.collect_set(utc_day("hour_start"))).scalar()
     expected = F.col("rides")[day_type("day")] * finite(F.expr("curve[hour_of_day]"))
     return (
-        _read_typical_days(spark, data)
+        spread(_read_typical_days(spark, data), "station_id")
         .withColumns({"days": days, "curve": _read_curve(spark, data)})
         .withColumn("day", F.explode("days"))
         .select("*", every_hour())
@@ -139,7 +141,7 @@ def actual_vs_expected_entries(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def refit_demand_curve(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate the hourly curve from observed entries, per line and day type, beside the filed one."""
+    """Estimate the hourly curve from entries, per line and day type, beside the filed one."""
     entries = read_table(spark, data, "turnstile_entries").where(F.col("line").isin(*LINES))
     curve = ["line", "day_type"]
     counts = entries.groupBy(

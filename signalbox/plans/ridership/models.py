@@ -122,10 +122,13 @@ def weather_demand_model(spark: SparkSession, data: Data) -> DataFrame:
     weather within those levels removes them (Frisch-Waugh-Lovell), and leaves two equations that
     all stations share. A station then needs only two sums, to which empty hours add nothing.
     """
-    readings = read_table(spark, data, "weather_readings").withColumn("hour_start", hour_start("ts"))
+    readings = read_table(spark, data, "weather_readings").withColumn(
+        "hour_start", hour_start("ts")
+    )
     usable = readings.where(F.isnotnull("status") & finite("temperature").isNotNull())
     level = Window.partitionBy(hour_of_day("hour_start"), is_weekend(utc_day("hour_start")))
-    warm, wet = F.col("temperature").cast("double"), (F.col("status") == "precipitation").cast("int")
+    warm = F.col("temperature").cast("double")
+    wet = (F.col("status") == "precipitation").cast("int")
     hours = materialize(
         latest_by_key(usable, ["hour_start"], ["ts", "seq"]).select(
             "hour_start",

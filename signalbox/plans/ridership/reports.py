@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import (
-    HOUR,
     MILLISECOND,
     MINUTE,
     elapsed,
     floor_div,
     hour_of_day,
     hour_start,
-    period,
     utc_day,
 )
 from signalbox.functions.values import finite
@@ -37,7 +35,10 @@ def ridership_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Report entries per day, line and station, with subtotals and a grand total."""
     counts = _daily_counts(read_table(spark, data, "turnstile_entries"))
     levels = ["service_day", "line", "station_id"]
-    totals = F.sum("entries").alias("entries"), F.count_distinct("station_id").alias("station_count")
+    totals = [
+        F.sum("entries").alias("entries"),
+        F.count_distinct("station_id").alias("station_count"),
+    ]
     subtotals = counts.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(*totals)
     grain = (
         F.when(F.isnotnull("station_id"), "station")
@@ -103,8 +104,10 @@ def weather_spans(readings: DataFrame, hours: DataFrame) -> DataFrame:
         readings.withColumn("temperature", finite("temperature")),
         hours.selectExpr("hour_start AS ts"),
     )
-    marks = marks.groupBy("ts").agg(*(latest_value(field).alias(field) for field in DEFAULT_WEATHER))
-    in_time = SlicedWindow([], ["ts"], period("ts", HOUR))
+    marks = marks.groupBy("ts").agg(
+        *(latest_value(field).alias(field) for field in DEFAULT_WEATHER)
+    )
+    in_time = SlicedWindow([], ["ts"])
     known = in_time.last_known(materialize(marks), **{field: field for field in DEFAULT_WEATHER})
     in_hour = Window.partitionBy("hour_start").orderBy("ts")
     return (
@@ -120,12 +123,16 @@ def entries_by_weather(spark: SparkSession, data: Data) -> DataFrame:
 
     An entry is compared only with the spans of its own hour, and is never sorted.
     """
-    entries = read_table(spark, data, "turnstile_entries").withColumn("hour_start", hour_start("ts"))
+    entries = read_table(spark, data, "turnstile_entries").withColumn(
+        "hour_start", hour_start("ts")
+    )
     hours = entries.select("hour_start").distinct()
     band = F.expr("try_cast(try_multiply(floor(double(temperature) / 10), 10) AS int)")
-    spans = weather_spans(read_table(spark, data, "weather_readings"), hours).withColumn("band", band)
+    spans = weather_spans(read_table(spark, data, "weather_readings"), hours)
     return (
-        lookup(entries.where("station_id IS NOT NULL"), spans, "hour_start")
+        lookup(
+            entries.where("station_id IS NOT NULL"), spans.withColumn("band", band), "hour_start"
+        )
         .where("ts >= since AND (until IS NULL OR ts < until)")
         .groupBy("station_id", "status", "band")
         .agg(F.count("*").alias("entries"))

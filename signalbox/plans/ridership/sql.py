@@ -1,4 +1,4 @@
-"""What the ridership jobs return, stated a second time in plain DuckDB SQL. Tests compare the two."""
+"""What the ridership jobs return, stated again in plain DuckDB SQL. Tests compare the two."""
 
 from signalbox.plans.network.sql import STATION_VIEWS
 from signalbox.plans.trains.sql import EVENT_VIEWS
@@ -13,7 +13,8 @@ def _day_type(ts: str) -> str:
 
 
 _VIEWS = f"""WITH {STATION_VIEWS}, {EVENT_VIEWS},
-riders AS (SELECT *, date_trunc('hour', ts) AS hour_start FROM entries WHERE station_id IS NOT NULL),
+riders AS (
+    SELECT *, date_trunc('hour', ts) AS hour_start FROM entries WHERE station_id IS NOT NULL),
 readings AS (SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts) FROM weather_readings),
 profile AS (
     SELECT station_id, row_no, {_rounded("avg_weekday_rides")} AS weekday_rides,
@@ -32,7 +33,9 @@ demand AS (
     LEFT JOIN ridership_curve c ON c.hour_of_day = t.hour_of_day)
 """
 
-TURNSTILE_SUMMARY_STREAM = f"{_VIEWS} SELECT station_id, count(*) AS entries FROM riders GROUP BY ALL"
+TURNSTILE_SUMMARY_STREAM = f"""{_VIEWS}
+SELECT station_id, count(*) AS entries FROM riders GROUP BY ALL
+"""
 
 HOURLY_ENTRIES_STREAM = f"""{_VIEWS}
 SELECT station_id, hour_start, count(*) AS entries,
@@ -53,7 +56,8 @@ marked AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY station_id ORDER BY ts) + INTERVAL 30 MINUTE AS opens
     FROM riders)
 SELECT station_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS entries
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_id ORDER BY ts) AS spell FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_id ORDER BY ts) AS spell
+    FROM marked)
 GROUP BY station_id, spell
 """
 
@@ -62,7 +66,8 @@ SELECT line, station_id, hour_start, coalesce(e.n, 0) AS entries, coalesce(t.n,
     coalesce(e.n, 0) / t.n AS riders_per_train
 FROM (SELECT line, station_id, hour_start, count(*) AS n FROM riders GROUP BY ALL) e
 FULL JOIN (
-    SELECT line, station_id, date_trunc('hour', ts) AS hour_start, count(DISTINCT (train_id, ts)) AS n
+    SELECT line, station_id, date_trunc('hour', ts) AS hour_start,
+        count(DISTINCT (train_id, ts)) AS n
     FROM arrivals WHERE train_status = 'in_service' GROUP BY ALL) t
     USING (line, station_id, hour_start)
 WHERE line IN ('red', 'blue', 'green')
@@ -77,7 +82,8 @@ WHERE station_id IS NOT NULL GROUP BY ALL
 
 DAILY_ENTRIES_MERGE = f"""{_VIEWS}
 SELECT ts::DATE AS service_day, station_id, count(*) AS entries,
-    count(*) FILTER (received_at::DATE > ts::DATE) AS late_entries, max(received_at)::DATE AS last_load
+    count(*) FILTER (received_at::DATE > ts::DATE) AS late_entries,
+    max(received_at)::DATE AS last_load
 FROM (SELECT DISTINCT * FROM riders) GROUP BY ALL
 """
 
@@ -92,10 +98,11 @@ GROUP BY ROLLUP (service_day, line, station_id)
 BUSIEST_STATIONS_PER_DAY = f"""{_VIEWS}
 SELECT service_day, line,
     row_number() OVER (PARTITION BY service_day, line ORDER BY n DESC, station_id)::INT AS place,
-    station_id, station_name, n AS entries, n / sum(n) OVER (PARTITION BY service_day, line) AS share
+    station_id, station_name, n AS entries,
+    n / sum(n) OVER (PARTITION BY service_day, line) AS share
 FROM (SELECT ts::DATE AS service_day, line, station_id, count(*) AS n FROM riders GROUP BY ALL)
-JOIN (SELECT line, station_id, arg_max(station_name, stop_id) AS station_name FROM served GROUP BY ALL)
-    USING (line, station_id)
+JOIN (SELECT line, station_id, arg_max(station_name, stop_id) AS station_name
+    FROM served GROUP BY ALL) USING (line, station_id)
 QUALIFY place <= 10
 """
 

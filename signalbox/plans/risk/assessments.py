@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, MILLISECOND, period
-from signalbox.operators.joins import as_of_join
+from signalbox.functions.clock import MILLISECOND
+from signalbox.operators.joins import as_of_join, skew_join
 from signalbox.operators.keyed import latest_by_key, top_by_key
 from signalbox.operators.ordered import SlicedWindow
 from signalbox.plans.risk.messages import decode_zset_changes, read_scores
@@ -55,7 +55,7 @@ def recalculated_scores(
     to the nearest half. ``gain_s`` is how much faster the later two were than the earlier two.
     """
     timed = tests.where("seconds IS NOT NULL AND test_ts IS NOT NULL")
-    by_customer = SlicedWindow(["customer"], ["test_ts"], period("test_ts", HOUR))
+    by_customer = SlicedWindow(["customer"], ["test_ts"])
     series = by_customer.neighbours(
         timed.select("customer", "test_ts", "seconds"), ["seconds"], reach=TESTS_PER_SCORE - 1
     )
@@ -128,8 +128,7 @@ def assessment_eligibility(spark: SparkSession, data: Data) -> DataFrame:
         .join(eligible.selectExpr("customer", "test_ts AS eligible_ts"), "customer", "left")
     )
     scored = (
-        read_scores(spark, data)
-        .join(tested.where("eligible_ts IS NOT NULL"), "customer", "left")
+        skew_join(read_scores(spark, data), tested.dropna(), "customer", "left")
         .groupBy("customer")
         .agg(
             F.count("*").alias("scores"),

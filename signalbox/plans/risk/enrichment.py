@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import DAY, elapsed, period
@@ -28,14 +28,24 @@ from signalbox.streaming.state import join_salts
 ENRICHED_TOPIC = "risk.scores.enriched.v1"
 ENRICHED_SCORE = "customer string, score float, email string, birthYear string"
 
+# The share of the waiting scores from which hot customers are found. It affects no result.
+SALT_SAMPLE = 0.01
 
-def risk_with_birth_year(scores: DataFrame, birth_years: DataFrame, salts: int = 1) -> DataFrame:
+
+def risk_with_birth_year(
+    scores: DataFrame, birth_years: DataFrame, salts: Column | int = 1
+) -> DataFrame:
     """Pair each score with every record of its customer, in batch or on two streams."""
     records = birth_years.selectExpr("email AS customer", "birth_year")
     pairs = salted_join(scores, records, ["customer"], spread_by="seq", salts=salts)
     return pairs.selectExpr("seq", "customer", "score", "customer AS email", "birth_year")
 
 
+def _customer_salts(data: Data, run: Run, least: int) -> Column:
+    sample = read_table(run.spark, data, "risk_events").sample(SALT_SAMPLE, seed=0)
+    return join_salts(run, risk_scores(sample), "customer", least)
+
+
 def _as_messages(enriched: DataFrame, topic: str) -> DataFrame:
     fields = {"customer": "customer", "score": "score", "email": "email", "birthYear": "birth_year"}
     return addressed(encode_json(enriched, "customer", fields), topic)
@@ -47,18 +57,19 @@ def risk_join_stream(
     run: Run | None = None,
     *,
     topic: str = ENRICHED_TOPIC,
-    salts: int | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Join the score stream to the customer stream and publish each pair as JSON keyed by customer.
 
     There is no time bound: either side waits in the state for its partner, and a customer who is
-    written twice doubles their scores. Returns the topic, read back.
+    written twice doubles their scores. Customers who are hot at the first start are spread over
+    several tasks, and all others over ``salts``. Returns the topic, read back.
     """
     run = run or Run.fresh(spark)
     pairs = risk_with_birth_year(
         risk_scores(stream_table(spark, data, "risk_events")),
         customer_birth_years(stream_table(spark, data, "store_changes")),
-        join_salts(run, salts),
+        _customer_salts(data, run, salts),
     )
     published = finish(append_to_table(_as_messages(pairs, topic), run, TOPIC_LOG))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
@@ -104,7 +115,7 @@ def new_customer_scores_stream(
     run: Run | None = None,
     *,
     days: int = 7,
-    salts: int | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Pair each customer write with the scores of the following week; keep writes without any.
 
@@ -114,24 +125,24 @@ def new_customer_scores_stream(
     run = run or Run.fresh(spark)
     span = days * DAY
     writes = customer_records(stream_table(spark, data, "store_changes"))
-    writes = writes.selectExpr("seq AS record_seq", "email", "received_at")
+    writes = writes.selectExpr("seq AS record_seq", "email AS customer", "received_at")
     scores = dated_scores(stream_table(spark, data, "risk_events"))
-    scores = scores.selectExpr("seq AS score_seq", "customer AS email", "risk_ts", "score")
 
     # A write's week lies within two periods of that length, so it meets only the scores of those.
     first = period("received_at", span)
-    pairs = salted_join(
-        scores.dropDuplicates(["score_seq"]).withColumn("period", period("risk_ts", span)),
-        writes.dropDuplicates(["record_seq"]).withColumn(
-            "period", F.explode(F.array(first, first + 1))
-        ),
-        ["email", "period"],
-        spread_by="score_seq",
-        salts=join_salts(run, salts),
-    ).where(elapsed("received_at", "risk_ts").between(0, span - 1))
-
-    pairs = pairs.select("record_seq", "score_seq", "email", "risk_ts", "score")
-    written = append_to_table(writes.drop("received_at"), run, "customer_writes")
+    pairs = (
+        salted_join(
+            scores.withColumn("period", period("risk_ts", span)),
+            writes.dropDuplicates().withColumn("period", F.explode(F.array(first, first + 1))),
+            ["customer", "period"],
+            spread_by="seq",
+            salts=_customer_salts(data, run, salts),
+        )
+        .where(elapsed("received_at", "risk_ts").between(0, span - 1))
+        .selectExpr("record_seq", "seq AS score_seq", "customer AS email", "risk_ts", "score")
+        .dropDuplicates(["record_seq", "score_seq"])
+    )
+    written = append_to_table(writes.selectExpr("record_seq", "customer AS email"), run, "writes")
     paired = finish(append_to_table(pairs, run, "scores_after_writes"), written)
     followed = paired.select("record_seq").distinct()
     return stack(paired, written.table.read().distinct().join(followed, "record_seq", "left_anti"))

@@ -86,7 +86,9 @@ def read_scores(spark: SparkSession, data: Data) -> DataFrame:
     return dated_scores(read_table(spark, data, "risk_events")).distinct()
 
 
-def customer_birth_year_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
+def customer_birth_year_stream(
+    spark: SparkSession, data: Data, run: Run | None = None
+) -> DataFrame:
     """Print the email and birth year of every customer record in the store's change stream."""
     years = customer_birth_years(stream_table(spark, data, "store_changes"))
     printed = years.select("email", "birth_year")
@@ -121,7 +123,7 @@ def customer_members_all_entries(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def quarantine_risk_messages(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
-    """Set aside the risk and customer messages that cannot be used, with their text and a reason."""
+    """Set aside unusable risk and customer messages, with their text and a reason."""
     run = run or Run.fresh(spark)
     judged = merge_feeds(
         risk_events=_judge_scores(read_table(spark, data, "risk_events")),

@@ -1,4 +1,4 @@
-"""What the risk jobs return, stated a second time in plain DuckDB SQL. Tests compare the two."""
+"""What the risk jobs return, stated again in plain DuckDB SQL. Tests compare the two."""
 
 
 def _object(text: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import DAY, HOUR, elapsed, period
+from signalbox.functions.clock import DAY, elapsed
 from signalbox.operators.joins import lookup
 from signalbox.operators.keyed import latest_by_key, merge_feeds, top_by_key
 from signalbox.operators.ordered import SlicedWindow
@@ -52,7 +52,7 @@ def revise_alerts(arrived: DataFrame, nearby: DataFrame, jump: float) -> DataFra
         .groupBy(*arrived.columns)
         .agg(F.expr("bool_and(kind = 'arrived') AS is_new"))
     )
-    by_customer = SlicedWindow(["customer"], SCORE_ORDER, period("risk_ts", HOUR))
+    by_customer = SlicedWindow(["customer"], SCORE_ORDER)
     return (
         by_customer.neighbours(timeline, previous=["score", "is_new"])
         .withColumn("raised", F.abs(F.col("score") - F.col("previous.score")) >= jump)

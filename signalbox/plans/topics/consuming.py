@@ -1,4 +1,4 @@
-"""Jobs on the raw topics of ``broker_log``: decoding, quarantine, snapshots, SQL and loss checks."""
+"""Jobs on raw topics: decoding, quarantine, snapshots, SQL and loss checks."""
 
 from __future__ import annotations
 
@@ -26,8 +26,7 @@ from signalbox.sources.quarantine import sort_out
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import Data, columns_of, read_table
 from signalbox.sources.topics import read_topic, subscribe
-from signalbox.streaming.sinks import finish, write_batches
-from signalbox.streaming.state import first_seen
+from signalbox.streaming.sinks import append_unseen, finish
 
 MORNING_SHIFT_START = "2024-02-26T07:30:00Z"
 OFFSETS_PER_SLICE = 2**18
@@ -38,7 +37,8 @@ WITH riders AS (
     FROM turnstile GROUP BY station_id),
 announced AS (
     SELECT station_id, max_by(station_name, seq) AS station_name FROM stations GROUP BY station_id)
-SELECT station_id, station_name, entries, line_count FROM riders LEFT JOIN announced USING (station_id)
+SELECT station_id, station_name, entries, line_count
+FROM riders LEFT JOIN announced USING (station_id)
 """
 
 
@@ -128,9 +128,8 @@ def follow_topic(
 
     stream = read_topic(spark, data, topic, streaming=True)
     wanted = stream.join(skipped.current(), "partition_id", "left")
-    wanted = wanted.where("skip IS NULL OR msg_offset > skip")
-    messages = first_seen(wanted, stream.columns)
-    return finish(write_batches(messages, run, run.table("messages", messages.schema), mode="update"))
+    wanted = wanted.where("skip IS NULL OR msg_offset > skip").select(*stream.columns)
+    return finish(append_unseen(wanted, run, "messages", ["seq"], span="received_at"))
 
 
 def read_topic_from_latest(

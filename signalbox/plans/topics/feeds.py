@@ -1,4 +1,4 @@
-"""The five transit feeds: their topics, and their schemas as producers and consumers agree on them."""
+"""The five transit feeds: their topics, and the schemas that producers and consumers share."""
 
 from signalbox.functions.avro import Field, Record
 from signalbox.sources.feeds import Feed

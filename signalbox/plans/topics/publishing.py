@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, period
 from signalbox.functions.values import lower_hex
 from signalbox.operators.ordered import SlicedWindow
 from signalbox.operators.payloads import any_null, encode_avro, split_malformed
@@ -21,7 +20,7 @@ from signalbox.plans.topics.feeds import (
     WEATHER,
 )
 from signalbox.run import Run
-from signalbox.session import shuffle_partitions
+from signalbox.session import spread
 from signalbox.sources import kafka
 from signalbox.sources.feeds import Feed
 from signalbox.sources.stored import BatchTable
@@ -34,7 +33,7 @@ RIDERS_PER_CHUNK = 10_000
 
 def link_arrivals(positions: DataFrame) -> DataFrame:
     """Add to each distinct sighting the platform of the train's sighting before it, if any."""
-    by_train = SlicedWindow(["train_id", "line"], ["ts", "seq"], period("ts", HOUR))
+    by_train = SlicedWindow(["train_id", "line"], ["ts", "seq"])
     return by_train.neighbours(positions, previous=["station_id", "direction"]).selectExpr(
         *positions.columns,
         "previous.station_id AS prev_station_id",
@@ -51,9 +50,10 @@ def expand_entries(readings: DataFrame, count: str = "riders") -> DataFrame:
     chunks = readings.where(F.col(count) > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), count, F.lit(size)))
     )
-    chunks = chunks.repartition(shuffle_partitions(readings.sparkSession), *chunks.columns)
+    chunks = spread(chunks, *chunks.columns)
     last = F.col("_first") + F.least(F.col(count) - F.col("_first"), F.lit(size - 1))
-    return chunks.withColumn("rider_no", F.explode(F.sequence("_first", last))).drop("_first", count)
+    riders = chunks.withColumn("rider_no", F.explode(F.sequence("_first", last)))
+    return riders.drop("_first", count)
 
 
 def with_hex(messages: DataFrame) -> DataFrame:

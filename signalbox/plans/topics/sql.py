@@ -23,7 +23,8 @@ WHERE NOT EXISTS (
 TOPIC_OFFSET_GAPS = """
 SELECT topic, partition_id, lag(msg_offset) OVER w + 1 AS first_missing,
     msg_offset - 1 AS last_missing, msg_offset - lag(msg_offset) OVER w - 1 AS missing, noticed_at
-FROM (SELECT topic, partition_id, msg_offset, make_timestamp(epoch_us(min(received_at))) AS noticed_at
+FROM (
+    SELECT topic, partition_id, msg_offset, make_timestamp(epoch_us(min(received_at))) AS noticed_at
     FROM broker_log GROUP BY ALL)
 WINDOW w AS (PARTITION BY topic, partition_id ORDER BY msg_offset)
 QUALIFY missing > 0

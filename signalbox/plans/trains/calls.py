@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, SECOND, elapsed, period
+from signalbox.functions.clock import SECOND, elapsed
 from signalbox.operators.keyed import first_by_key
 from signalbox.operators.ordered import SlicedWindow
 
 TRAIN = ("train_id", "line")
+ALONG_TRAIN = SlicedWindow(TRAIN, ["ts"])
+
 IN_SERVICE = "in_service"
 OUT_OF_SERVICE = "out_of_service"
 BROKEN_DOWN = "broken_down"
@@ -29,23 +31,17 @@ def names_previous_platform() -> Column:
     return F.expr("(prev_station_id != 0 AND prev_direction != '') IS TRUE")
 
 
-def along_train() -> SlicedWindow:
-    """Each train's calls in time order."""
-    return SlicedWindow(TRAIN, ["ts"], period("ts", HOUR))
-
-
 def train_calls(arrivals: DataFrame, *columns: str) -> DataFrame:
     """The first message per train and instant, with ``seq``, ``ts``, the train and ``columns``."""
     return first_by_key(arrivals.select("seq", "ts", *TRAIN, *columns), ["ts", *TRAIN], ["seq"])
 
 
 def train_runs(arrivals: DataFrame) -> DataFrame:
-    """Each run with its stations, times and ``seconds``, under the ``seq`` of the call it ends in."""
+    """Each run with its stations, times and ``seconds``, under the ``seq`` of its second call."""
     calls = train_calls(arrivals, "station_id", "train_status", "prev_station_id")
     calls = calls.withColumn("serving", F.col("train_status") == IN_SERVICE).drop("train_status")
     return (
-        along_train()
-        .neighbours(calls, previous=["ts", "station_id", "serving"])
+        ALONG_TRAIN.neighbours(calls, previous=["ts", "station_id", "serving"])
         .where("serving AND previous.serving AND prev_station_id = previous.station_id")
         .selectExpr(
             "seq",

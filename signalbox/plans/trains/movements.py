@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import HOUR, MINUTE, elapsed, period
 from signalbox.operators.joins import lookup, sum_ahead
 from signalbox.operators.keyed import latest_by_key, stack
+from signalbox.operators.ordered import time_slice
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.trains.calls import (
+    ALONG_TRAIN,
     BROKEN_DOWN,
     IN_SERVICE,
     OUT_OF_SERVICE,
     TRAIN,
-    along_train,
     names_previous_platform,
     side_of,
     train_calls,
@@ -22,8 +23,7 @@ from signalbox.plans.trains.calls import (
 from signalbox.run import Run
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.streaming.sinks import finish, upsert_to_table, write_batches
-from signalbox.streaming.state import first_seen
+from signalbox.streaming.sinks import append_unseen, finish, upsert_to_table
 
 
 def arrival_chain_breaks(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,8 +36,7 @@ def arrival_chain_breaks(spark: SparkSession, data: Data) -> DataFrame:
         .when(F.expr("prev_direction != previous.direction"), "other_direction")
     )
     return (
-        along_train()
-        .neighbours(calls, previous=["station_id", "direction"])
+        ALONG_TRAIN.neighbours(calls, previous=["station_id", "direction"])
         .withColumn("reason", reason)
         .where("previous IS NOT NULL AND reason IS NOT NULL")
         .selectExpr(
@@ -57,40 +56,56 @@ def train_trips(spark: SparkSession, data: Data, *, gap_minutes: int = 30) -> Da
     """Cut each train's calls into one-way trips, at every turn and after every long gap."""
     calls = train_calls(read_table(spark, data, "train_arrivals"), "station_id", "direction")
     calls = calls.select("ts", *TRAIN, "station_id", side_of("direction").alias("side"))
-    goes_on = (F.col("side") == F.col("previous.side")) & (
-        elapsed("previous.ts", "ts") <= gap_minutes * MINUTE
+    calls = calls.selectExpr("*", "ts AS end_ts", "1 AS calls", "station_id AS route")
+
+    def opens(before: Column) -> Column:
+        soon = elapsed(before["end_ts"], "ts") <= gap_minutes * MINUTE
+        return F.when(soon & (before["side"] == F.col("side")), 0).otherwise(1)
+
+    # Calls are first joined into legs within each slice of time, and then the legs into trips.
+    in_slice = Window.partitionBy(*TRAIN, "slice").orderBy("ts")
+    calls = (
+        calls.withColumn("slice", time_slice(spark, "ts"))
+        .withColumn("opens", opens(F.lag(F.struct("end_ts", "side")).over(in_slice)))
+        .withColumn("leg_no", F.sum("opens").over(in_slice))
     )
-    marked = along_train().neighbours(calls, previous=["ts", "side"])
-    marked = marked.withColumn("opens", F.when(goes_on, 0).otherwise(1)).drop("previous")
-    numbered = along_train().running_sum(materialize(marked), "opens", "trip_no")
-
-    # Routes are spelt out hour by hour, so a long trip is put together from a few pieces of text.
-    trip = ["line", "train_id", "trip_no", "side"]
-    hours = numbered.groupBy(*trip, period("ts", HOUR)).agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("calls"),
-        _joined_in_order("station_id", "ts").alias("route"),
-    )
-    return hours.groupBy(*trip).agg(
-        F.min("start_ts").alias("start_ts"),
+    legs = ALONG_TRAIN.neighbours(_joined(calls, "slice", "leg_no"), previous=["end_ts", "side"])
+    legs = materialize(legs.withColumn("opens", opens(F.col("previous"))).drop("previous"))
+    trips = _joined(ALONG_TRAIN.running_sum(legs, "opens", "trip_no"), "trip_no")
+    return trips.withColumnRenamed("ts", "start_ts")
+
+
+def _joined(pieces: DataFrame, *numbers: str) -> DataFrame:
+    """Join a train's consecutive pieces of a trip that agree in ``numbers``."""
+    routes = F.sort_array(F.collect_list(F.struct("ts", "route")))["route"]
+    return pieces.groupBy("line", "train_id", *numbers, "side").agg(
+        F.min("ts").alias("ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("calls").alias("calls"),
-        _joined_in_order("route", "start_ts").alias("route"),
+        F.array_join(routes.cast("array<string>"), ">").alias("route"),
     )
 
 
-def _joined_in_order(piece: str, order: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(order, piece)))[piece]
-    return F.array_join(pieces.cast("array<string>"), ">")
+def _calls_around_breakdowns(arrivals: DataFrame) -> DataFrame:
+    """All calls of a train's hours with a breakdown; of its other hours, the first per status."""
+    hour = period("ts", HOUR).alias("hour")
+    broken = arrivals.where(F.col("train_status") == BROKEN_DOWN)
+    troubled = broken.select(*TRAIN, hour, F.lit(True).alias("troubled")).distinct()
+    calls = train_calls(arrivals, "station_id", "train_status").select("*", hour)
+    return (
+        lookup(calls, troubled, [*TRAIN, "hour"], "left")
+        .groupBy(*TRAIN, "hour", "train_status", F.expr("IF(troubled, ts, NULL) AS own_ts"))
+        .agg(F.min("ts").alias("ts"), F.min_by("station_id", "ts").alias("station_id"))
+        .drop("hour", "own_ts")
+    )
 
 
 def breakdown_episodes(spark: SparkSession, data: Data, *, impact_minutes: int = 30) -> DataFrame:
     """List each unbroken series of broken-down calls, with the riders who entered just after it."""
-    calls = train_calls(read_table(spark, data, "train_arrivals"), "station_id", "train_status")
+    calls = materialize(_calls_around_breakdowns(read_table(spark, data, "train_arrivals")))
     status, ts = F.col("train_status"), F.col("ts")
     # The calls of one episode are those that share the next call of another status.
-    ahead = along_train().next_known(
+    ahead = ALONG_TRAIN.next_known(
         calls,
         over_ts=F.when(status != BROKEN_DOWN, ts),
         recovered_ts=F.when(status == IN_SERVICE, ts),
@@ -110,7 +125,7 @@ def breakdown_episodes(spark: SparkSession, data: Data, *, impact_minutes: int =
     affected = episodes.select(*station, F.explode(F.array(when, when + 1)).alias("period"))
     entries = read_table(spark, data, "turnstile_entries").withColumn("period", when)
     riders = (
-        lookup(entries, affected.distinct(), [*station, "period"], "left_semi")
+        lookup(entries, affected.distinct(), [*station, "period"])
         .groupBy(*station, "ts")
         .agg(F.count("*").alias("riders"))
     )
@@ -147,5 +162,4 @@ def dedupe_arrivals_stream(spark: SparkSession, data: Data, run: Run | None = No
     run = run or Run.fresh(spark)
     arrivals = stream_table(spark, data, "train_arrivals")
     content = [name for name in arrivals.columns if name not in ("seq", "received_at")]
-    once = first_seen(arrivals, content, F.min("seq").alias("seq")).select("seq", *content)
-    return finish(write_batches(once, run, run.table("arrivals", once.schema), mode="update"))
+    return finish(append_unseen(arrivals.drop("received_at"), run, "arrivals", content, span="ts"))

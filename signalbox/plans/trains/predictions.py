@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from signalbox.functions.clock import elapsed, hour_of_day, is_weekend, utc_day
 from signalbox.operators.joins import lookup
 from signalbox.plans.trains.calls import (
+    ALONG_TRAIN,
     BROKEN_DOWN,
     IN_SERVICE,
-    along_train,
     train_calls,
     train_runs,
 )
@@ -76,7 +76,7 @@ def _breakdown_examples(arrivals: DataFrame) -> DataFrame:
     """In-service calls with what came next, and the way and time of the last one and three legs."""
     test_day = _test_day(arrivals)
     calls = train_calls(arrivals, "station_id", "train_status")
-    series = along_train().neighbours(
+    series = ALONG_TRAIN.neighbours(
         calls, previous=["ts", "station_id"], following=["ts", "train_status"], reach=3
     )
     return series.where((F.col("train_status") == IN_SERVICE) & F.isnotnull("following")).select(

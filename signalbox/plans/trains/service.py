@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR, SECOND, elapsed, floor_div, period, utc_day
+from signalbox.functions.clock import SECOND, elapsed, floor_div, utc_day
 from signalbox.operators.graph import shortest_paths
+from signalbox.operators.joins import next_within
 from signalbox.operators.keyed import merge_feeds
 from signalbox.operators.ordered import SlicedWindow, ranked_values, value_at
 from signalbox.plans.trains.calls import IN_SERVICE, side_of, train_calls, train_runs
@@ -17,13 +18,13 @@ from signalbox.sources.tables import Data, read_table
 def platform_headways(
     spark: SparkSession, data: Data, *, planned_s: int = 600, bunched_s: int = 120
 ) -> DataFrame:
-    """Measure the time between in-service trains at each platform, within a day, against the plan."""
+    """Measure the time between a day's in-service trains at each platform against the plan."""
     arrivals = read_table(spark, data, "train_arrivals")
     calls = train_calls(arrivals, "station_id", "direction", "train_status")
     calls = calls.where(F.col("train_status") == IN_SERVICE).select(
         "seq", "ts", "line", "station_id", side_of("direction").alias("side")
     )
-    by_platform = SlicedWindow(["station_id", "line", "side"], ["ts", "seq"], period("ts", HOUR))
+    by_platform = SlicedWindow(["station_id", "line", "side"], ["ts", "seq"])
     headway = elapsed("previous.ts", "ts") / SECOND
     return (
         by_platform.neighbours(calls, previous=["ts"])
@@ -72,14 +73,13 @@ def rider_wait_times(spark: SparkSession, data: Data, *, patience_s: int = 3600)
     )
     timeline = timeline.groupBy(*instant).agg(
         F.expr("count_if(kind = 'rider') AS riders"),
-        F.expr("max(IF(kind = 'train', ts, NULL)) AS train_ts"),
+        F.expr("bool_or(kind = 'train') AS train"),
     )
-    by_station = SlicedWindow(["station_id", "line"], ["ts"], period("ts", HOUR))
-    wait = elapsed("ts", "train_ts") / SECOND
+    patience = patience_s * SECOND
     return (
-        by_station.next_known(timeline, train_ts="train_ts")
+        next_within(timeline, ["station_id", "line"], "ts", F.col("train"), patience, "train_ts")
         .where("riders > 0")
-        .withColumn("wait", F.when(wait <= patience_s, wait))
+        .withColumn("wait", elapsed("ts", "train_ts") / SECOND)
         .withColumn("served", F.expr("IF(wait IS NULL, 0, riders)"))
         .groupBy("line", "station_id")
         .agg(

@@ -1,4 +1,4 @@
-"""What the train jobs return, stated a second time in plain DuckDB SQL. Tests compare the two."""
+"""What the train jobs return, stated again in plain DuckDB SQL. Tests compare the two."""
 
 EVENT_VIEWS = """
 entries AS (SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts,

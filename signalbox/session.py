@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.sources import folders
+
 # Results never depend on these settings; they only make jobs faster or their output easier to read.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def build_session(
     app_name: str = "signalbox", settings: Mapping[str, str] | None = None
@@ -54,7 +60,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, grouped by application so that it is easy to expire."""
-    return f"{shared_folder(spark)}/signalbox/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/signalbox/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove each `fresh_folder` that this thread made inside, and nothing else.
+
+    A job's result may still read those folders, so store or collect it before leaving.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            folders.remove(spark, path)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share few rows among all tasks before each is expanded into many."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

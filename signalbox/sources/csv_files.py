@@ -30,7 +30,7 @@ def read_csv_table(
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, numbered in each file and across the files in order of their names."""
+    """The lines of text files, numbered in each file and across files in order of name."""
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
@@ -47,7 +47,9 @@ def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split each line below the header into text ``columns``; ``fits`` says if it has that many."""
     schema = ", ".join(f"`{name}` string" for name in (*columns, "_misfit"))
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misfit"}
-    split = evaluate_once(lines.where("line_no > 1"), "_row", F.from_csv("line_text", schema, options))
+    split = evaluate_once(
+        lines.where("line_no > 1"), "_row", F.from_csv("line_text", schema, options)
+    )
     fields = [f"_row.`{name}`" for name in columns]
     fits = "_row._misfit IS NULL AND line_text != '' AS fits"
     return split.selectExpr(*lines.columns, *fields, fits)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,6 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted disk, as opposed to HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def values_in(spark: SparkSession, path: str, label: str) -> list[str]:
     """The values of the sub-folders ``label=<value>`` of ``path``."""
     files, location = _locate(spark, path)
@@ -48,3 +53,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run made. Not for inputs, outputs or checkpoints."""
+    files, location = _locate(spark, path)
+    files.delete(location, True)

@@ -53,4 +53,6 @@ def as_log(records: DataFrame, schema: StructType) -> DataFrame:
 
 def as_records(messages: DataFrame) -> DataFrame:
     """Give log rows the columns of Spark's Kafka sink, which partitions them by key."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.select(
+        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
+    )

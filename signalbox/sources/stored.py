@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +96,12 @@ class DailyTable(BatchTable):
         """Make ``rows`` the whole content of their days, unless ``batch`` is there already."""
         self.commit(rows, batch, partition_by=[self.day])
 
-    def read_days(self, days: Collection[date] | None = None) -> DataFrame:
-        """The present content of the given days, or of all."""
+    def read_days(self, days: Collection[date] | None = None, before: float = inf) -> DataFrame:
+        """The given days, or all: as they are now, or as they stood ``before`` a batch."""
         newest = {
             day: f"{self._folder(batch)}/{self.day}={day}"
             for batch in self.batches()
+            if batch < before
             for day in folders.values_in(self.spark, self._folder(batch), self.day)
         }
         chosen = newest.keys() if days is None else newest.keys() & map(str, days)
@@ -145,11 +147,10 @@ class KeyedTable:
         """The rows that ``batch`` upserted."""
         return self._changes.read([batch])
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """One row per key: the table now, or as it stood ``before`` a batch."""
-        end = float("inf") if before is None else before
-        snapshot = max((batch for batch in self._snapshots.batches() if batch < end), default=-1)
-        later = [batch for batch in self.batches() if snapshot < batch < end]
+        snapshot = max((n for n in self._snapshots.batches() if n < before), default=-1)
+        later = [batch for batch in self.batches() if snapshot < batch < before]
         if snapshot < 0 and len(later) <= 1:
             return self._changes.read(later)
         if not later:

@@ -1,9 +1,9 @@
 """Reading and writing topics.
 
 A topic log is a table of messages in the shape of ``broker_log``. Publishing jobs commit theirs to
-the ``topics`` table of their output, which other jobs can take as their ``broker_log``. The topic is
-a column that files are sorted by, not a folder: there is one topic per station, and a folder for
-each would turn every batch into a great many tiny files.
+the ``topics`` table of their output, which other jobs can take as their ``broker_log``. The topic
+is a column that files are sorted by, not a folder: there is one topic per station, and a folder
+for each would turn every batch into a great many tiny files.
 """
 
 from __future__ import annotations

@@ -17,18 +17,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalbox.operators.payloads import encode_json
 from signalbox.run import Run
-from signalbox.session import shuffle_partitions
+from signalbox.session import is_local, scratch_scope, shuffle_partitions
 from signalbox.sources import folders
 from signalbox.sources.stored import BatchTable, KeyedTable
 from signalbox.sources.tables import SCHEMAS
 from signalbox.sources.topics import TOPIC_LOG, addressed
+from signalbox.streaming.state import unseen
 
-# No job drops late rows, so state grows with the data and has to live on disk, not on the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Unlike the default type, this one has the file statistics by which later batches skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No job drops late rows, so state grows with the data and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, Spark's default checkpoint writer starts several processes for each rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 _starting = threading.Lock()
@@ -51,6 +63,18 @@ def append_to_table(stream: DataFrame, run: Run, name: str) -> RunningStream:
     return write_batches(stream, run, run.table(name, stream.schema))
 
 
+def append_unseen(
+    stream: DataFrame, run: Run, name: str, keys: Sequence[str], span: str
+) -> RunningStream:
+    """Append one row per ``keys`` to the table ``name``, however far apart its copies come."""
+    table = run.table(name, stream.schema)
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.commit(unseen(batch, table, keys, span), number)
+
+    return write_batches(stream, run, table, append)
+
+
 def upsert_to_table(stream: DataFrame, run: Run, name: str, keys: Sequence[str]) -> RunningStream:
     """Upsert the rows of a streaming aggregate that each batch changed into the table ``name``."""
     return write_batches(stream, run, run.keyed_table(name, keys, stream.schema), mode="update")
@@ -113,7 +137,8 @@ def write_batches(
             # A replayed batch must still run, or its changes to the state are not committed.
             batch.write.format("noop").mode("append").save()
         else:
-            (write or table.commit)(batch, number)
+            with scratch_scope(run.spark):
+                (write or table.commit)(batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     return RunningStream(start(writer, run, checkpoint), table)
@@ -127,12 +152,16 @@ def checkpoint_of(run: Run, table: BatchTable | KeyedTable) -> str:
 def start(writer: DataStreamWriter, run: Run, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` with the run's trigger."""
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    with _state_defaults(run.spark):
+    spark = run.spark
+    settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if is_local(spark) and folders.is_on_local_disk(spark, checkpoint):
+        settings |= LOCAL_DISK_SETTINGS
+    with _defaults(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def finish(main: RunningStream, *others: RunningStream) -> DataFrame:
-    """Wait until all streams end and return the table of ``main``. If one fails, all are stopped."""
+    """Wait for all streams and return the table of ``main``. If one fails, all are stopped."""
     queries = [stream.query for stream in (main, *others)]
     try:
         while not all([query.awaitTermination(1) for query in queries]):
@@ -144,11 +173,9 @@ def finish(main: RunningStream, *others: RunningStream) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts and copies them; leave the session as it was."""
     with _starting:
-        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-        wanted = {**STATE_SETTINGS, **partitions}
         unset = [name for name in wanted if spark.conf.get(name, None) is None]
         try:
             for name in unset:

@@ -2,43 +2,65 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
+from signalbox.operators.keyed import first_by_key, stack
 from signalbox.run import Run
-from signalbox.session import shuffle_partitions
-from signalbox.sources import folders
+from signalbox.session import materialize, shuffle_partitions
+from signalbox.sources.stored import BatchTable
 
+PIECES_PER_PARTITION = 4
 
-def first_seen(stream: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
-    """Each distinct ``keys`` once, with the aggregates ``extras``, in the batch that first has it.
 
-    Write the result in update mode. ``dropDuplicates`` shuffles every copy of a row to one task;
-    as an aggregate, copies are merged where they are read. ``current_timestamp`` is the batch's
-    own time, which a replay keeps, so a key is new while it has only been seen at one such time.
+def in_span_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range that ``column`` has in ``rows``, by which a reader can skip files."""
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    number = F.unix_micros(column) if is_time else F.col(column)
+    bounds = map(F.lit, rows.agg(F.min(number), F.max(number)).fillna(0).first())
+    return F.col(column).between(*(map(F.timestamp_micros, bounds) if is_time else bounds))
+
+
+def unseen(batch: DataFrame, stored: BatchTable, keys: Sequence[str], span: str) -> DataFrame:
+    """The first row, by ``seq``, of each of the ``keys`` that ``stored`` lacks. Null equals null.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task and keeps every key in
+    state for ever. Here copies are merged where they are read, and the table is the only memory.
+    Copies must agree in the time or number ``span``, so that only that range of it is read.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return seen.agg(is_new.alias("_is_new"), *extras).where("_is_new").drop("_is_new")
+    distinct = batch.distinct() if "seq" in keys else first_by_key(batch, keys, ["seq"])
+    if not stored.batches():
+        return distinct
+    distinct = materialize(distinct)
+    key = F.struct(*keys).alias("_key")
+    nearby = stored.read().where(in_span_of(distinct, span)).select(key)
+    repeated = nearby.join(distinct.select(key), "_key", "left_semi")
+    return distinct.select("*", key).join(repeated, "_key", "left_anti").drop("_key")
 
 
-def join_salts(run: Run, wanted: int | None = None) -> int:
-    """Over how many tasks a stream-stream join spreads each key.
+def join_salts(run: Run, sample: DataFrame, key: str, least: int = 1) -> Column:
+    """Over how many tasks a stream-stream join spreads a row's ``key``.
 
-    More salts shrink a hot key's task and add copies of the smaller side; the two costs balance
-    near the square root of the number of partitions. Rows in the state were placed by this number,
-    so the first choice is kept beside the checkpoint and cannot change.
+    A key gets salts by its share of ``sample``, enough to keep each piece under a quarter of an
+    even partition, and at least ``least``. So only hot keys have their partners copied, and there
+    are fewer than four such keys per partition. Rows in the state are placed by these numbers,
+    so they are chosen at the first start and kept beside the checkpoint.
     """
-    stored = folders.numbers_in(run.spark, run.checkpoint, "salts")
-    if stored:
-        if wanted not in (None, stored[0]):
-            raise ValueError(f"{run.checkpoint} was built with {stored[0]} salts, not {wanted}")
-        return stored[0]
-    salts = math.ceil(2 * math.sqrt(shuffle_partitions(run.spark))) if wanted is None else wanted
-    if salts < 1:
+    if least < 1:
         raise ValueError("A join needs at least one salt")
-    folders.make_folder(run.spark, f"{run.checkpoint}/salts={salts}")
-    return salts
+    schema = StructType([sample.schema[key]]).add("salts", "integer")
+    stored = BatchTable(run.spark, f"{run.checkpoint}/salts", schema)
+    if not stored.has(0):
+        counts = sample.where(F.isnotnull(key)).groupBy(key).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        pieces = share * PIECES_PER_PARTITION * shuffle_partitions(run.spark)
+        salts = F.pow(2, F.ceil(F.log2(pieces))).cast("int").alias("salts")
+        hot = counts.where(pieces > least).select(key, salts)
+        stored.commit(stack(hot, run.spark.sql(f"SELECT {least:d} AS salts")), 0)
+    (others, _), *tiers = sorted(stored.read().groupBy("salts").agg(F.collect_list(key)).collect())
+    if others != least:
+        raise ValueError(f"{run.checkpoint} was built with at least {others} salts, not {least}")
+    return F.coalesce(*(F.when(F.col(key).isin(keys), n) for n, keys in tiers), F.lit(least))

@@ -1,4 +1,4 @@
-"""Small tables that are dense in ties, nulls, boundary times, repeats, hot keys and broken payloads.
+"""Small tables dense in ties, nulls, boundary times, repeats, hot keys and broken payloads.
 
 All people, addresses, phone numbers and corrupted messages here are made up for the tests.
 """
@@ -193,7 +193,10 @@ class _Maker(random.Random):
         topic, value = self.any(
             ("transit.elm.arrivals.v1", arrival),
             ("transit.é.b.arrivals.v1", arrival),
-            (self.any("transit..arrivals.v1", "transitXa.arrivals.v1", "Transit.a.arrivals.v1"), arrival),
+            (
+                self.any("transit..arrivals.v1", "transitXa.arrivals.v1", "Transit.a.arrivals.v1"),
+                arrival,
+            ),
             ("transit.station.turnstile.v1", wire.encode(wire.TURNSTILE, station, name, line)),
             ("transit.weather.v1", wire.encode(wire.WEATHER, self.any(NAN, -3.7, 1e-45), "sunny")),
             ("transit.stations.table.v1", json.dumps(announced, ensure_ascii=False).encode()),
@@ -245,7 +248,9 @@ class _Maker(random.Random):
         valid = [at.isoformat().replace("+00:00", "Z")] * 16 + [elsewhere] * 4
         invalid = ["2024-02-30T00:00:00Z", "2024-02-26", "2024-02-26T07:00:00", "pending", 5, None]
         event = {
-            self.any(*["customer"] * 20, "Customer"): self.maybe(self.any(*EMAILS, "C3@home.example")),
+            self.any(*["customer"] * 20, "Customer"): self.maybe(
+                self.any(*EMAILS, "C3@home.example")
+            ),
             "score": self.any(*[self.randrange(-30, 30) / 2] * 12, 10, 0, "2.5", None, True),
             "riskDate": self.any(*valid, *invalid),
         }

@@ -65,7 +65,9 @@ MESSAGES = st.one_of(
 def test_the_board_equals_a_replay_of_any_messages(spark, tmp_path_factory, messages):
     log = [(seq, topic, 0, seq, FRIDAY, None, value) for seq, (topic, value) in enumerate(messages)]
     folder = write_tables(tmp_path_factory.mktemp("log"), {"broker_log": log[::-1]})
-    feeds = BoardFeeds.of_messages({name: FEEDS[name].read_all(spark, folder) for name in BOARD_FEEDS})
+    feeds = BoardFeeds.of_messages(
+        {name: FEEDS[name].read_all(spark, folder) for name in BOARD_FEEDS}
+    )
     wanted = board_by_replay(read_rows(folder, "broker_log"))
     assert_rows(status_board(feeds, reset_on_update=True), wanted)
 
@@ -83,7 +85,9 @@ def test_weather_has_its_defaults_before_the_first_file(spark, tmp_path):
 
 def test_stations_by_id_and_by_name(spark):
     named = [(1, "Elm"), (1, "Elmm"), (2, "Oak"), (3, "Oak")]
-    rows = [(n, "N", "", name, "", key, n, True, False, False) for n, (key, name) in enumerate(named)]
+    rows = [
+        (n, "N", "", name, "", key, n, True, False, False) for n, (key, name) in enumerate(named)
+    ]
     stops = spark.createDataFrame(rows, SCHEMAS["stops"])
     for identity, wanted in (("station_id", [1, 2, 3]), ("station_name", [1, 1, 2])):
         assert_rows(distinct_line_stations(stops, identity).select("station_id"), zip(wanted))

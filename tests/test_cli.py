@@ -20,7 +20,9 @@ def shared_session(spark, monkeypatch):
 def test_a_stream_starts_on_a_given_source_and_prints(spark, odd_folder, tmp_path, capsys):
     source = f"risk_events={odd_folder}/risk_events.parquet"
     for _ in range(2):
-        cli.main(["risk_score_stream", "--source", source, "--output", str(tmp_path), "--show", "0"])
+        cli.main(
+            ["risk_score_stream", "--source", source, "--output", str(tmp_path), "--show", "0"]
+        )
     assert capsys.readouterr().out.count("|customer") == 1
     stored = BatchTable(spark, str(tmp_path / "scores")).read()
     assert stored.count() == len(read_rows(odd_folder, "risk_events"))
@@ -29,7 +31,8 @@ def test_a_stream_starts_on_a_given_source_and_prints(spark, odd_folder, tmp_pat
 def test_a_report_takes_its_options_and_is_stored(spark, odd_folder, tmp_path):
     job = "busiest_stations_per_day"
     cli.main([job, "--data", odd_folder, "--output", str(tmp_path), "--places", "2"])
-    assert {row.place for row in BatchTable(spark, str(tmp_path / job)).current().collect()} == {1, 2}
+    stored = BatchTable(spark, str(tmp_path / job)).current()
+    assert {row.place for row in stored.collect()} == {1, 2}
 
 
 def test_every_job_is_described_in_the_help_and_the_readme():

@@ -9,11 +9,16 @@ import pytest
 from signalbox.catalog import JOBS, SUBJECTS
 from tests.compare import assert_matches_sql
 
+
+def statement_of(subject: str, job: str) -> str | None:
+    return getattr(importlib.import_module(f"signalbox.plans.{subject}.sql"), job.upper(), None)
+
+
 STATED = {
     job.__name__: sql
     for subject, jobs in SUBJECTS.items()
     for job in jobs
-    if (sql := vars(importlib.import_module(f"signalbox.plans.{subject}.sql")).get(job.__name__.upper()))
+    if (sql := statement_of(subject, job.__name__))
 }
 
 

@@ -83,7 +83,9 @@ def test_entry_forecast_ignores_the_test_day(spark, odd_folder, tmp_path):
 
 def test_run_time_predictions(spark, folder):
     runs = predictions.predict_run_times(spark, folder).toArrow()
-    assert_rows(runs.drop_columns("predicted_s"), rows_of(run_sql(trains_sql.HELD_OUT_RUNS, folder)))
+    assert_rows(
+        runs.drop_columns("predicted_s"), rows_of(run_sql(trains_sql.HELD_OUT_RUNS, folder))
+    )
     _, actual, predicted = zip(*rows_of(runs))
     assert np.isfinite(predicted).all() and min(predicted) >= 0
     if is_sample(folder):
@@ -132,7 +134,9 @@ def test_station_clusters(spark, folder):
     for station, hour, riders in rows_of(run_sql(ridership_sql.WEEKDAY_HOUR_COUNTS, folder)):
         counts[station][hour] = riders
     result = models.cluster_stations_by_demand(spark, folder).toArrow()
-    busy = [(key, hours.sum(), hours.argmax()) for key, hours in counts.items() if hours.sum() >= 50]
+    busy = [
+        (key, hours.sum(), hours.argmax()) for key, hours in counts.items() if hours.sum() >= 50
+    ]
     assert_rows(result.drop_columns("cluster_no"), busy)
     stations, *_, cluster = map(np.array, zip(*rows_of(result)))
     assert set(cluster) <= {0, 1, 2, 3}
@@ -157,13 +161,19 @@ def test_weather_model_equals_least_squares_with_all_levels(spark, folder):
     design = np.hstack([list(weather.values()), np.eye(48)[levels]])
     counts = Counter((r["station_id"], hour_of(r)) for r in read_rows(folder, "turnstile_entries"))
     wanted = [
-        (key, len(weather), *np.linalg.lstsq(design, [counts[key, hour] for hour in weather])[0][:2])
+        (
+            key,
+            len(weather),
+            *np.linalg.lstsq(design, [counts[key, hour] for hour in weather])[0][:2],
+        )
         for key in {station for station, _ in counts} - {None}
     ]
     assert_rows(models.weather_demand_model(spark, folder), wanted)
 
 
-@pytest.mark.parametrize("cold_sky", ["cloudy", "precipitation"], ids=["never wet", "wet when cold"])
+@pytest.mark.parametrize(
+    "cold_sky", ["cloudy", "precipitation"], ids=["never wet", "wet when cold"]
+)
 def test_weather_effects_are_null_unless_both_are_determined(spark, tmp_path, cold_sky):
     days = [FRIDAY + timedelta(weeks=week) for week in range(3)]
     weather = [(30.1, cold_sky), (55.7, "sunny"), (55.7, "sunny")]
@@ -190,7 +200,9 @@ def test_scores_are_recalculated_from_four_complete_tests(spark, tmp_path):
     current = assessments.risk_score_calculation(spark, folder)
     assert_rows(current.drop("risk_ts"), [("a", 3.0, 25.5, 6.0)])
     assert_rows(
-        assessments.risk_score_quality(spark, folder).select("seq", "recalculated_score", "verdict"),
+        assessments.risk_score_quality(spark, folder).select(
+            "seq", "recalculated_score", "verdict"
+        ),
         [
             (0, None, "unverifiable"),
             (1, -3.0, "confirmed"),

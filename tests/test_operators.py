@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from datetime import timedelta
@@ -10,9 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import HOUR
+from signalbox.functions.clock import HOUR, SECOND, elapsed
 from signalbox.operators.graph import connected_components, shortest_paths
-from signalbox.operators.joins import as_of_join, salted_join, sum_ahead
+from signalbox.operators.joins import as_of_join, next_within, salted_join, sum_ahead
 from signalbox.operators.keyed import first_by_key, latest_by_key, merge_feeds, top_by_key
 from signalbox.operators.ordered import SlicedWindow, ranked_values, slice_evenly, value_at
 from tests.compare import assert_rows, rows_of
@@ -33,13 +34,17 @@ def test_sliced_window_equals_the_plain_window(series, width):
     plain = Window.partitionBy("key").orderBy("at")
     before = [F.lag(F.struct("at"), step).over(plain)["at"] for step in (1, 2, 3)]
     after = [F.lead(F.struct("at"), step).over(plain)["at"] for step in (1, 2, 3)]
-    shifted = [f"{side}{step}.at" for side in ("previous", "following") for step in ("", "_2", "_3")]
+    shifted = [
+        f"{side}{step}.at" for side in ("previous", "following") for step in ("", "_2", "_3")
+    ]
     assert_rows(
         sliced.neighbours(series, ["at"], ["at"], reach=3).select("key", "at", *shifted),
         rows_of(series.select("key", "at", *before, *after)),
     )
     sums = F.sum("at").over(plain), F.sum("at").over(Window.partitionBy("key"))
-    assert_rows(sliced.running_sum(series, "at", "sum", "total"), rows_of(series.select("*", *sums)))
+    assert_rows(
+        sliced.running_sum(series, "at", "sum", "total"), rows_of(series.select("*", *sums))
+    )
     backward = Window.partitionBy("key").orderBy(F.desc("at"))
     for fill, window in ((sliced.last_known, plain), (sliced.next_known, backward)):
         wanted = series.select("*", F.last("value", ignorenulls=True).over(window))
@@ -51,7 +56,9 @@ def test_even_slices_split_a_hot_key(series, settings):
     rows, window = slice_evenly(series, ["key"], ["at"])
     assert max(Counter(row.range_no for row in rows.collect()).values()) < 60
     plain = F.row_number().over(Window.partitionBy("key").orderBy("at"))
-    assert_rows(window.row_number(rows, "place").drop("range_no"), rows_of(series.select("*", plain)))
+    assert_rows(
+        window.row_number(rows, "place").drop("range_no"), rows_of(series.select("*", plain))
+    )
 
 
 def test_value_at_every_place(spark):
@@ -85,7 +92,9 @@ def timed_rows(seed: int, count: int) -> list[tuple]:
 
 def test_as_of_join_takes_the_version_in_force(spark):
     events, versions = timed_rows(1, 150), timed_rows(2, 25)
-    frames = [spark.createDataFrame(r, "key string, at timestamp, seq int") for r in (events, versions)]
+    frames = [
+        spark.createDataFrame(r, "key string, at timestamp, seq int") for r in (events, versions)
+    ]
     wanted = [
         (seq, max((v for v in versions if v[0] == key and v[1] <= at), default=[None])[-1])
         for key, at, seq in events
@@ -103,6 +112,18 @@ def test_sum_ahead_includes_the_start_and_excludes_the_end(spark):
     assert_rows(sum_ahead(frame, ["key"], "at", "n", HOUR, "ahead").select("n", "ahead"), wanted)
 
 
+def test_next_within_includes_both_ends(spark):
+    rows = timed_rows(4, 150)
+    wanted = []
+    for key, at, n in rows:
+        later = [r[1] for r in rows if r[0] == key and r[2] < 20 and at <= r[1]]
+        wait = min(((time - at).total_seconds() for time in later), default=math.inf)
+        wanted.append((n, wait if wait <= 3600 else None))
+    frame = spark.createDataFrame(rows, "key string, at timestamp, n int")
+    found = next_within(frame, ["key"], "at", F.col("n") < 20, HOUR, "next")
+    assert_rows(found.select("n", elapsed("at", "next") / SECOND), wanted)
+
+
 def test_salted_join_equals_the_plain_join(spark, series):
     few = spark.createDataFrame([("h", 1), ("h", 2), ("a", 3), (None, 4)], "key string, tag int")
     assert_rows(salted_join(series, few, ["key"], "at", salts=5), rows_of(series.join(few, "key")))
@@ -123,7 +144,9 @@ def test_shortest_paths_equal_repeated_relaxation(spark):
     draw = random.Random(5)
     line = draw.sample(range(10_000), 400)
     links = [(a, b, draw.randrange(3), place) for place, (a, b) in enumerate(zip(line, line[1:]))]
-    links += [(line[at], line[at + draw.randint(-9, 9)], draw.randrange(9), at) for at in range(9, 390)]
+    links += [
+        (line[at], line[at + draw.randint(-9, 9)], draw.randrange(9), at) for at in range(9, 390)
+    ]
     best = {line[20]: (0, 0)}
     for _ in line:
         for source, target, cost, _ in links:

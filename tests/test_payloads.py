@@ -68,7 +68,9 @@ def test_mutated_messages_decode_as_they_do_one_by_one(spark):
     messages = [None, *(whole[:size] for size in range(len(whole)))]
     for _ in range(3000):
         at = draw.randrange(len(whole) + 1)
-        patch = bytes(draw.choices([0, 1, 2, 4, 0x7F, 0x80, 0xC3, 0xFE, 0xFF], k=draw.randrange(12)))
+        patch = bytes(
+            draw.choices([0, 1, 2, 4, 0x7F, 0x80, 0xC3, 0xFE, 0xFF], k=draw.randrange(12))
+        )
         messages.append(whole[:at] + patch + whole[at + draw.choice([0, 1, len(patch)]) :])
     wanted = []
     for message in messages:
@@ -81,7 +83,9 @@ def test_mutated_messages_decode_as_they_do_one_by_one(spark):
 
 def test_json_must_be_one_complete_object(spark):
     texts = ["", " ", "nope", "null", "5", '"a"', '[{"n":1}]', '{"n":1', '{"n":1,"', '{"n":1} x']
-    texts += ['{"n":1}{}', '{"n":1},{}', '{"n":1}]}', "{'n':1}", '{"n":NaN}', '{"n":1,}', '{"n":01}']
+    texts += [
+        '{"n":1}{}', '{"n":1},{}', '{"n":1}]}', "{'n':1}", '{"n":NaN}', '{"n":1,}', '{"n":01}'
+    ]
     texts += ['{"n":"x","other":[1,,2]}']
     messages = spark.createDataFrame([(text,) for text in texts], "msg_value string")
     assert_rows(decode_json(messages, "n double"), [(text, None, "not_json") for text in texts])
@@ -90,7 +94,9 @@ def test_json_must_be_one_complete_object(spark):
 def test_a_mistyped_json_field_costs_only_itself(spark):
     cases = {
         ' {"text": "a\\u00e9", "n": 2, "more": {"n": 3}}\n': ("aé", 2, None, None),
-        '{"text": 15, "n": "2", "list": [1, "2", null, 2.5]}': ("15", None, [1, None, None, 2.5], None),
+        '{"text": 15, "n": "2", "list": [1, "2", null, 2.5]}': (
+            "15", None, [1, None, None, 2.5], None
+        ),
         '{"list": {"a": [1]}, "n": 2.5, "text": {"a": true}}': ('{"a":true}', None, None, None),
         '{"n": 2147483648, "text": "", "list": []}': ("", None, [], None),
         '{"Text": "a", "n": [1], "N": 1}': (None, None, None, "missing_field"),
@@ -103,7 +109,9 @@ def test_a_mistyped_json_field_costs_only_itself(spark):
 
 
 def test_json_messages_hold_numbers_as_numbers_and_keep_nulls(spark):
-    rows = spark.sql("SELECT 1 AS seq, 7 AS id, float(28.5) AS score, '1951' AS year, int(NULL) AS n")
+    rows = spark.sql(
+        "SELECT 1 AS seq, 7 AS id, float(28.5) AS score, '1951' AS year, int(NULL) AS n"
+    )
     messages = encode_json(rows, "id", {"score": "score", "birthYear": "year", "order": "n"})
     assert_rows(messages, [(1, b"7", b'{"score":28.5,"birthYear":"1951","order":null}')])
 
@@ -114,7 +122,9 @@ def test_members_of_a_write(spark):
     events = [("Customer", ada, bob), ("Other", bob), ("Customer",), ("Staff", {"email": "x"})]
     rows = [(seq, FRIDAY, change_event(*event)) for seq, event in enumerate(events)]
     changes = spark.createDataFrame(rows, SCHEMAS["store_changes"])
-    assert_rows(customer_birth_years(changes).select("seq", "birth_year"), [(0, "1951"), (1, "unknown")])
+    assert_rows(
+        customer_birth_years(changes).select("seq", "birth_year"), [(0, "1951"), (1, "unknown")]
+    )
     everyone = decode_zset_changes(changes, CUSTOMER, store_key="Customer", all_entries=True)
     assert_rows(everyone.select("seq", "member_no"), [(0, 0), (0, 1)])
 

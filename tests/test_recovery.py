@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -26,12 +27,17 @@ SPECIAL = ("dedupe_arrivals_stream", "risk_with_current_customer_stream")
 STREAMS = [name for name in STATED if name.endswith(("_stream", "_end")) and name not in SPECIAL]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(settings):
+    settings("spark.sql.shuffle.partitions", "2")
+
+
 def deliver(folder: Path, part: int, parts: int, tables: dict = TABLES) -> str:
     return write_tables(folder, {name: rows[part::parts] for name, rows in tables.items()}, part)
 
 
 def lose_last_commits(run: Run) -> None:
-    """Make it look as if each query failed after it wrote its last batch but before it noted that."""
+    """Make it look as if each query failed between writing its last batch and noting that."""
     for commits in Path(run.checkpoint).glob("*/commits"):
         last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
         for entry in [commits / str(last), *commits.glob(f".{last}.*")]:
@@ -65,7 +71,9 @@ def test_copies_of_an_arrival_are_recognised_across_restarts(tmp_path, run):
 def test_scores_are_enriched_once_across_restarts(tmp_path, run):
     write_tables(tmp_path, {"store_changes": TABLES["store_changes"]})
     scores = {"risk_events": TABLES["risk_events"]}
-    result = in_three_batches_with_a_failure(risk_with_current_customer_stream, tmp_path, run, scores)
+    result = in_three_batches_with_a_failure(
+        risk_with_current_customer_stream, tmp_path, run, scores
+    )
     assert_matches_sql(result, STATED["risk_with_current_customer_stream"], str(tmp_path))
 
 
@@ -108,7 +116,9 @@ def test_reader_from_latest_resumes_and_does_not_skip_again(spark, tmp_path, run
     assert follow_topic(spark, folder, topic="news", starting="earliest").count() == 5
 
 
-@pytest.mark.parametrize("name", ["publish_arrivals", "publish_turnstile_entries", "publish_weather"])
+@pytest.mark.parametrize(
+    "name", ["publish_arrivals", "publish_turnstile_entries", "publish_weather"]
+)
 def test_a_rerun_publishes_only_what_is_new(spark, tmp_path, run, name):
     publish = JOBS[name]
     first = rows_of(publish(spark, deliver(tmp_path, 0, 2), run))
@@ -126,12 +136,16 @@ def test_a_second_run_of_the_whole_flow_changes_nothing(spark, odd_folder, run):
     assert_matches_sql(JOBS[name](spark, odd_folder, run), STATED[name], odd_folder)
 
 
-def test_daily_loads_resume_and_leave_other_days_alone(spark, odd_folder, run):
-    early = daily_entries_merge(spark, odd_folder, run, through="2024-02-25")
+def test_daily_loads_resume_in_the_middle_of_a_day(spark, tmp_path, run):
+    entries = sorted(TABLES["turnstile_entries"], key=lambda row: row[2])
+    cut = sum(row[2] < FRIDAY + timedelta(days=3, hours=8) for row in entries)
+    folder = write_tables(tmp_path, {"turnstile_entries": entries[:cut]})
+    early = daily_entries_merge(spark, folder, run)
     friday_files = {name for name in early.inputFiles() if "service_day=2024-02-23" in name}
-    daily_entries_merge(spark, odd_folder, run)
-    again = daily_entries_merge(spark, odd_folder, run)
-    assert_matches_sql(again, STATED["daily_entries_merge"], odd_folder)
+    write_tables(tmp_path, {"turnstile_entries": entries[cut:]}, part=1)
+    daily_entries_merge(spark, folder, run)
+    again = daily_entries_merge(spark, folder, run)
+    assert_matches_sql(again, STATED["daily_entries_merge"], folder)
     assert friday_files and friday_files <= set(again.inputFiles())
 
 
@@ -149,7 +163,10 @@ def test_an_output_and_a_checkpoint_must_belong_together(spark, odd_folder, tmp_
             risk_score_stream(spark, odd_folder, mixed)
 
 
-def test_the_number_of_salts_cannot_change(run):
-    assert join_salts(run, 3) == join_salts(run) == 3
-    with pytest.raises(ValueError, match="3 salts"):
-        join_salts(run, 4)
+def test_only_hot_keys_are_salted_and_the_choice_is_kept(spark, run):
+    keys = spark.range(300).selectExpr("IF(id < 100, 0, id) AS key")
+    for sample in (keys, keys.selectExpr("key + 1 AS key")):
+        salted = keys.select("key", join_salts(run, sample, "key").alias("salts"))
+        assert_rows(salted.where("salts != 1").distinct(), [(0, 4)])
+    with pytest.raises(ValueError, match="1 salts"):
+        join_salts(run, keys, "key", least=4)

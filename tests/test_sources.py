@@ -6,6 +6,7 @@ import json
 import uuid
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from signalbox.plans.network.polling import decode_stops, poll_table
 from signalbox.plans.network.stop_files import STOP_CONSTRAINTS, load_stop_files, merge_stop_files
 from signalbox.plans.ridership.demand import load_ridership_csv
 from signalbox.plans.topics.feeds import FEEDS, WEATHER
-from signalbox.session import materialize, shared_folder
+from signalbox.session import materialize, scratch_scope, shared_folder
 from signalbox.sources import kafka
 from signalbox.sources.csv_files import read_file_lines
 from signalbox.sources.feeds import query_feeds
@@ -50,6 +51,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored and all(shared_folder(spark).removeprefix("file:") in name for name in stored)
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(name).path) for name in materialize(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_batch_is_committed_once_and_a_failed_one_is_not_seen(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
@@ -76,7 +86,9 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
 
 def test_routed_topics_are_found_by_their_template(spark, run):
     rows = [(1, None, b"x", "D'Arcy/Mill-End Rd"), (2, None, b"y", "Elm")]
-    messages = spark.createDataFrame(rows, "seq bigint, msg_key binary, msg_value binary, name string")
+    messages = spark.createDataFrame(
+        rows, "seq bigint, msg_key binary, msg_value binary, name string"
+    )
     write_routed(messages, run.table("topics"), "rail+.{}.v1", "name")
     found = subscribe(spark, run.topics(), "rail+.{}.v1").select("topic")
     assert_rows(found, [("rail+.darcy_and_mill_end_rd.v1",), ("rail+.elm.v1",)])
@@ -85,7 +97,9 @@ def test_routed_topics_are_found_by_their_template(spark, run):
 
 def test_sql_over_feeds_keeps_its_order_and_leaves_no_views(spark, odd_folder):
     question = "SELECT seq, '{x}' AS braces FROM sky ORDER BY seq DESC -- newest first"
-    found = [row.seq for row in query_feeds(spark, odd_folder, question, {"sky": WEATHER}).collect()]
+    found = [
+        row.seq for row in query_feeds(spark, odd_folder, question, {"sky": WEATHER}).collect()
+    ]
     assert found and found == sorted(found, reverse=True)
     assert not spark.catalog.tableExists("sky")
 
@@ -147,7 +161,9 @@ def test_stop_files_load_from_a_folder_once(spark, odd_folder, tmp_path, run):
 def test_a_later_file_cannot_reuse_a_loaded_key(spark, tmp_path, run):
     for name, ids in (("first", [1]), ("second", [1, 2]), ("third", [3])):
         lines = [(n, name, n + 1, f"{n},N,{name},Elm,Hall,1,,true,false,false") for n in ids]
-        loaded = load_stop_files(spark, write_tables(tmp_path / name, {"stop_file_lines": lines}), run)
+        loaded = load_stop_files(
+            spark, write_tables(tmp_path / name, {"stop_file_lines": lines}), run
+        )
     assert_rows(loaded.select("stop_id", "stop_name"), [(1, "first"), (3, "third")])
 
 
@@ -163,7 +179,9 @@ def test_ridership_files_are_typed_and_need_their_header(spark, tmp_path):
     rows = '\n1,7," Elm, ""old""\\ ",02/30/2024,1.5,,3,9\n'
     files = Sources(locations={"ridership_files": str(tmp_path)})
     (tmp_path / "good.csv").write_text(f"{header},avg_sunday-holiday_rides,monthtotal{rows}")
-    assert_rows(load_ridership_csv(spark, files), [(1, 7, ' Elm, "old"\\ ', None, 1.5, None, 3.0, 9)])
+    assert_rows(
+        load_ridership_csv(spark, files), [(1, 7, ' Elm, "old"\\ ', None, 1.5, None, 3.0, 9)]
+    )
     (tmp_path / "swapped.csv").write_text(f"{header},monthtotal,avg_sunday-holiday_rides{rows}")
     with pytest.raises(Exception, match="swapped.csv"):
         load_ridership_csv(spark, files)
@@ -179,13 +197,17 @@ def test_a_load_with_violations_writes_nothing(spark, database):
     first, second, third, fourth = STOPS[:4]
     rows = [first, first, (second[0], "NE", *second[2:]), (*third[:2], None, *third[3:]), fourth]
     with pytest.raises(ConstraintError, match="too_long.*duplicate_key.*required"):
-        load_table(spark.createDataFrame(rows, SCHEMAS["stops"]), database, "stops", STOP_CONSTRAINTS)
+        load_table(
+            spark.createDataFrame(rows, SCHEMAS["stops"]), database, "stops", STOP_CONSTRAINTS
+        )
     assert spark.read.jdbc(database, "stops").isEmpty()
 
 
 def test_polls_of_a_database_publish_only_new_rows(spark, database, run):
     for rows in (STOPS[:3], [], STOPS[3:]):
-        load_table(spark.createDataFrame(rows, SCHEMAS["stops"]), database, "stops", STOP_CONSTRAINTS)
+        load_table(
+            spark.createDataFrame(rows, SCHEMAS["stops"]), database, "stops", STOP_CONSTRAINTS
+        )
         log = poll_table(spark, Sources(locations={"stops": database}), run, topic_prefix="db-")
     wanted = [(*stop, 1 if stop in STOPS[:3] else 2) for stop in STOPS]
     assert_rows(decode_stops(log, "poll_no"), wanted)

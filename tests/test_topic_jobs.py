@@ -51,7 +51,13 @@ def board_by_replay(messages: list[dict]) -> list[tuple]:
             board[m["line"], m["station_id"]] = {"station": (m["station_name"], m["stop_order"])}
     empty = None, None
     return [
-        (*key, *row["station"], *row.get(True, empty), *row.get(False, empty), row.get("entries", 0))
+        (
+            *key,
+            *row["station"],
+            *row.get(True, empty),
+            *row.get(False, empty),
+            row.get("entries", 0),
+        )
         for key, row in board.items()
     ]
 
@@ -107,7 +113,13 @@ def test_board_from_topics_equals_a_replay_in_order(spark, folder):
 
 def test_messages_are_routed_to_their_lines(spark, folder):
     wanted = [
-        (m["seq"], line, m["feed"], m["station_id"], *map(m.get, ("station_name", "train_id", "entries")))
+        (
+            m["seq"],
+            line,
+            m["feed"],
+            m["station_id"],
+            *map(m.get, ("station_name", "train_id", "entries")),
+        )
         for m in decoded(once(read_rows(folder, "broker_log")), "station", "arrival", "count")
         for line in LINES
         if m.get("line", line) == line
@@ -140,7 +152,9 @@ def test_published_arrivals(spark, folder, run):
         last[train] = row["station_id"], row["direction"]
         spelling = {"/": "_and_", " ": "_", "-": "_", "'": ""}
         slug = "".join(spelling.get(letter, letter) for letter in row["station_name"].lower())
-        wanted.append((row["seq"], f"transit.{slug}.arrivals.v1", *origin, *in_hex(wire.ARRIVAL, row)))
+        wanted.append(
+            (row["seq"], f"transit.{slug}.arrivals.v1", *origin, *in_hex(wire.ARRIVAL, row))
+        )
     assert_rows(publishing.publish_arrivals(spark, folder, run), wanted)
     incomplete = [row for row in read_rows(folder, "train_positions") if None in row.values()]
     assert run.table("quarantine").current().count() == len(incomplete)
