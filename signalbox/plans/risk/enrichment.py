@@ -21,8 +21,7 @@ from signalbox.plans.risk.messages import (
 from signalbox.run import Run
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.sources.topics import TOPIC_LOG, addressed
-from signalbox.streaming.sinks import append_to_table, finish
+from signalbox.streaming.sinks import append_to_table, append_to_topic, finish
 from signalbox.streaming.state import join_salts
 
 ENRICHED_TOPIC = "risk.scores.enriched.v1"
@@ -46,9 +45,9 @@ def _customer_salts(data: Data, run: Run, least: int) -> Column:
     return join_salts(run, risk_scores(sample), "customer", least)
 
 
-def _as_messages(enriched: DataFrame, topic: str) -> DataFrame:
+def _as_messages(enriched: DataFrame) -> DataFrame:
     fields = {"customer": "customer", "score": "score", "email": "email", "birthYear": "birth_year"}
-    return addressed(encode_json(enriched, "customer", fields), topic)
+    return encode_json(enriched, "customer", fields)
 
 
 def risk_join_stream(
@@ -71,7 +70,7 @@ def risk_join_stream(
         customer_birth_years(stream_table(spark, data, "store_changes")),
         _customer_salts(data, run, salts),
     )
-    published = finish(append_to_table(_as_messages(pairs, topic), run, TOPIC_LOG))
+    published = finish(append_to_topic(_as_messages(pairs), run, topic))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
         "string(msg_key) AS msg_key", "customer", "score", "email", "birthYear AS birth_year"
     )
@@ -92,7 +91,7 @@ def risk_with_current_customer_stream(
     enriched = scores.where("customer IS NOT NULL AND score IS NOT NULL").join(
         snapshot.current(), F.col("customer") == F.col("email"), "left"
     )
-    published = finish(append_to_table(_as_messages(enriched, topic), run, TOPIC_LOG))
+    published = finish(append_to_topic(_as_messages(enriched), run, topic))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
         "seq", "customer", "score", "birthYear AS birth_year"
     )

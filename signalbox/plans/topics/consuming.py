@@ -129,7 +129,7 @@ def follow_topic(
     stream = read_topic(spark, data, topic, streaming=True)
     wanted = stream.join(skipped.current(), "partition_id", "left")
     wanted = wanted.where("skip IS NULL OR msg_offset > skip").select(*stream.columns)
-    return finish(append_unseen(wanted, run, "messages", ["seq"], span="received_at"))
+    return finish(append_unseen(wanted, run, "messages", stream.columns, span="received_at"))
 
 
 def read_topic_from_latest(

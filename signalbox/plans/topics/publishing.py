@@ -130,5 +130,5 @@ def forward_to_kafka(spark: SparkSession, data: Data, run: Run, *, address: str)
     Kafka's sink delivers at least once: after a failure, consumers may see a batch twice.
     """
     records = kafka.as_records(stream_table(spark, data, "broker_log"))
-    writer = records.writeStream.format("kafka").options(**kafka.writer_options(address))
+    writer = records.writeStream.format(kafka.FORMAT).options(**kafka.writer_options(address))
     start(writer, run, f"{run.checkpoint}/kafka").awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FORMAT = "kafka"
 SCHEME = "kafka://"
 
 # The column of Spark's Kafka source behind each column of a log.

@@ -103,7 +103,7 @@ def open_table(
     reader = (spark.readStream if streaming else spark.read).options(**sources.options)
     if kafka.is_address(location):
         options = kafka.reader_options(location, topic_pattern)
-        return kafka.as_log(reader.format("kafka").options(**options).load(), schema)
+        return kafka.as_log(reader.format(kafka.FORMAT).options(**options).load(), schema)
     paths = location.split(";")
     if streaming:
         paths = [_watchable(spark, path) for path in paths]

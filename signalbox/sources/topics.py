@@ -54,7 +54,10 @@ def routed_topic(template: str, name: Column | str) -> Column:
 
 
 def addressed(messages: DataFrame, topic: Column | str, partitions: int = 1) -> DataFrame:
-    """Complete ``seq``, ``msg_key`` and ``msg_value`` to log rows. Equal keys share a partition."""
+    """Complete ``seq``, ``msg_key`` and ``msg_value`` to log rows. Equal keys share a partition.
+
+    ``seq`` names the row or batch that a message comes from, and also serves as its offset.
+    """
     return messages.withColumns(
         {
             "topic": F.lit(topic),

@@ -63,6 +63,11 @@ def append_to_table(stream: DataFrame, run: Run, name: str) -> RunningStream:
     return write_batches(stream, run, run.table(name, stream.schema))
 
 
+def append_to_topic(messages: DataFrame, run: Run, topic: str) -> RunningStream:
+    """Append a stream of encoded messages to one topic of the run's topic log."""
+    return append_to_table(addressed(messages, topic), run, TOPIC_LOG)
+
+
 def append_unseen(
     stream: DataFrame, run: Run, name: str, keys: Sequence[str], span: str
 ) -> RunningStream:

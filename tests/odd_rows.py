@@ -38,14 +38,15 @@ EMAILS += ["C1@home.example", " c2@home.example ", "é@home.example", ""]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]], part: int = 0) -> str:
-    """Add one file to each table's folder."""
+    """Add one file to each table's folder, in such a way that no stream sees half of it."""
     for name, rows in tables.items():
         fields = [column.split() for column in SCHEMAS[name].split(",")]
         schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in fields)
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, target / f"part-{part}.parquet")
+        pq.write_table(table, target / "_pending")
+        (target / "_pending").rename(target / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,10 +12,16 @@ from signalbox import Run, Sources
 from signalbox.catalog import JOBS
 from signalbox.plans.board.live import MissingTopic, status_board_from_topics
 from signalbox.plans.ridership.corrections import daily_entries_merge
-from signalbox.plans.ridership.counts import hourly_entries_stream, turnstile_summary_stream
+from signalbox.plans.ridership.counts import (
+    hourly_entries_stream,
+    turnstile_counts,
+    turnstile_summary_stream,
+)
 from signalbox.plans.risk.enrichment import risk_with_current_customer_stream
 from signalbox.plans.risk.messages import risk_score_stream
 from signalbox.plans.topics.consuming import follow_topic
+from signalbox.sources.tables import stream_table
+from signalbox.streaming.sinks import upsert_to_table
 from signalbox.streaming.state import join_salts
 from tests import wire
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -90,6 +97,22 @@ def test_board_and_its_quarantine_recover(tmp_path, run):
     assert_rows(run.table("quarantine").read().select("seq", "reason"), malformed)
 
 
+def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path, run):
+    folder = deliver(tmp_path, 0, 2)
+    counts = turnstile_counts(stream_table(spark, folder, "turnstile_entries"))
+    running = upsert_to_table(counts, replace(run, every="1 second"), "counts", ["station_id"])
+    reader = run.keyed_table("counts", ["station_id"])
+    try:
+        running.query.processAllAvailable()
+        assert_matches_sql(reader.read(), STATED["turnstile_summary_stream"], folder)
+        deliver(tmp_path, 1, 2)
+        running.query.processAllAvailable()
+        assert_matches_sql(reader.read(), STATED["turnstile_summary_stream"], folder)
+        assert running.query.isActive
+    finally:
+        running.query.stop()
+
+
 def test_board_refuses_to_start_without_the_summary_topic(spark, tmp_path):
     others = [row for row in TABLES["broker_log"] if row[1] != "TURNSTILE_SUMMARY"]
     with pytest.raises(MissingTopic, match="TURNSTILE_SUMMARY"):

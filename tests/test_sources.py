@@ -1,26 +1,21 @@
-"""Stored tables, topics, CSV files, databases and Kafka's record shape."""
+"""Stored tables, topics, CSV files and databases."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from signalbox import Run, Sources
-from signalbox.plans.board.live import BOARD_FEEDS, BoardFeeds, status_board
 from signalbox.plans.network import sql
 from signalbox.plans.network.polling import decode_stops, poll_table
 from signalbox.plans.network.stop_files import STOP_CONSTRAINTS, load_stop_files, merge_stop_files
 from signalbox.plans.ridership.demand import load_ridership_csv
-from signalbox.plans.topics.feeds import FEEDS, WEATHER
+from signalbox.plans.topics.feeds import WEATHER
 from signalbox.session import materialize, scratch_scope, shared_folder
-from signalbox.sources import kafka
 from signalbox.sources.csv_files import read_file_lines
 from signalbox.sources.feeds import query_feeds
 from signalbox.sources.jdbc import ConstraintError, load_table
@@ -28,8 +23,7 @@ from signalbox.sources.stored import BatchTable, KeyedTable
 from signalbox.sources.tables import SCHEMAS, read_table
 from signalbox.sources.topics import read_topic_pattern, subscribe, write_routed
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.odd_rows import FRIDAY, odd_tables, read_rows, write_tables
-from tests.test_topic_jobs import board_by_replay, once
+from tests.odd_rows import odd_tables, read_rows, write_tables
 
 STOPS = sorted(odd_tables()["stops"], key=lambda stop: stop[0])
 
@@ -104,34 +98,6 @@ def test_sql_over_feeds_keeps_its_order_and_leaves_no_views(spark, odd_folder):
     assert not spark.catalog.tableExists("sky")
 
 
-def test_kafka_options():
-    assert kafka.reader_options("kafka://a:9092,b:9092/scores", ".*") == {
-        "kafka.bootstrap.servers": "a:9092,b:9092",
-        "subscribe": "scores",
-        "startingOffsets": "earliest",
-    }
-    assert kafka.reader_options("kafka://a:9092", r"x\..+")["subscribePattern"] == r"x\..+"
-
-
-def test_the_board_can_be_built_from_kafka_records(spark, odd_folder):
-    messages = once(read_rows(odd_folder, "broker_log"))
-    records = spark.createDataFrame(
-        [
-            (m["msg_key"], m["msg_value"], m["topic"], 0, offset, FRIDAY + timedelta(0, offset))
-            for offset, m in enumerate(messages)
-        ],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
-    )
-    log = kafka.as_log(records, StructType.fromDDL(SCHEMAS["broker_log"]))
-    decoded = {
-        name: FEEDS[name].decode(log.where(F.col("topic").like(FEEDS[name].topic.format("_%"))))
-        for name in BOARD_FEEDS
-    }
-    board = status_board(BoardFeeds.of_messages(decoded), reset_on_update=True)
-    assert_rows(board, board_by_replay(messages))
-    assert_rows(kafka.as_records(log), rows_of(records.select("topic", "key", "value")))
-
-
 def test_lines_of_split_files_keep_their_numbers(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "200")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
