@@ -88,6 +88,7 @@ SUBJECTS = {
         demand.load_ridership_csv,
         demand.ridership_profile,
         demand.expected_entries,
+        demand.expected_gate_counts,
         demand.actual_vs_expected_entries,
         demand.refit_demand_curve,
         models.forecast_station_entries,

@@ -14,6 +14,7 @@ from signalbox.functions.clock import (
     utc_day,
 )
 from signalbox.functions.values import finite
+from signalbox.operators.joins import lookup
 from signalbox.operators.keyed import first_by_key
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.ridership.counts import hourly_counts
@@ -119,6 +120,19 @@ def expected_entries(
     )
 
 
+def expected_gate_counts(spark: SparkSession, data: Data, *, steps_per_hour: int = 12) -> DataFrame:
+    """Put the expected entries of its step beside each counter reading, to expose faulty gates."""
+    readings = read_table(spark, data, "gate_counts").select("seq", "ts", "station_id", "riders")
+    known = readings.where("station_id IS NOT NULL").distinct()
+    hourly = F.col("rides")[day_type(utc_day("ts"))] * finite(F.col("curve")[hour_of_day("ts")])
+    return (
+        lookup(known, _read_typical_days(spark, data), "station_id", "left")
+        .withColumn("curve", _read_curve(spark, data))
+        .withColumn("expected", _whole(hourly / steps_per_hour))
+        .selectExpr(*readings.columns, "expected", "riders - expected AS excess")
+    )
+
+
 def actual_vs_expected_entries(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each station's entries with its expected demand, for all hours of the days seen."""
     hourly = materialize(hourly_counts(read_table(spark, data, "turnstile_entries")))

@@ -145,6 +145,16 @@ SELECT station_id, day_type, hour_of_day::INT AS hour_of_day, daily_rides,
 FROM demand WHERE filed
 """
 
+EXPECTED_GATE_COUNTS = f"""{_VIEWS}
+SELECT *, riders - expected AS excess FROM (
+    SELECT DISTINCT seq, ts, g.station_id, g.riders,
+        if(d.expected < 0, 0, floor(d.expected / 12))::BIGINT AS expected
+    FROM (SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts) FROM gate_counts) g
+    LEFT JOIN demand d ON d.station_id = g.station_id AND hour_of_day = hour(ts)
+        AND day_type = {_day_type("ts")}
+    WHERE g.station_id IS NOT NULL)
+"""
+
 ACTUAL_VS_EXPECTED_ENTRIES = f"""{_VIEWS},
 hours AS (
     SELECT station_id, service_day + to_hours(hour_of_day) AS hour_start, expected

@@ -21,8 +21,8 @@ from signalbox.plans.risk.messages import (
 from signalbox.run import Run
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.streaming.sinks import append_to_table, append_to_topic, finish
-from signalbox.streaming.state import join_salts
+from signalbox.streaming.sinks import append_to_topic, finish, write_batches
+from signalbox.streaming.state import in_span_of, join_salts, unseen
 
 ENRICHED_TOPIC = "risk.scores.enriched.v1"
 ENRICHED_SCORE = "customer string, score float, email string, birthYear string"
@@ -40,11 +40,6 @@ def risk_with_birth_year(
     return pairs.selectExpr("seq", "customer", "score", "customer AS email", "birth_year")
 
 
-def _customer_salts(data: Data, run: Run, least: int) -> Column:
-    sample = read_table(run.spark, data, "risk_events").sample(SALT_SAMPLE, seed=0)
-    return join_salts(run, risk_scores(sample), "customer", least)
-
-
 def _as_messages(enriched: DataFrame) -> DataFrame:
     fields = {"customer": "customer", "score": "score", "email": "email", "birthYear": "birth_year"}
     return encode_json(enriched, "customer", fields)
@@ -65,10 +60,11 @@ def risk_join_stream(
     several tasks, and all others over ``salts``. Returns the topic, read back.
     """
     run = run or Run.fresh(spark)
+    sample = risk_scores(read_table(spark, data, "risk_events").sample(SALT_SAMPLE, seed=0))
     pairs = risk_with_birth_year(
         risk_scores(stream_table(spark, data, "risk_events")),
         customer_birth_years(stream_table(spark, data, "store_changes")),
-        _customer_salts(data, run, salts),
+        join_salts(run, sample, "customer", least=salts),
     )
     published = finish(append_to_topic(_as_messages(pairs), run, topic))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
@@ -108,43 +104,63 @@ def risk_with_customer_as_of(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def scores_after(writes: DataFrame, scores: DataFrame, span: int) -> DataFrame:
+    """Pair each write with its customer's scores from its time ``at`` until ``span`` later.
+
+    That stretch lies within two periods of its length, so a write meets only the scores of those.
+    """
+    own = period("at", span)
+    writes = writes.withColumn("period", F.explode(F.array(own, own + 1)))
+    writes = writes.selectExpr("customer", "period", "seq AS record_seq", "at AS written_at")
+    return (
+        scores.withColumn("period", own)
+        .join(writes, ["customer", "period"])
+        .where(elapsed("written_at", "at").between(0, span - 1))
+        .selectExpr("record_seq", "seq AS score_seq", "customer AS email", "at AS risk_ts", "score")
+    )
+
+
 def new_customer_scores_stream(
-    spark: SparkSession,
-    data: Data,
-    run: Run | None = None,
-    *,
-    days: int = 7,
-    salts: int = 1,
+    spark: SparkSession, data: Data, run: Run | None = None, *, days: int = 7
 ) -> DataFrame:
     """Pair each customer write with the scores of the following week; keep writes without any.
 
-    A streaming outer join needs a watermark, which would drop late scores. So the pairs and the
-    writes are appended to two tables, and the writes still without a score are found on reading.
+    A streaming outer join needs a watermark, which would drop late scores. So both feeds are kept
+    in a table, each batch is paired with the stored rows within a week of it, and the writes still
+    without a score are found on reading.
     """
     run = run or Run.fresh(spark)
     span = days * DAY
     writes = customer_records(stream_table(spark, data, "store_changes"))
-    writes = writes.selectExpr("seq AS record_seq", "email AS customer", "received_at")
     scores = dated_scores(stream_table(spark, data, "risk_events"))
-
-    # A write's week lies within two periods of that length, so it meets only the scores of those.
-    first = period("received_at", span)
-    pairs = (
-        salted_join(
-            scores.withColumn("period", period("risk_ts", span)),
-            writes.dropDuplicates().withColumn("period", F.explode(F.array(first, first + 1))),
-            ["customer", "period"],
-            spread_by="seq",
-            salts=_customer_salts(data, run, salts),
-        )
-        .where(elapsed("received_at", "risk_ts").between(0, span - 1))
-        .selectExpr("record_seq", "seq AS score_seq", "customer AS email", "risk_ts", "score")
-        .dropDuplicates(["record_seq", "score_seq"])
+    events = merge_feeds(
+        write=writes.selectExpr("seq", "email AS customer", "received_at AS at"),
+        score=scores.withColumnRenamed("risk_ts", "at"),
     )
-    written = append_to_table(writes.selectExpr("record_seq", "customer AS email"), run, "writes")
-    paired = finish(append_to_table(pairs, run, "scores_after_writes"), written)
+    seen = run.table("writes_and_scores", events.schema)
+
+    def stored(batches: list[int] | None = None) -> list[DataFrame]:
+        rows = seen.read(batches)
+        return [rows.where(F.col("kind") == kind) for kind in ("write", "score")]
+
+    pairs = run.table("scores_after_writes", scores_after(*stored([]), span).schema)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        seen.commit(unseen(batch, seen, ["kind", "seq"], span="at"), number, partition_by=["kind"])
+        new_writes, new_scores = stored([number])
+        found = [scores_after(new_writes, new_scores, span)]
+        if earlier := seen.batches(before=number):
+            old_writes, old_scores = stored(earlier)
+            old_writes = old_writes.where(in_span_of(new_scores, "at", before=span))
+            old_scores = old_scores.where(in_span_of(new_writes, "at", after=span))
+            found.append(scores_after(old_writes, new_scores, span))
+            found.append(scores_after(new_writes, old_scores, span))
+        pairs.commit(stack(*found), number)
+
+    paired = finish(write_batches(events, run, pairs, pair))
+    written = stored()[0].selectExpr("seq AS record_seq", "customer AS email")
     followed = paired.select("record_seq").distinct()
-    return stack(paired, written.table.read().distinct().join(followed, "record_seq", "left_anti"))
+    return stack(paired, written.join(followed, "record_seq", "left_anti"))
 
 
 def risk_join_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -89,7 +89,7 @@ def risk_change_alerts_stream(
     def revise(batch: DataFrame, number: int) -> None:
         history.commit(batch, number)
         arrived = history.read([number])
-        earlier = [stored for stored in history.batches() if stored < number]
+        earlier = history.batches(before=number)
         nearby = _scores_near(history.read(earlier), arrived) if earlier else nothing
         alerts.commit(revise_alerts(arrived, nearby, jump), number)
 

@@ -31,6 +31,14 @@ from signalbox.streaming.sinks import append_unseen, finish
 MORNING_SHIFT_START = "2024-02-26T07:30:00Z"
 OFFSETS_PER_SLICE = 2**18
 
+TRANSIT_VIEWS = {
+    "arrivals": ARRIVALS,
+    "turnstile": TURNSTILE,
+    "weather": WEATHER,
+    "stations": STATIONS,
+    "summaries": COUNTS,
+}
+
 RIDERS_PER_STATION = """
 WITH riders AS (
     SELECT station_id, count(*) AS entries, count(DISTINCT line) AS line_count
@@ -95,12 +103,19 @@ def changelog_snapshots(spark: SparkSession, data: Data, run: Run | None = None)
     return with_hex(stack(*snapshots)).select("topic", "key_hex", "seq", "value_hex", "versions")
 
 
-def sql_over_topics(spark: SparkSession, data: Data, *, sql: str = RIDERS_PER_STATION) -> DataFrame:
-    """Answer SQL over the views ``turnstile`` and ``stations``; by default, riders per station.
+def sql_over_topics(
+    spark: SparkSession,
+    data: Data,
+    views: Mapping[str, Feed] = TRANSIT_VIEWS,
+    *,
+    sql: str = RIDERS_PER_STATION,
+) -> DataFrame:
+    """Answer Spark SQL over typed views of the raw topics; by default, riders per station.
 
-    To declare other views, call `query_feeds`.
+    Each view is a `Feed`: a topic with an Avro or JSON schema. Unless others are given, the views
+    are ``arrivals``, ``turnstile``, ``weather``, ``stations`` and ``summaries``.
     """
-    return query_feeds(spark, data, sql, {"turnstile": TURNSTILE, "stations": STATIONS})
+    return query_feeds(spark, data, sql, views)
 
 
 def follow_topic(

@@ -46,7 +46,10 @@ def query_feeds(
 
     The names hold for this query only, so they neither replace nor leave views in the session.
     """
-    frames = {name: feed.read(spark, data, streaming) for name, feed in views.items()}
+    mentioned = [name for name in views if name.lower() in sql.lower()]
+    if not mentioned:
+        return spark.sql(sql)
+    frames = {name: views[name].read(spark, data, streaming) for name in mentioned}
     names = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in frames)
     question = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {names} (\n{question}\n)", **frames)

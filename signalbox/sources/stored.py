@@ -33,9 +33,9 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batches(self) -> list[int]:
+    def batches(self, before: float = inf) -> list[int]:
         """The committed batch numbers, in ascending order."""
-        return folders.numbers_in(self.spark, self.path, BATCH)
+        return [n for n in folders.numbers_in(self.spark, self.path, BATCH) if n < before]
 
     def has(self, batch: int) -> bool:
         """Whether ``batch`` is committed."""
@@ -100,8 +100,7 @@ class DailyTable(BatchTable):
         """The given days, or all: as they are now, or as they stood ``before`` a batch."""
         newest = {
             day: f"{self._folder(batch)}/{self.day}={day}"
-            for batch in self.batches()
-            if batch < before
+            for batch in self.batches(before)
             for day in folders.values_in(self.spark, self._folder(batch), self.day)
         }
         chosen = newest.keys() if days is None else newest.keys() & map(str, days)
@@ -149,8 +148,8 @@ class KeyedTable:
 
     def read(self, before: float = inf) -> DataFrame:
         """One row per key: the table now, or as it stood ``before`` a batch."""
-        snapshot = max((n for n in self._snapshots.batches() if n < before), default=-1)
-        later = [batch for batch in self.batches() if snapshot < batch < before]
+        snapshot = max(self._snapshots.batches(before), default=-1)
+        later = [batch for batch in self._changes.batches(before) if batch > snapshot]
         if snapshot < 0 and len(later) <= 1:
             return self._changes.read(later)
         if not later:

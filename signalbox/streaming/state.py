@@ -1,4 +1,4 @@
-"""Helpers for streaming state that must stay balanced under a hot key."""
+"""What a stream remembers of earlier batches, kept balanced under a hot key."""
 
 from __future__ import annotations
 
@@ -16,11 +16,17 @@ from signalbox.sources.stored import BatchTable
 PIECES_PER_PARTITION = 4
 
 
-def in_span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range that ``column`` has in ``rows``, by which a reader can skip files."""
+def in_span_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Column:
+    """A filter for the range that ``column`` has in ``rows``, by which a reader can skip files.
+
+    ``before`` and ``after`` widen the range; for a time, by microseconds.
+    """
     is_time = isinstance(rows.schema[column].dataType, TimestampType)
     number = F.unix_micros(column) if is_time else F.col(column)
-    bounds = map(F.lit, rows.agg(F.min(number), F.max(number)).fillna(0).first())
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return F.lit(False)
+    bounds = F.lit(low - before), F.lit(high + after)
     return F.col(column).between(*(map(F.timestamp_micros, bounds) if is_time else bounds))
 
 
