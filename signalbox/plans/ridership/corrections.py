@@ -14,7 +14,7 @@ from signalbox.session import fresh_folder
 from signalbox.sources.stored import BatchTable, DailyTable
 from signalbox.sources.tables import Data, read_table, stream_table
 from signalbox.streaming.sinks import finish, write_batches
-from signalbox.streaming.state import in_span_of, unseen
+from signalbox.streaming.state import in_span_of, moved_totals, unseen
 
 STANDING = "key bigint, seq bigint, station_id bigint, replaced_station_id bigint"
 STATION_COUNTS = "station_id bigint, entries bigint, messages bigint"
@@ -38,22 +38,11 @@ def newer_rows(fresh: DataFrame, standing: DataFrame) -> DataFrame:
 def count_latest(counts: DataFrame, fresh: DataFrame, upserts: DataFrame) -> DataFrame:
     """The new ``counts`` of the stations that a batch touches; a replaced row is taken out."""
     changes = stack(
-        fresh.selectExpr("station_id", "0 AS entries", "1 AS messages", "true AS touched"),
-        upserts.selectExpr("station_id", "1 AS entries", "true AS touched"),
-        upserts.selectExpr("replaced_station_id AS station_id", "-1 AS entries", "true AS touched"),
-        counts,
-    )
-    return (
-        changes.where("station_id IS NOT NULL")
-        .groupBy("station_id")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.sum("messages").alias("messages"),
-            F.bool_or("touched").alias("touched"),
-        )
-        .where("touched")
-        .drop("touched")
+        fresh.selectExpr("station_id", "1 AS messages"),
+        upserts.selectExpr("station_id", "1 AS entries"),
+        upserts.selectExpr("replaced_station_id AS station_id", "-1 AS entries"),
     )
+    return moved_totals(counts, changes.where("station_id IS NOT NULL"), ["station_id"])
 
 
 def count_latest_entries_stream(

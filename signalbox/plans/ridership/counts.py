@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import MINUTE, elapsed, hour_start, period
-from signalbox.operators.keyed import latest_by_key, merge_feeds
+from signalbox.operators.keyed import latest_by_key, stack
 from signalbox.operators.payloads import well_formed
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.topics.feeds import COUNTS
 from signalbox.plans.trains.calls import IN_SERVICE
 from signalbox.run import Run
+from signalbox.session import materialize
 from signalbox.sources.tables import Data, stream_table
 from signalbox.sources.topics import TOPIC_LOG
 from signalbox.streaming.sinks import (
@@ -26,8 +27,12 @@ from signalbox.streaming.sinks import (
     append_to_table,
     finish,
     upsert_to_table,
+    write_batches,
     write_changelog,
 )
+from signalbox.streaming.state import in_span_of, moved_totals, unseen
+
+CROWDING = "line string, station_id bigint, hour_start timestamp, entries bigint, trains bigint"
 
 logger = logging.getLogger(__name__)
 
@@ -137,23 +142,32 @@ def turnstile_sessions_stream(
 
 
 def station_crowding_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
-    """Combine the entry and arrival streams into riders per train for each station and hour."""
-    instant = ["line", "station_id", "ts"]
-    on_a_line = F.col("line").isin(*LINES) & F.isnotnull("station_id")
-    arrivals = stream_table(spark, data, "train_arrivals")
-    serving = arrivals.where(on_a_line & (F.col("train_status") == IN_SERVICE))
-    events = merge_feeds(
-        rider=stream_table(spark, data, "turnstile_entries").where(on_a_line).select(*instant),
-        train=serving.select(*instant, "train_id").dropDuplicates().select(*instant),
-    )
+    """Combine the entry and arrival streams into riders per train for each station and hour.
+
+    A train's call counts once however often it is sent, so the calls are kept in a table, and each
+    batch adds its riders and its unseen calls to the stored hours.
+    """
+    run = run or Run.fresh(spark)
     key = ["line", "station_id", "hour_start"]
-    crowding = (
-        events.withColumn("hour_start", hour_start("ts"))
-        .groupBy(*key)
-        .agg(
-            F.expr("count_if(kind = 'rider') AS entries"),
-            F.expr("count_if(kind = 'train') AS trains"),
-        )
-        .withColumn("riders_per_train", F.try_divide("entries", "trains"))
+    entries, arrivals = (
+        stream_table(spark, data, name)
+        .where(F.col("line").isin(*LINES) & F.isnotnull("station_id"))
+        .withColumn("hour_start", hour_start("ts"))
+        for name in ("turnstile_entries", "train_arrivals")
     )
-    return finish(upsert_to_table(crowding, run or Run.fresh(spark), "crowding", key))
+    serving = arrivals.where(F.col("train_status") == IN_SERVICE).select(*key, "train_id", "ts")
+    calls = run.table("calls", serving.schema)
+    hours = run.keyed_table("crowding", key, CROWDING)
+
+    def add(batch: DataFrame, number: int) -> None:
+        counted = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("entries")))
+        sent = counted.where("train_id IS NOT NULL").drop("entries")
+        calls.commit(unseen(sent, calls, sent.columns, span="ts"), number)
+        changes = stack(
+            counted.where("train_id IS NULL"), calls.read([number]).withColumn("trains", F.lit(1))
+        )
+        held = hours.read(before=number).where(in_span_of(counted, "hour_start"))
+        hours.commit(moved_totals(held, changes, key), number)
+
+    crowding = finish(write_batches(stack(entries.select(*key), serving), run, hours, add))
+    return crowding.withColumn("riders_per_train", F.try_divide("entries", "trains"))

@@ -37,7 +37,8 @@ def unseen(batch: DataFrame, stored: BatchTable, keys: Sequence[str], span: str)
     state for ever. Here copies are merged where they are read, and the table is the only memory.
     Copies must agree in the time or number ``span``, so that only that range of it is read.
     """
-    distinct = batch.distinct() if "seq" in keys else first_by_key(batch, keys, ["seq"])
+    can_differ = "seq" in batch.columns and "seq" not in keys
+    distinct = first_by_key(batch, keys, ["seq"]) if can_differ else batch.distinct()
     if not stored.batches():
         return distinct
     distinct = materialize(distinct)
@@ -47,6 +48,19 @@ def unseen(batch: DataFrame, stored: BatchTable, keys: Sequence[str], span: str)
     return distinct.select("*", key).join(repeated, "_key", "left_anti").drop("_key")
 
 
+def moved_totals(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``totals`` that ``changes`` touch or create, with the changes added to them."""
+    amounts = [name for name in totals.columns if name not in keys]
+    return (
+        stack(totals, changes.withColumn("_touched", F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.bool_or("_touched").alias("_touched"), *(F.sum(n).alias(n) for n in amounts))
+        .where("_touched")
+        .select(*totals.columns)
+        .fillna(0, amounts)
+    )
+
+
 def join_salts(run: Run, sample: DataFrame, key: str, least: int = 1) -> Column:
     """Over how many tasks a stream-stream join spreads a row's ``key``.
 
