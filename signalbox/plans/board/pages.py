@@ -31,13 +31,14 @@ def board_page(board: DataFrame, weather: DataFrame) -> DataFrame:
             "unordered": F.isnull("stop_order"),
         }
     )
-    rows, down_the_page = slice_evenly(
-        placed, [], ["line_no", "unordered", "stop_order", "station_id"]
+    rows, along = slice_evenly(placed, ["line_no"], ["unordered", "stop_order", "station_id"])
+    above = [F.count_if(F.col("line_no") <= earlier) for earlier in range(len(LINE_COLOURS))]
+    numbered = along.row_number(rows, "place").withColumns(
+        {"above": rows.agg(F.array(*above)).scalar(), "now": weather.select(F.struct("*")).scalar()}
     )
-    numbered = down_the_page.row_number(rows, "row_no")
-    return numbered.withColumn("now", weather.select(F.struct("*")).scalar()).select(
+    return numbered.select(
         *BOARD_KEY,
-        "row_no",
+        F.expr("element_at(above, line_no) + place AS row_no"),
         F.element_at(F.lit(list(LINE_COLOURS.values())), F.col("line_no")).alias("colour"),
         "station_name",
         *(F.coalesce(train, F.lit(NO_TRAIN)).alias(train) for train in ("train_a", "train_b")),

@@ -169,8 +169,9 @@ def finish(main: RunningStream, *others: RunningStream) -> DataFrame:
     """Wait for all streams and return the table of ``main``. If one fails, all are stopped."""
     queries = [stream.query for stream in (main, *others)]
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        active = queries
+        while active:
+            active = [query for query in active if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -104,6 +104,15 @@ def test_breakdown_predictions(spark, folder):
         assert area_under_roc >= 0.75
 
 
+@pytest.mark.parametrize("job", [predictions.predict_run_times, predictions.predict_breakdowns])
+def test_train_predictions_ignore_later_calls(spark, odd_folder, tmp_path, job):
+    arrivals = odd_tables()["train_arrivals"]
+    last_noon = max(row[1] for row in arrivals).replace(hour=12)
+    so_far = write_tables(tmp_path, {"train_arrivals": [r for r in arrivals if r[1] < last_noon]})
+    in_the_morning = set(rows_of(job(spark, so_far)))
+    assert in_the_morning and in_the_morning <= set(rows_of(job(spark, odd_folder)))
+
+
 def test_next_score_predictions(spark, folder):
     histories = defaultdict(list)
     for customer, _, seq, score in rows_of(run_sql(risk_sql.DATED_SCORES, folder)):
