@@ -144,13 +144,15 @@ def slice_evenly(
     return materialize(ranged), SlicedWindow(keys, order, F.col("range_no"))
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, step: float) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, step: float, weight: str | None = None
+) -> DataFrame:
     """The distinct values per key, with the places that their rows take in ascending order.
 
     A value's ``copies`` rows come after ``below`` others, of the key's ``total``. Values that
-    round to one multiple of ``step`` are ranked in one task.
+    round to one multiple of ``step`` are ranked in one task. A row stands for ``weight`` rows.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("copies"))
     window = SlicedWindow(keys, [value], F.rint(F.col(value) / step))
     ranked = window.running_sum(counts, "copies", "below", total="total")
     return ranked.withColumn("below", F.col("below") - F.col("copies"))

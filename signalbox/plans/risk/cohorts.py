@@ -35,25 +35,26 @@ def read_cohorts(spark: SparkSession, data: Data) -> DataFrame:
 
 def risk_by_birth_year(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise the scores of each birth year, with an exact median: the data of the risk graph."""
-    scores = lookup(read_scores(spark, data), read_cohorts(spark, data), "customer")
-    scores = materialize(scores.select("birth_year", "customer", "score"))
-    summary = scores.groupBy("birth_year").agg(
+    counts = read_scores(spark, data).groupBy("customer", "score").count()
+    counts = materialize(lookup(counts, read_cohorts(spark, data), "customer"))
+    summary = counts.groupBy("birth_year").agg(
         F.count_distinct("customer").alias("customers"),
-        F.count("*").alias("scores"),
-        F.avg("score").alias("mean_score"),
-        F.stddev_samp("score").alias("sd_score"),
+        F.sum("count").alias("scores"),
+        F.expr("sum(score * count) / sum(count) AS mean_score"),
     )
+    squares = F.expr("sum(copies * pow(score - mean_score, 2))")
     lower, upper = (value_at("score", floor_div(F.col("total") + extra, 2)) for extra in (1, 2))
-    spread = (
-        ranked_values(scores, ["birth_year"], "score", SCORE_STEP)
-        .groupBy("birth_year")
+    return (
+        ranked_values(counts, ["birth_year"], "score", SCORE_STEP, weight="count")
+        .join(summary, "birth_year")
+        .groupBy(*summary.columns)
         .agg(
+            F.sqrt(F.try_divide(squares, F.col("scores") - 1)).alias("sd_score"),
             F.min("score").alias("min_score"),
             ((lower + upper) / 2).alias("median_score"),
             F.max("score").alias("max_score"),
         )
     )
-    return summary.join(spread, "birth_year")
 
 
 def risk_rank_in_cohort(spark: SparkSession, data: Data) -> DataFrame:

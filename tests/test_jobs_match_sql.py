@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from signalbox.catalog import JOBS, SUBJECTS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sample_folder
 
 
 def statement_of(subject: str, job: str) -> str | None:
@@ -22,6 +23,21 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_folder):
+    """The selected comparisons, run side by side: on small input, a job leaves most cores idle."""
+    folders = {"sample": sample_folder("sf0.01"), "odd": odd_folder}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[tables]), STATED[name], folders[tables])
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), STATED[name], folder)
+def test_job_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()
