@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,9 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_by_key(rows, keys, order, F.min)
 
 
-def _extreme_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _extreme_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.selectExpr(*(f"`{c}`" if c in keys else f"_row.`{c}`" for c in rows.columns))

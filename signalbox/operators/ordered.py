@@ -7,7 +7,7 @@ a few rows a slice, is brought together per key. The results equal the plain win
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -67,6 +67,7 @@ class SlicedWindow:
         local = self._sliced(rows).withColumns(
             {"_inner": inner, **{name: shift.over(within) for name, shift in shifts.items()}}
         )
+        # So this window leaves inner rows in their slices and lines up only a key's border rows.
         across = Window.partitionBy(*self.keys, "_inner").orderBy(*self.order)
         return local.withColumns(
             {name: F.coalesce(name, shift.over(across)) for name, shift in shifts.items()}
@@ -95,13 +96,16 @@ class SlicedWindow:
 
     def last_known(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add, under each given name, the nearest non-null value at or before the row."""
-        return self._fill(rows, values, F.asc, F.max_by)
+        return self._fill(rows, values, forward=True)
 
     def next_known(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add, under each given name, the nearest non-null value at or after the row."""
-        return self._fill(rows, values, F.desc, F.min_by)
+        return self._fill(rows, values, forward=False)
 
-    def _fill(self, rows: DataFrame, values: Mapping, direction, outermost) -> DataFrame:
+    def _fill(
+        self, rows: DataFrame, values: Mapping[str, Column | str], forward: bool
+    ) -> DataFrame:
+        direction, outermost = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
         sliced = self._sliced(rows).withColumns({k: as_column(v) for k, v in values.items()})
         place = F.struct(*self.order)
         borders = sliced.groupBy(*self.keys, SLICE).agg(
@@ -124,7 +128,7 @@ class SlicedWindow:
             return rows.withColumn(SLICE, time_slice(rows.sparkSession, self.order[0]))
         return rows.withColumn(SLICE, self.slices)
 
-    def _within(self, direction=F.asc) -> WindowSpec:
+    def _within(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
 
 

@@ -100,7 +100,7 @@ def status_board(
         counts.where("station_id IS NOT NULL"),
     )
 
-    def cells(line: str):
+    def cells(line: str) -> Column:
         here = F.col("line") == line
         sides = [F.max(F.when(here & (F.col("side") == side), F.col("change"))) for side in "ab"]
         station = F.max(F.when(here, F.col("station"))).alias("station")

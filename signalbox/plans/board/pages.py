@@ -87,7 +87,7 @@ def board_hourly_snapshots(spark: SparkSession, data: Data) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
 
-    def train_on(side: str):
+    def train_on(side: str) -> Column:
         change = F.when(F.col("side") == side, F.struct("train_id"))
         return F.last(change, ignorenulls=True).over(so_far)["train_id"]
 

@@ -27,7 +27,7 @@ def platform_changes(arrivals: DataFrame, *keep: str) -> DataFrame:
     """Each arrival as a clear and a fill, told apart by ``phase``. A clear has no train."""
     nobody = F.lit(None).cast("string")
 
-    def change(phase, station, direction, train, status):
+    def change(phase: int, station: str, direction: str, train: Column, status: Column) -> Column:
         return F.struct(
             F.lit(phase).alias("phase"),
             F.col("line"),

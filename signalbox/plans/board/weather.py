@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def current_weather(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return readings.groupBy(*keys).agg(*_or_defaults(latest_value))
 
 
-def _or_defaults(value_of) -> list[Column]:
+def _or_defaults(value_of: Callable[[str], Column]) -> list[Column]:
     temperature, status = (
         F.coalesce(value_of(field), F.lit(default)) for field, default in DEFAULT_WEATHER.items()
     )

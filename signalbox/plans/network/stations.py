@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from signalbox.operators.joins import lookup
 from signalbox.operators.keyed import latest_by_key, merge_feeds
-from signalbox.operators.payloads import well_formed
 from signalbox.plans.topics.feeds import STATIONS
 from signalbox.run import Run
 from signalbox.session import materialize
@@ -65,8 +64,7 @@ def station_table_stream(spark: SparkSession, data: Data, run: Run | None = None
     its lines here; `line_roster_stream` keeps them all.
     """
     log = finish(start_station_table(stream_table(spark, data, "stops"), run or Run.fresh(spark)))
-    latest = latest_by_key(log.select("msg_key", "seq", "msg_value"), ["msg_key"], ["seq"])
-    stations = well_formed(STATIONS.decode(latest))
+    stations = STATIONS.replay(log)
     return stations.selectExpr("station_id", "station_name", "`order` AS stop_order", "line")
 
 

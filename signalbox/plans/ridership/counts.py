@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import MINUTE, elapsed, hour_start, period
-from signalbox.operators.keyed import latest_by_key, stack
-from signalbox.operators.payloads import well_formed
+from signalbox.operators.keyed import stack
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.topics.feeds import COUNTS
 from signalbox.plans.trains.calls import IN_SERVICE
@@ -70,9 +69,7 @@ def turnstile_summary_stream(spark: SparkSession, data: Data, run: Run | None =
             raise
         logger.warning("%s exists already and is left as it is", existing.path)
         log = existing.read()
-    latest = latest_by_key(log.select("msg_key", "seq", "msg_value"), ["msg_key"], ["seq"])
-    totals = well_formed(COUNTS.decode(latest))
-    return totals.selectExpr("STATION_ID AS station_id", "`COUNT` AS entries")
+    return COUNTS.replay(log).selectExpr("STATION_ID AS station_id", "`COUNT` AS entries")
 
 
 def hourly_entries_stream(

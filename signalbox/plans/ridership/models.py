@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import (
@@ -41,6 +41,11 @@ def _total(hours: str) -> str:
     return f"aggregate({hours}, 0L, (total, count) -> total + count)"
 
 
+def _poisson_median(mean: Column) -> Column:
+    """The usual closed-form approximation of the median of a Poisson count."""
+    return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0))
+
+
 def forecast_station_entries(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast each station's hourly entries on the last day from the days before it.
 
@@ -74,12 +79,11 @@ def forecast_station_entries(spark: SparkSession, data: Data) -> DataFrame:
     prior = F.expr("network[hour_of_day] / all_riders") * PRIOR_RIDERS
     share = (F.expr("alike[hour_of_day]") + prior) / (F.col("riders") + PRIOR_RIDERS)
     mean = share * F.col("riders") / max(len(alike), 1)
-    median = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
     return stations.select(
         "station_id",
         at_hour(last, "hour_of_day").alias("hour_start"),
         F.expr("actual[hour_of_day] AS actual"),
-        F.greatest(median, F.lit(0)).cast("double").alias("predicted"),
+        _poisson_median(mean).cast("double").alias("predicted"),
     )
 
 

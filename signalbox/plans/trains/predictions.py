@@ -22,8 +22,6 @@ from signalbox.plans.trains.calls import (
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table
 
-MEDIAN_ACCURACY = 200
-
 # Slowness is a time over the usual time. It is graded in steps of 5%, up to twice the usual.
 GRADES_PER_UNIT = 20
 HIGHEST_GRADE = 40
@@ -33,7 +31,12 @@ PRIOR_EXAMPLES = 20
 
 
 def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
+    """The median of positive values, to within 1%.
+
+    Rounding their logarithms leaves a few thousand distinct values at most for Spark to count per
+    group. Unlike a sketch, that does not depend on the order of rows, so a refit gives the same.
+    """
+    return F.exp(F.median(F.rint(F.log(value) * 100)) / 100)
 
 
 def _test_day(arrivals: DataFrame) -> Column:
@@ -56,16 +59,17 @@ def predict_run_times(spark: SparkSession, data: Data) -> DataFrame:
             *segment,
             is_weekend(day).alias("weekend"),
             hour_of_day("start_ts").alias("hour"),
-            (utc_day("end_ts") < test_day).alias("trains"),
-            (day == test_day).alias("tests"),
+            (utc_day("end_ts") < test_day).alias("for_training"),
+            (day == test_day).alias("for_testing"),
         )
     )
-    training = runs.where("trains")
+    training = runs.where("for_training")
     usual = materialize(training.groupBy(*segment).agg(_median("seconds").alias("usual")))
     pace = _median(F.col("seconds") / F.col("usual")).alias("pace")
     paces = training.join(usual, segment).groupBy(*hour).agg(pace)
     typical = F.coalesce("usual", usual.agg(_median("usual")).scalar(), F.lit(0.0))
-    return lookup(runs.where("tests").join(usual, segment, "left"), paces, hour, "left").select(
+    testing = runs.where("for_testing").join(usual, segment, "left")
+    return lookup(testing, paces, hour, "left").select(
         "seq",
         F.col("seconds").alias("actual_s"),
         (typical * F.coalesce("pace", F.lit(1.0))).alias("predicted_s"),
@@ -88,8 +92,8 @@ def _breakdown_examples(arrivals: DataFrame) -> DataFrame:
         elapsed("previous.ts", "ts").alias("time_1"),
         elapsed("previous_3.ts", "ts").alias("time_3"),
         (F.col("following.train_status") == BROKEN_DOWN).alias("breaks_next"),
-        (utc_day("following.ts") < test_day).alias("trains"),
-        (utc_day("ts") == test_day).alias("tests"),
+        (utc_day("following.ts") < test_day).alias("for_training"),
+        (utc_day("ts") == test_day).alias("for_testing"),
     )
 
 
@@ -99,24 +103,25 @@ def predict_breakdowns(spark: SparkSession, data: Data) -> DataFrame:
     Failing trains slow down first. A call is graded by how slow its last leg and last three legs
     were, and gets the smoothed breakdown rate that its grade had on the earlier days.
     """
-    examples = graded = materialize(_breakdown_examples(read_table(spark, data, "train_arrivals")))
+    graded = materialize(_breakdown_examples(read_table(spark, data, "train_arrivals")))
+    training = graded.where("for_training")
     for legs, origins in ((1, ["from_1"]), (3, ["from_1", "from_3"])):
         way = ["line", "station_id", *origins]
         usual = _median(f"time_{legs}").alias(f"usual_{legs}")
-        graded = lookup(graded, examples.where("trains").groupBy(*way).agg(usual), way, "left")
+        graded = lookup(graded, training.groupBy(*way).agg(usual), way, "left")
     slowness = F.expr("coalesce(least(time_1 / usual_1, time_3 / usual_3), 1)")
     grade = F.least(F.floor(slowness * GRADES_PER_UNIT), F.lit(HIGHEST_GRADE))
     graded = graded.withColumn("grade", grade)
 
     grades = materialize(
-        graded.where("trains")
+        graded.where("for_training")
         .groupBy("grade")
         .agg(F.count("*").alias("examples"), F.count_if("breaks_next").alias("breakdowns"))
     )
     overall = grades.agg(F.expr("coalesce(sum(breakdowns) / sum(examples), 0)")).scalar()
     rate = (F.col("breakdowns") + overall * PRIOR_EXAMPLES) / (F.col("examples") + PRIOR_EXAMPLES)
     return (
-        graded.where("tests")
+        graded.where("for_testing")
         .join(grades, "grade", "left")
         .fillna(0, ["examples", "breakdowns"])
         .select("seq", "breaks_next", rate.alias("probability"))

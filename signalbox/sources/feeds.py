@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.functions.avro import Record
+from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.payloads import decode_avro, decode_json, well_formed
 from signalbox.sources.tables import Data
 from signalbox.sources.topics import subscribe
@@ -30,6 +31,11 @@ class Feed:
             return decode_avro(messages, self.schema, key)
         return decode_json(messages, self.schema, self.required)
 
+    def replay(self, changelog: DataFrame) -> DataFrame:
+        """The table that a changelog of this feed rebuilds: its last value per key, decoded."""
+        writes = changelog.select("msg_key", "seq", "msg_value")
+        return well_formed(self.decode(latest_by_key(writes, ["msg_key"], ["seq"])))
+
     def read_all(self, spark: SparkSession, data: Data, streaming: bool = False) -> DataFrame:
         """All messages of the feed, decoded where possible."""
         return self.decode(subscribe(spark, data, self.topic, streaming))

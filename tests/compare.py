@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 import os
 from collections.abc import Iterable
@@ -11,9 +12,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from signalbox.catalog import SUBJECTS
 from signalbox.sources.tables import SCHEMAS
 
 
+def _statement_of(subject: str, job: str) -> str | None:
+    return getattr(importlib.import_module(f"signalbox.plans.{subject}.sql"), job.upper(), None)
+
+
+# The SQL of each job that has a statement of its result.
+STATED = {
+    job.__name__: sql
+    for subject, jobs in SUBJECTS.items()
+    for job in jobs
+    if (sql := _statement_of(subject, job.__name__))
+}
+
+
 def sample_folder(name: str) -> str:
     """One of the sample data sets."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"

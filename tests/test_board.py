@@ -20,7 +20,7 @@ from signalbox.sources.tables import SCHEMAS
 from tests import wire
 from tests.compare import assert_rows
 from tests.odd_rows import FRIDAY, read_rows, write_tables
-from tests.test_topic_jobs import board_by_replay
+from tests.replay import board_by_replay
 
 
 @pytest.mark.parametrize(

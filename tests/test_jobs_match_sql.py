@@ -2,25 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from signalbox.catalog import JOBS, SUBJECTS
-from tests.compare import assert_matches_sql, sample_folder
-
-
-def statement_of(subject: str, job: str) -> str | None:
-    return getattr(importlib.import_module(f"signalbox.plans.{subject}.sql"), job.upper(), None)
-
-
-STATED = {
-    job.__name__: sql
-    for subject, jobs in SUBJECTS.items()
-    for job in jobs
-    if (sql := statement_of(subject, job.__name__))
-}
+from signalbox.catalog import JOBS
+from tests.compare import STATED, assert_matches_sql, sample_folder
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from signalbox.sources import kafka
 from signalbox.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_rows import FRIDAY, read_rows
-from tests.test_topic_jobs import board_by_replay
+from tests.replay import board_by_replay
 
 RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 

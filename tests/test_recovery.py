@@ -24,10 +24,9 @@ from signalbox.sources.tables import stream_table
 from signalbox.streaming.sinks import upsert_to_table
 from signalbox.streaming.state import join_salts
 from tests import wire
-from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.compare import STATED, assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_rows import FRIDAY, odd_tables, read_rows, write_tables
-from tests.test_jobs_match_sql import STATED
-from tests.test_topic_jobs import board_by_replay
+from tests.replay import board_by_replay
 
 TABLES = odd_tables()
 SPECIAL = ("dedupe_arrivals_stream", "risk_with_current_customer_stream")
