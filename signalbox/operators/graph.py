@@ -37,12 +37,19 @@ def connected_components(
     ``edges`` has the columns ``source`` and ``target``, both among the nodes, and no direction.
     """
     nodes = nodes.select("node", F.col("node").alias("component"))
+    labels = _relabel(nodes, linked_components(edges, edges_per_block))
+    sizes = materialize(labels.groupBy("component").agg(F.count("*").alias("size")))
+    return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def linked_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Each ``node`` that an edge ties to another, with the lowest node of its ``component``."""
     merged = None
     for merges in reversed(list(_contractions(edges, edges_per_block))):
         merged = merges if merged is None else _relabel(merges, merged)
-    labels = materialize(nodes) if merged is None else _relabel(nodes, merged)
-    sizes = materialize(labels.groupBy("component").agg(F.count("*").alias("size")))
-    return labels.join(sizes, "component").select("node", "component", "size")
+    if merged is None:
+        return edges.selectExpr("source AS node", "target AS component").limit(0)
+    return merged
 
 
 def _contractions(edges: DataFrame, edges_per_block: int) -> Iterator[DataFrame]:
