@@ -77,7 +77,9 @@ def tokenise(texts: pa.Array) -> tuple[Tokens, Tokens]:
     data, text_bounds = text_bytes(texts)
     folded, classes = fold_case(data), byte_classes(data)
     starts, ends = runs(classes)
-    hashes = hash_spans(folded, starts, ends)
+    # The capital of ß is SS, and both take two bytes.
+    plain = np.frombuffer(folded.tobytes().replace("ß".encode(), b"ss"), np.uint8)
+    hashes = hash_spans(plain, starts, ends)
     bounds = np.searchsorted(starts, text_bounds)
 
     kinds = np.zeros(len(starts), np.uint8)
