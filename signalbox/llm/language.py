@@ -106,9 +106,9 @@ def identify_languages(
     """Return the ``keys`` of each row with its ``language``, ``confidence`` and ``accepted``.
 
     ``rows`` has ``text``, a ``declared`` language and a ``host``. A row is rejected, as
-    `UNDETERMINED`, if no known language explains its whole text better than chance or none is
-    likely enough. So null and empty texts, and those without letters, are rejected with confidence
-    0, as is everything under a model without languages.
+    `UNDETERMINED`, if the known languages together explain its whole text no better than chance,
+    or none is likely enough. So null and empty texts, and those without letters, are rejected with
+    confidence 0, as is everything under a model without languages.
 
     A null declaration or host is no evidence. Tied languages go to the first code. Every row gives
     one row, also with null or repeated keys, and an empty table none. Other columns are ignored.
@@ -169,7 +169,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _text_evidence(rows: DataFrame, model: TextModel, keys: Sequence[str]) -> DataFrame:
     """Each row's ``vote``: its posterior from the text alone, or zeros if no language fits."""
-    shared = rows.sparkSession.sparkContext.broadcast(model.log_odds)
+    # Whether a text is foreign is asked of all languages pooled, so that a mixed one is not.
+    pooled = np.log(np.exp(model.log_odds).mean(axis=0))
+    shared = rows.sparkSession.sparkContext.broadcast(np.vstack([pooled, model.log_odds]))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -178,9 +180,9 @@ def _text_evidence(rows: DataFrame, model: TextModel, keys: Sequence[str]) -> Da
             odds = np.zeros((piece.num_rows, len(shared.value)))
             for column, table in enumerate(shared.value):
                 odds[filled, column] = np.add.reduceat(table[found.values], found.bounds[filled])
-            best = odds.max(axis=1, keepdims=True)
-            votes = np.exp((odds - best) / OVERLAP)
-            votes *= (best > 0) / votes.sum(axis=1, keepdims=True)
+            familiar, odds = odds[:, :1] > 0, odds[:, 1:]
+            votes = np.exp((odds - odds.max(axis=1, keepdims=True)) / OVERLAP)
+            votes *= familiar / votes.sum(axis=1, keepdims=True)
             yield piece.drop_columns("text").append_column("vote", list_column(votes))
 
     declared = language_code(F.col("declared"))
@@ -212,7 +214,9 @@ def _host_votes(evidence: DataFrame, sums: Column) -> DataFrame:
     return materialize(table.select("host", *_LEVELS))
 
 
-def _declaration_likelihoods(by_declared: DataFrame, languages: list[str], fusion: Fusion) -> Column:
+def _declaration_likelihoods(
+    by_declared: DataFrame, languages: list[str], fusion: Fusion
+) -> Column:
     """P(the row's declaration | language), from a table of at most `MAX_LANGUAGES` rows."""
     count = len(languages)
     seen = np.zeros((count, count))
