@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BOILERPLATE_NAMES = frozenset(
 )
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Words that make a name such as "has-sidebar" describe a layout, not a region.
+LAYOUT_NAMES = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("blockquote p pre".split())
 
@@ -45,7 +48,7 @@ REGION_ODDS = {CONTENT: 3.0, UNMARKED: 0.0, BOILERPLATE: -20.0}
 OUTSIDE_MARKED_CONTENT = -4.0
 # The features of a block, with the weights that training starts from and is drawn back to.
 PRIOR_WEIGHTS = {
-    "bias": -4.0,
+    "bias": -5.5,
     "log_length": 0.5,
     "link_share": -5.0,
     "ends_sentence": 0.5,
@@ -53,7 +56,7 @@ PRIOR_WEIGHTS = {
     "heading": 0.5,
     "headline": 2.0,
     "copyright_sign": -3.0,
-    "in_main_container": 3.0,
+    "in_main_container": 4.5,
 }
 PRIOR_STRENGTH = 0.05
 BLOCKS_PER_TRAINING_PAGE = 256
@@ -121,10 +124,11 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def main_text(page: str, weights: np.ndarray, smoothness: float) -> str:
     """The content of one page."""
     blocks, regions, features = _describe(page)
-    region_odds = REGION_ODDS | ({UNMARKED: OUTSIDE_MARKED_CONTENT} if CONTENT in regions else {})
+    main_is_marked = CONTENT in compress(regions, features[:, -1])
+    region_odds = REGION_ODDS | ({UNMARKED: OUTSIDE_MARKED_CONTENT} if main_is_marked else {})
     odds = features @ weights + [region_odds[region] for region in regions]
     gains = np.rint(odds * _CAPACITY_UNITS).astype(int).tolist()
-    content = source_side(gains, _edges(blocks, smoothness * _CAPACITY_UNITS))
+    content = source_side(gains, _edges(blocks, regions, smoothness * _CAPACITY_UNITS))
     return " ".join(block.text for block, kept in zip(blocks, content) if kept)
 
 
@@ -167,9 +171,10 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element | Non
         tag, names, around = element.tag, element.names, region[element.parent]
         header = tag == "header" or "header" in names
         marked = header or tag in BOILERPLATE_TAGS or not names.isdisjoint(BOILERPLATE_NAMES)
-        # Neither a wrapper such as "has-sidebar" nor the article's own header is boilerplate.
-        wrapper = element in anchored and 2 * prose[element] > prose[None]
-        exempt = tag in ("html", "body") or wrapper or header and around == CONTENT
+        # Neither what wraps the article nor the article's own header is boilerplate.
+        around_it = element in anchored or not names.isdisjoint(LAYOUT_NAMES)
+        wraps = around_it and (tag in CONTENT_TAGS or 2 * prose[element] > prose[None])
+        exempt = wraps or tag in ("html", "body") or header and around == CONTENT
         if around == BOILERPLATE or marked and not exempt:
             region[element] = BOILERPLATE
         elif tag in CONTENT_TAGS or tag != "body" and not names.isdisjoint(CONTENT_NAMES):
@@ -200,17 +205,23 @@ def _container(block: Block) -> Element:
     return block.element.parent or block.element
 
 
-def _edges(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
-    """Join each block to the one before it, and to its previous sibling if others lie between."""
-    last_in: dict[Element, int] = {}
-    for index, block in enumerate(blocks):
-        container = _container(block)
+def _edges(
+    blocks: list[Block], regions: list[int], strength: float
+) -> Iterator[tuple[int, int, int]]:
+    """Join each block to the one before it, and to its previous sibling if others lie between.
+
+    Where the markup itself draws a border, blocks count as two steps further apart.
+    """
+    last_in: dict[tuple[Element, int], int] = {}
+    for index, (block, region) in enumerate(zip(blocks, regions)):
+        family = _container(block), region
         if index:
-            steps = _steps_between(_container(blocks[index - 1]), container)
+            steps = _steps_between(_container(blocks[index - 1]), _container(block))
+            steps += 2 * (region != regions[index - 1])
             yield index - 1, index, round(strength / 2**steps)
-        if last_in.get(container, index) < index - 1:
-            yield last_in[container], index, round(strength / 2)
-        last_in[container] = index
+        if last_in.get(family, index) < index - 1:
+            yield last_in[family], index, round(strength / 2)
+        last_in[family] = index
 
 
 def _steps_between(one: Element, other: Element, far: int = 8) -> int:
