@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the table ``documents``, storing each result as Parquet for the next."""
+    """Apply the `STAGES` to the table ``documents``, passing each result on as Parquet."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))

@@ -5,7 +5,8 @@ eight words, so it is an ordinary table: an aggregate builds it and one equi-joi
 that pass go on to an exact hash join, which removes the false positives.
 
 The filter is the only thing broadcast, and never exceeds ``max_blocks``. With more keys than it
-was meant for, it passes more rows to the exact join; the result stays the same.
+was meant for, it passes more rows to the exact join; the result stays the same. The price of
+not shuffling the other rows is that the input is scanned once for each of the two kinds.
 """
 
 from __future__ import annotations

@@ -68,7 +68,7 @@ class Network(NamedTuple):
         return self._combine(texts, np.concatenate(pooled))[-1]
 
     def gradient(self, texts: Ragged, labels: np.ndarray) -> Network:
-        """The gradient of the mean log loss. Only the window that won a maximum has a part in it."""
+        """The gradient of the mean log loss. Only the windows that won a maximum take part."""
         responses = self._responses(texts.values)
         inputs, hidden, probabilities = self._combine(texts, responses.max(axis=0))
         d_odds = np.repeat((probabilities - labels) / texts.sizes / len(labels), texts.sizes)

@@ -102,8 +102,8 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
 
 def search(queries: pa.Table, block: pa.Table, k: int) -> tuple[pa.Table, int]:
-    """Each query's best ``k`` in one block that reach its ``floor``, and the products worked out."""
-    width = max(1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, block)))
+    """Each query's best ``k`` in one block that reach its ``floor``, and a count of products."""
+    width = max(pc.max(pc.list_value_length(t["vector"])).as_py() or 1 for t in (queries, block))
     asking, held = _matrix(queries["vector"], width), _matrix(block["vector"], width)
     order = np.argsort(-np.linalg.norm(held, axis=1), kind="stable")
     held, ids = held[order], block["vec_id"].to_numpy()[order]
@@ -138,7 +138,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _sketches(asking: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
-    """Shorter vectors whose products bound the true ones: the partial sum, rest times rest, slack."""
+    """Shorter vectors whose products bound the true ones: partial sum, rest times rest, slack."""
     real = held.astype(float)
     rotation, energies, _ = np.linalg.svd(real.T @ real, hermitian=True)
     leading = 1 + np.searchsorted(np.cumsum(energies), LEADING_ENERGY * energies.sum())

@@ -1,7 +1,8 @@
 """The corpus operators as jobs over whole tables, with the settings used in production.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def url_verdicts(spark: SparkSession, data: Data, blocklist: DataFrame | None =
 
 
 def personal_data_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Count each document's personal data by kind, and list where it and learned identifiers are."""
+    """Count each document's personal data by kind, and list its spans, the learned ones too."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -86,7 +87,7 @@ def page_texts(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame, key: Column | str) -> DataFrame:
-    """What tells a plain document's language: it declares none, and its source stands for a host."""
+    """What tells a plain document's language: it declares none, and its source is its host."""
     undeclared = F.lit(None).cast("string").alias("declared")
     return docs.select(key, "text", undeclared, F.col("source").alias("host"))
 
@@ -142,4 +143,22 @@ def near_duplicate_classes(spark: SparkSession, data: Data) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data: Data) -> DataFrame:
     """For every hundredth embedding, find the ten others with the highest inner product."""
     vectors = quantised(read_corpus(spark, data, "embeddings"), VECTOR_SCALE)
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(queries, vectors, NEIGHBOURS)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_texts,
+        corpus_languages,
+        near_duplicate_classes,
+        benchmark_contamination,
+        personal_data_report,
+        cross_entropy_scores,
+        quality_scores,
+        source_mix_usage,
+        nearest_embeddings,
+    )
+}
