@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The Spark type in which each Avro type crosses to Python. Spark itself validates the text.
-WIRE_TYPES = {"long": "bigint", "float": "float", "string": "binary"}
+WIRE_TYPES = {"int": "int", "long": "bigint", "float": "float", "string": "binary"}
 LONGEST_VARINT = 10
 
 
 @dataclass(frozen=True)
 class Field:
-    """A ``long``, ``float`` or ``string``; if ``optional``, the union of null and that type."""
+    """An ``int``, ``long``, ``float`` or ``string``; if ``optional``, its union with null."""
 
     name: str
     type: str
@@ -91,7 +91,7 @@ def with_text(decoded: str, record: Record) -> Column:
 
 
 def _write_field(field: Field, values: pa.Array) -> pa.Array:
-    if field.type == "long":
+    if field.type in ("int", "long"):
         written = _varints(values)
     elif field.type == "string":
         written = _joined(_varints(pc.binary_length(values)), values.cast(pa.binary()))
@@ -155,6 +155,10 @@ class _Reader:
             present = branch == 1
         if field.type == "long":
             values = pa.array(self._long(present))
+        elif field.type == "int":
+            wide = self._long(present)
+            self.ok &= wide == wide.astype(np.int32)
+            values = pa.array(wide.astype(np.int32))
         elif field.type == "float":
             values = pa.array(self._fixed(4, present).view("<f4")[:, 0])
         else:

@@ -8,6 +8,8 @@ which is costly and should be evaluated once, and the cheap `is_object` and `fie
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
@@ -18,25 +20,37 @@ PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
+# Names the frame around a text, and the marker that closes it. No message can know it, so none can
+# end the frame early or open another.
+_FRAME = f"_{secrets.token_hex(8)}"
+
 
 def parse(text: Column, schema: StructType) -> Column:
     """Parse ``text`` inside a frame whose end is reached only if nothing is cut or left over."""
-    wire = StructType([StructField(f.name, _wire_type(f.dataType)) for f in schema])
-    frame = StructType().add("body", ArrayType(wire)).add("end", "boolean").add("suspect", "string")
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    return _read_frame(framed, [StructField(f.name, _wire_type(f.dataType)) for f in schema])
+
+
+def _read_frame(framed: Column, fields: list[StructField]) -> Column:
+    items = ArrayType(StructType(fields).add(_FRAME, "boolean"))
+    frame = StructType().add(_FRAME, items).add("suspect", "string")
     return F.from_json(framed, frame, PARSER_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:
-    """Whether the text was one complete object. Only suspect rows are read a second time."""
-    syntax_holds = parsed["suspect"].isNull() | F.try_parse_json(parsed["suspect"]).isNotNull()
-    one_object = (F.size(parsed["body"]) == 1) & F.get(parsed["body"], 0).isNotNull()
-    return parsed["end"].isNotNull() & one_object & syntax_holds
+    """Whether the text was one complete object.
+
+    Only suspect rows are read a second time, without fields, so that only their syntax can fail.
+    """
+    items, suspect = parsed[_FRAME], parsed["suspect"]
+    one_object = (F.size(items) == 2) & F.get(items, 0).isNotNull()
+    closed = F.get(items, 1)[_FRAME].isNotNull()
+    return one_object & closed & (suspect.isNull() | _read_frame(suspect, [])["suspect"].isNull())
 
 
 def body(parsed: Column) -> Column:
     """The object as a struct to take each `field` from, or null if the text was not one."""
-    return F.when(is_object(parsed), F.get(parsed["body"], 0))
+    return F.when(is_object(parsed), F.get(parsed[_FRAME], 0))
 
 
 def field(fields: Column, declared: StructField) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import date, datetime
 
@@ -86,11 +87,49 @@ def test_json_must_be_one_complete_object(spark):
     texts += [
         '{"n":1}{}', '{"n":1},{}', '{"n":1}]}', "{'n':1}", '{"n":NaN}', '{"n":1,}', '{"n":01}'
     ]
-    texts += ['{"n":"x","other":[1,,2]}']
+    texts += ['{"n":"x","other":[1,,2]}', '{"n":1}],"x":[1', '{"n":1}],"end":true} junk']
     messages = spark.createDataFrame([(text,) for text in texts], "msg_value string")
     assert_rows(decode_json(messages, "n double"), [(text, None, "not_json") for text in texts])
 
 
+def test_repeated_names_do_not_spoil_a_message_with_a_mistyped_field(spark):
+    text = '{"customer":"a","score":"1.5","x":1,"x":2}'
+    messages = spark.createDataFrame([(text,)], "msg_value string")
+    assert_rows(decode_json(messages, "customer string, score double"), [(text, "a", None, None)])
+
+
+def test_mutated_texts_are_json_exactly_if_a_strict_parser_says_so(spark):
+    def reason(text: str) -> str | None:
+        try:
+            return None if isinstance(json.loads(text), dict) else "not_json"
+        except ValueError:
+            return "not_json"
+
+    draw = random.Random(8)
+    whole = '{"text":"a\\n","n":1.5,"list":[1,{"a":null}],"more":{"b":[true,"c"]}}'
+    scraps = [*'{}[]",:\\ \t0-.e', '"n":"x",', '"x":1,', "],", ',"x":[', "null"]
+    texts = set()
+    for _ in range(6000):
+        text = whole
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(scraps) + text[at + draw.randrange(3) :]
+        texts.add(text)
+    messages = spark.createDataFrame([(text,) for text in texts], "msg_value string")
+    decoded = decode_json(messages, "text string, n double, list array<double>")
+    assert_rows(decoded.select("msg_value", "reason"), [(text, reason(text)) for text in texts])
+
+
+def test_an_avro_int_has_the_bytes_of_a_long_and_32_bits(spark):
+    record = avro.Record(9, (avro.Field("n", "int"),))
+    fitting = [0, -1, 2**31 - 1, -(2**31)]
+    bytes_of = {n: wire.encode((9, {"n": "long"}), n) for n in [*fitting, 2**31, -(2**31) - 1]}
+    assert_rows(encoded(spark, record, [(n,) for n in fitting]), [(bytes_of[n],) for n in fitting])
+    messages = spark.createDataFrame([(data,) for data in bytes_of.values()], "msg_value binary")
+    wanted = [(n, None) if n in fitting else (None, "bad_body") for n in bytes_of]
+    assert_rows(decode_avro(messages, record).drop("msg_value"), wanted)
+
+
 def test_a_mistyped_json_field_costs_only_itself(spark):
     cases = {
         ' {"text": "a\\u00e9", "n": 2, "more": {"n": 3}}\n': ("aé", 2, None, None),

@@ -27,7 +27,10 @@ def final_plan(rows: DataFrame) -> str:
 def test_each_layer_of_json_is_parsed_once(spark, odd_folder):
     scores = final_plan(dated_scores(read_table(spark, odd_folder, "risk_events")))
     records = final_plan(customer_records(read_table(spark, odd_folder, "store_changes")))
-    assert (scores.count("from_json("), records.count("from_json(")) == (1, 2)
+    # Each layer has one more parse, of the text in `suspect`, which is null for a sound message.
+    for plan, layers in ((scores, 1), (records, 2)):
+        assert plan.count(".suspect, Some(") == layers
+        assert plan.count("from_json(") == 2 * layers
     assert "Python" not in scores + records
 
 
