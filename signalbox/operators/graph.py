@@ -20,13 +20,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.operators.keyed import first_by_key
+from signalbox.operators.keyed import first_by_key, stack
 from signalbox.session import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_BLOCK = 1_000_000
+PASSES_PER_FOLD = 16
 
 
 def connected_components(
@@ -104,32 +105,35 @@ def shortest_paths(
 
     ``edges`` has ``source``, ``target``, a whole ``cost`` that is not negative, and a sortable
     ``locality``. The result does not depend on the last, but the closer together it puts the
-    consecutive edges of a path, the fewer passes are needed.
+    consecutive edges of a path, the fewer passes are needed. Blocks are sized by edges alone, so a
+    larger cluster needs no more passes, and a pass stores only the nodes that it improved.
     """
     edges = materialize(edges)
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parallelism, math.ceil(edges.count() / edges_per_block))
+    blocks = max(1, math.ceil(edges.count() / edges_per_block))
     edges = materialize(
         edges.repartitionByRange(blocks, "locality", "source", "target").select(
             F.spark_partition_id().alias("block"), "source", "target", "cost"
         )
     )
     entrances = materialize(edges.selectExpr("block", "source AS node").distinct())
-    best = materialize(origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved"))
-    offer = best.drop("improved").schema
+    improved = [materialize(origins.selectExpr("node", "0L AS cost", "0 AS hops"))]
     while True:
-        starts = best.where("improved").drop("improved").join(entrances, "node")
+        starts = improved[-1].join(entrances, "node")
         active = [row.block for row in starts.select("block").distinct().collect()]
+        best = first_by_key(stack(*improved), ["node"], ["cost", "hops"])
         if not active:
-            return best.drop("improved")
+            return best
+        if len(improved) > PASSES_PER_FOLD:
+            improved = [materialize(best)]
         offers = (
             starts.groupBy("block")
             .cogroup(edges.where(F.col("block").isin(active)).groupBy("block"))
-            .applyInPandas(_block_paths, offer)
+            .applyInPandas(_block_paths, best.schema)
         )
-        known = best.withColumn("improved", F.lit(False))
-        candidates = known.unionByName(offers.withColumn("improved", F.lit(True)))
-        best = materialize(first_by_key(candidates, ["node"], ["cost", "hops", "improved"]))
+        # Nulls sort first, so a known path beats an offer that is no better.
+        candidates = stack(*improved, offers.withColumn("offered", F.lit(True)))
+        winners = first_by_key(candidates, ["node"], ["cost", "hops", "offered"])
+        improved.append(materialize(winners.where("offered").drop("offered")))
 
 
 def _block_paths(starts: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.clock import elapsed, period
 from signalbox.operators.keyed import stack
 from signalbox.operators.ordered import SlicedWindow
-from signalbox.session import materialize
+from signalbox.session import materialize, shuffle_partitions
 
 
 def lookup(
@@ -53,6 +53,14 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"]).drop("_salt")
 
 
+def hot_keys(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter for the keys that fill more than an even partition, and so are fewer than those."""
+    key = F.xxhash64(*keys)
+    even = stored.agg(F.count("*")).scalar() / shuffle_partitions(stored.sparkSession)
+    hot = stored.groupBy(key).count().where(F.col("count") > even).collect()
+    return key.isin([row[0] for row in hot]) if hot else F.lit(False)
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, on: Sequence[str], at: str, into: str
 ) -> DataFrame:
@@ -60,7 +68,8 @@ def as_of_join(
 
     Both sides have the columns ``on``, ``at`` and a unique ``seq``, which breaks ties between
     versions. The version's other columns come as the struct ``into``, null if there is none yet.
-    The sides are merged in time order, so events are never paired with every version.
+    The sides are merged in time order, so events are never paired with every version. Only
+    the `hot_keys` are cut into slices; all others take one shuffle and one sort.
     """
     details = [name for name in versions.columns if name not in (*on, at)]
     timeline = stack(
@@ -69,8 +78,13 @@ def as_of_join(
             *on, at, "seq", F.lit(False).alias("_is_event"), F.struct(*details).alias(into)
         ),
     )
-    window = SlicedWindow(on, [at, "_is_event", "seq"])
-    filled = window.last_known(materialize(timeline), **{into: into})
+    timeline, order = materialize(timeline), [at, "_is_event", "seq"]
+    hot = hot_keys(timeline, on)
+    so_far = Window.partitionBy(*on).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = stack(
+        timeline.where(~hot).withColumn(into, F.last(into, ignorenulls=True).over(so_far)),
+        SlicedWindow(on, order).last_known(timeline.where(hot), **{into: into}),
+    )
     return filled.where("_is_event").select(*events.columns, into)
 
 

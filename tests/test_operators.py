@@ -90,7 +90,9 @@ def timed_rows(seed: int, count: int) -> list[tuple]:
     ]
 
 
-def test_as_of_join_takes_the_version_in_force(spark):
+@pytest.mark.parametrize("partitions", ["1", "2", "8"])
+def test_as_of_join_takes_the_version_in_force(spark, settings, partitions):
+    settings("spark.sql.shuffle.partitions", partitions)
     events, versions = timed_rows(1, 150), timed_rows(2, 25)
     frames = [
         spark.createDataFrame(r, "key string, at timestamp, seq int") for r in (events, versions)
@@ -140,7 +142,8 @@ def test_components_of_long_paths_and_a_hub_in_small_blocks(spark):
     assert_rows(connected_components(nodes, edges, edges_per_block=120), wanted)
 
 
-def test_shortest_paths_equal_repeated_relaxation(spark):
+@pytest.mark.parametrize("edges_per_block", [40, 1000])
+def test_shortest_paths_equal_repeated_relaxation(spark, edges_per_block):
     draw = random.Random(5)
     line = draw.sample(range(10_000), 400)
     links = [(a, b, draw.randrange(3), place) for place, (a, b) in enumerate(zip(line, line[1:]))]
@@ -155,4 +158,5 @@ def test_shortest_paths_equal_repeated_relaxation(spark):
                 best[target] = min(best.get(target, offer), offer)
     edges = spark.createDataFrame(links, "source bigint, target bigint, cost bigint, locality int")
     origins = spark.createDataFrame([(line[20],)], "node bigint")
-    assert_rows(shortest_paths(origins, edges), [(node, *path) for node, path in best.items()])
+    found = shortest_paths(origins, edges, edges_per_block)
+    assert_rows(found, [(node, *path) for node, path in best.items()])
