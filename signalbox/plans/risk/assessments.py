@@ -29,15 +29,12 @@ POINTS_PER_SECOND = 2.0
 def step_tests(changes: DataFrame) -> DataFrame:
     """One row per ``customer`` and ``start_ms``; a test is ``complete`` if any copy of it is.
 
-    ``seconds`` is the time of the first thirty steps, or null unless all are positive numbers.
+    ``seconds`` is thirty times the mean of all steps, or null unless all are positive numbers.
     """
     copies = decode_zset_changes(changes, STEP_TEST, ["customer", "startTime"], ASSESSMENT_KEY)
     complete = F.coalesce(F.array_size("stepMillis") >= STEPS_PER_TEST, F.lit(False))
-    millis = F.aggregate(
-        F.slice("stepMillis", 1, STEPS_PER_TEST),
-        F.lit(0.0),
-        lambda total, step: total + F.when(step > 0, step),
-    )
+    total = F.aggregate("stepMillis", F.lit(0.0), lambda so_far, ms: so_far + F.when(ms > 0, ms))
+    millis = F.try_divide(total * STEPS_PER_TEST, F.array_size("stepMillis"))
     tests = copies.groupBy("customer", F.col("startTime").alias("start_ms")).agg(
         F.bool_or(complete).alias("complete"),
         F.min(F.when(complete, millis / 1000)).alias("seconds"),

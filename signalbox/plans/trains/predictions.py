@@ -22,9 +22,9 @@ from signalbox.plans.trains.calls import (
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table
 
-# Slowness is a time over the usual time. It is graded in steps of 5%, up to twice the usual.
-GRADES_PER_UNIT = 20
-HIGHEST_GRADE = 40
+# Slowness is a time over the usual time. Its grades are 5% apart around the usual, and widen on a
+# log scale without a ceiling.
+GRADES_PER_LOG_UNIT = 40
 
 # How many examples at the overall rate are added to each grade, to steady the rare ones.
 PRIOR_EXAMPLES = 20
@@ -110,8 +110,7 @@ def predict_breakdowns(spark: SparkSession, data: Data) -> DataFrame:
         usual = _median(f"time_{legs}").alias(f"usual_{legs}")
         graded = lookup(graded, training.groupBy(*way).agg(usual), way, "left")
     slowness = F.expr("coalesce(least(time_1 / usual_1, time_3 / usual_3), 1)")
-    grade = F.least(F.floor(slowness * GRADES_PER_UNIT), F.lit(HIGHEST_GRADE))
-    graded = graded.withColumn("grade", grade)
+    graded = graded.withColumn("grade", F.floor(F.log1p(slowness) * GRADES_PER_LOG_UNIT))
 
     grades = materialize(
         graded.where("for_training")

@@ -16,6 +16,7 @@ from signalbox.plans.risk import assessments, cohorts, trends
 from signalbox.plans.risk import sql as risk_sql
 from signalbox.plans.trains import predictions
 from signalbox.plans.trains import sql as trains_sql
+from signalbox.sources.tables import read_table
 from tests.compare import assert_rows, rows_of, run_sql, sample_folder
 from tests.odd_rows import FRIDAY, change_event, odd_tables, read_rows, write_tables
 
@@ -220,3 +221,10 @@ def test_scores_are_recalculated_from_four_complete_tests(spark, tmp_path):
             (4, None, "unverifiable"),
         ],
     )
+
+
+def test_all_steps_of_a_long_test_count(spark, tmp_path):
+    test = {"customer": "a", "startTime": 0, "stepMillis": [1000] * 30 + [2000] * 30}
+    tables = {"store_changes": [(1, FRIDAY, change_event("Assessment", test))]}
+    changes = read_table(spark, write_tables(tmp_path, tables), "store_changes")
+    assert assessments.step_tests(changes).first().seconds == 45
