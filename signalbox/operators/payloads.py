@@ -64,15 +64,17 @@ def decode_json(
     )
 
 
-def encode_json(rows: DataFrame, key: str | None, fields: Mapping[str, Column | str]) -> DataFrame:
+def encode_json(
+    rows: DataFrame, key: Column | str | None, fields: Mapping[str, Column | str]
+) -> DataFrame:
     """Messages whose key is a column's text and whose value is an object of ``fields``.
 
-    ``fields`` maps each name on the wire to its column. Nulls are written out, and ``seq`` is kept.
+    ``fields`` maps each name on the wire to its column. Nulls are written out. A ``seq`` is kept.
     """
     value = F.struct(*(as_column(column).alias(name) for name, column in fields.items()))
     return rows.select(
-        "seq",
-        (F.col(key) if key else F.lit(None)).cast("string").cast("binary").alias("msg_key"),
+        *{"seq"}.intersection(rows.columns),
+        F.lit(as_column(key)).cast("string").cast("binary").alias("msg_key"),
         F.to_json(value, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
     )
 

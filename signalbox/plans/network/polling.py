@@ -11,6 +11,7 @@ from signalbox.sources import jdbc
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import SCHEMAS, Data, Sources, columns_of, read_table
 from signalbox.sources.topics import TOPIC_LOG, addressed
+from signalbox.streaming.sinks import repeat
 
 TOPIC_PREFIX = "transit.source."
 
@@ -22,20 +23,23 @@ def _marks(run: Run) -> BatchTable:
     return BatchTable(run.spark, f"{run.checkpoint}/high_marks", "high_mark bigint")
 
 
+def _log(run: Run) -> BatchTable:
+    return run.table(TOPIC_LOG, f"{SCHEMAS['broker_log']}, poll_no int")
+
+
 def high_mark(run: Run) -> int | None:
     """The highest key that is known to be published, or None before the first poll."""
     marks = _marks(run)
     return marks.current().first().high_mark if marks.batches() else None
 
 
-def publish_new_rows(source: DataFrame, run: Run, column: str, topic: str) -> DataFrame:
-    """Publish, as plain JSON, the rows above the stored high mark, and return the topic log.
+def publish_new_rows(source: DataFrame, run: Run, column: str, topic: str) -> None:
+    """Publish, as plain JSON, the rows above the stored high mark.
 
     The mark is stored after the messages and is taken from them. If a run stops between the two
     steps, the next one finds that poll committed, sends nothing again and only stores its mark.
     """
-    marks, mark = _marks(run), high_mark(run)
-    log = run.table(TOPIC_LOG, f"{SCHEMAS['broker_log']}, poll_no int")
+    marks, mark, log = _marks(run), high_mark(run), _log(run)
     poll_no = max(marks.batches(), default=0) + 1
     new = source if mark is None else source.where(F.col(column) > mark)
     if log.has(poll_no) or not new.isEmpty():
@@ -44,7 +48,6 @@ def publish_new_rows(source: DataFrame, run: Run, column: str, topic: str) -> Da
         messages = addressed(encode_json(keyed, None, fields), topic)
         log.commit(messages.withColumn("poll_no", F.lit(poll_no)), poll_no)
         marks.commit(log.read([poll_no]).agg(F.max("seq").alias("high_mark")), poll_no)
-    return log.read()
 
 
 def poll_table(
@@ -56,15 +59,28 @@ def poll_table(
     column: str = "stop_id",
     topic_prefix: str = TOPIC_PREFIX,
 ) -> DataFrame:
-    """Poll a Parquet or JDBC table once and publish its new rows to the topic prefix + table."""
+    """Poll a Parquet or JDBC table and publish its new rows to the topic prefix + table.
+
+    It polls once or, if the run has an interval, that often.
+    """
     run = run or Run.fresh(spark)
     location = Sources.of(data).locate(table)
-    if jdbc.is_url(location):
-        source = jdbc.read_incremental(spark, location, table, column, after=high_mark(run))
-        source = source.toDF(*map(str.lower, source.columns))
-    else:
-        source = read_table(spark, data, table)
-    return publish_new_rows(source, run, column, topic_prefix + table)
+
+    def poll() -> None:
+        if jdbc.is_url(location):
+            source = jdbc.read_incremental(spark, location, table, column, after=high_mark(run))
+            source = source.toDF(*map(str.lower, source.columns))
+        else:
+            source = read_table(spark, data, table)
+        publish_new_rows(source, run, column, topic_prefix + table)
+
+    repeat(run, poll)
+    return published_polls(run)
+
+
+def published_polls(run: Run) -> DataFrame:
+    """The messages of all polls so far, each with its ``poll_no``."""
+    return _log(run).read()
 
 
 def decode_stops(messages: DataFrame, *keep: str) -> DataFrame:

@@ -66,6 +66,8 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY stop_id DESC) = 1
 
 LINE_ROSTER_STREAM = f"WITH {STATION_VIEWS} SELECT * FROM roster"
 
+PUBLISH_LINE_ROSTER = LINE_ROSTER_STREAM
+
 STOPS_BY_LINE = f"""WITH {STATION_VIEWS}
 SELECT line, stop_id, station_id, station_name, stop_order, first_line FROM served
 """

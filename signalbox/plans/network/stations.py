@@ -48,13 +48,17 @@ def line_roster(station_changes: DataFrame, lines: Sequence[str] = LINES) -> Dat
 def start_station_table(stops: DataFrame, run: Run) -> RunningStream:
     """Upsert a stream of stops by station and publish each change to the station topic."""
     stations = latest_by_key(classify_stops(stops), ["station_id"], ["seq"])
+    return _announce(stations, run, "station_id")
+
+
+def _announce(stations: DataFrame, run: Run, key: Column | str) -> RunningStream:
     fields = {
         "station_id": "station_id",
         "station_name": "station_name",
         "order": "stop_order",
         "line": "line",
     }
-    return write_changelog(stations, run, STATIONS.topic, "station_id", fields)
+    return write_changelog(stations, run, STATIONS.topic, key, fields)
 
 
 def station_table_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
@@ -75,6 +79,17 @@ def line_roster_stream(spark: SparkSession, data: Data, run: Run | None = None)
     return finish(upsert_to_table(roster, run, "line_roster", ["line", "station_id"]))
 
 
+def publish_line_roster(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
+    """Announce each station once per line, so that a board fed by topics keeps transfer stations.
+
+    Returns the roster as a reader of the station topic rebuilds it.
+    """
+    roster = line_roster(classify_stops(stream_table(spark, data, "stops")))
+    log = finish(_announce(roster, run or Run.fresh(spark), F.concat_ws("/", "line", "station_id")))
+    stations = STATIONS.replay(log)
+    return stations.selectExpr("line", "station_id", "station_name", "`order` AS stop_order")
+
+
 def stops_by_line(spark: SparkSession, data: Data) -> DataFrame:
     """List each stop under every line it serves, beside the one that the station table gives it."""
     return line_stops(read_table(spark, data, "stops")).select(

@@ -10,37 +10,34 @@ from pyspark.sql import functions as F
 from signalbox.functions.clock import at_hour, utc_day
 from signalbox.operators.keyed import stack
 from signalbox.run import Run
-from signalbox.session import fresh_folder
-from signalbox.sources.stored import BatchTable, DailyTable
+from signalbox.session import materialize
+from signalbox.sources.stored import DailyTable
 from signalbox.sources.tables import Data, read_table, stream_table
 from signalbox.streaming.sinks import finish, write_batches
-from signalbox.streaming.state import in_span_of, moved_totals, unseen
+from signalbox.streaming.state import moved_totals, remember
 
-STANDING = "key bigint, seq bigint, station_id bigint, replaced_station_id bigint"
-STATION_COUNTS = "station_id bigint, entries bigint, messages bigint"
+STATION_COUNTS = "station_id bigint, entries bigint, overwritten bigint"
 DAILY_ENTRIES = (
     "service_day date, station_id bigint, entries bigint, late_entries bigint, last_load date"
 )
-
-# A batch of the daily table is numbered by its load's date and four digits for the attempt.
-ATTEMPTS_PER_LOAD = 10_000
+LOAD_COUNTS = "load_day date, service_day date, station_id bigint, entries bigint"
 
 
 def newer_rows(fresh: DataFrame, standing: DataFrame) -> DataFrame:
-    """Per ``key``, the last fresh row if it beats the standing one, and the station it replaces."""
-    last = fresh.groupBy("key").agg(
+    """Per ``ts``, the last fresh row if it beats the standing one, and the station it replaces."""
+    last = fresh.groupBy("ts").agg(
         F.max("seq").alias("seq"), F.max_by("station_id", "seq").alias("station_id")
     )
-    held = standing.selectExpr("key", "seq AS held_seq", "station_id AS replaced_station_id")
-    return last.join(held, "key", "left").where("(seq <= held_seq) IS NOT TRUE").drop("held_seq")
+    held = standing.selectExpr("ts", "seq AS held_seq", "station_id AS replaced_station_id")
+    return last.join(held, "ts", "left").where("(seq <= held_seq) IS NOT TRUE").drop("held_seq")
 
 
 def count_latest(counts: DataFrame, fresh: DataFrame, upserts: DataFrame) -> DataFrame:
     """The new ``counts`` of the stations that a batch touches; a replaced row is taken out."""
     changes = stack(
-        fresh.selectExpr("station_id", "1 AS messages"),
-        upserts.selectExpr("station_id", "1 AS entries"),
-        upserts.selectExpr("replaced_station_id AS station_id", "-1 AS entries"),
+        fresh.selectExpr("station_id", "1 AS overwritten"),
+        upserts.selectExpr("station_id", "1 AS entries", "-1 AS overwritten"),
+        upserts.selectExpr("replaced_station_id station_id", "-1 AS entries", "1 AS overwritten"),
     )
     return moved_totals(counts, changes.where("station_id IS NOT NULL"), ["station_id"])
 
@@ -51,76 +48,68 @@ def count_latest_entries_stream(
     """Count entries as an upsert table keyed by time would, and show how many riders that loses.
 
     Spark's aggregates cannot take a row back, so each batch upserts a stored table and moves the
-    counts by what it added and replaced. It reads only the stored keys in its own span of time.
+    counts by what it added and replaced. It reads only the stored keys of its own hours.
     """
     run = run or Run.fresh(spark)
-    entries = stream_table(spark, data, "turnstile_entries")
-    entries = entries.selectExpr("unix_micros(ts) AS key", "seq", "station_id")
-    seen = run.table("seen", entries.schema)
-    standing = run.keyed_table("standing", ["key"], STANDING)
+    entries = stream_table(spark, data, "turnstile_entries").select("ts", "seq", "station_id")
+    seen = run.period_table("seen", entries.schema)
+    standing = run.period_table("standing", entries.schema, keys=["ts"])
     counts = run.keyed_table("counts", ["station_id"], STATION_COUNTS)
 
     def apply(batch: DataFrame, number: int) -> None:
-        seen.commit(unseen(batch, seen, ["seq"], span="key"), number)
-        fresh, held = seen.read([number]), standing.read(before=number)
-        if number > 0:
-            held = held.where(in_span_of(fresh, "key"))
-        standing.commit(newer_rows(fresh, held), number)
-        changed = count_latest(counts.read(before=number), fresh, standing.changes(number))
-        counts.commit(changed, number)
-
-    totals = finish(write_batches(entries, run, counts, apply))
-    return totals.selectExpr("station_id", "entries", "messages - entries AS overwritten")
-
+        fresh = remember(batch, seen, ["seq"], number)
+        upserts = materialize(newer_rows(fresh, standing.around(fresh, before=number)))
+        standing.commit(upserts.drop("replaced_station_id"), number)
+        counts.commit(count_latest(counts.read(before=number), fresh, upserts), number)
+
+    return finish(write_batches(entries, run, counts, apply))
+
+
+def count_loads(entries: DataFrame, load_days: list[date]) -> DataFrame:
+    """The distinct ``entries`` of the given loads, per ``service_day`` and station."""
+    start, end = at_hour(F.lit(min(load_days)), F.lit(0)), at_hour(F.lit(max(load_days)), F.lit(24))
+    load_day = utc_day("received_at")
+    return (
+        entries.where(F.col("received_at").between(start, end) & load_day.isin(load_days))
+        .where("station_id IS NOT NULL")
+        .groupBy(load_day.alias("load_day"), utc_day("ts").alias("service_day"), "station_id")
+        .agg(F.count_distinct("seq").alias("entries"))
+    )
 
-def merge_load(table: DailyTable, load: DataFrame, load_day: date, days: list[date]) -> None:
-    """Add one load's ``entries`` per ``service_day`` and station to the ``days`` that it touches.
 
-    It is added to those days as they stood before this load, so merging it again does no harm.
-    """
-    first_attempt = int(f"{load_day:%Y%m%d}") * ATTEMPTS_PER_LOAD
-    added = load.withColumns(
-        {
-            "late_entries": F.when(F.col("service_day") < load_day, F.col("entries")).otherwise(0),
-            "last_load": F.lit(load_day),
-        }
+def daily_entries(loads: DataFrame) -> DataFrame:
+    """The rows of the daily table that the counts of some ``loads`` add up to."""
+    return loads.groupBy("service_day", "station_id").agg(
+        F.sum("entries").alias("entries"),
+        F.expr("sum(IF(service_day < load_day, entries, 0)) AS late_entries"),
+        F.max("load_day").alias("last_load"),
     )
-    merged = (
-        table.read_days(days, before=first_attempt)
-        .unionByName(added)
-        .groupBy("service_day", "station_id")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.sum("late_entries").alias("late_entries"),
-            F.max("last_load").alias("last_load"),
-        )
-    )
-    table.replace_days(merged, max(first_attempt, max(table.batches(), default=0) + 1))
 
 
 def daily_entries_merge(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
     """Merge each day's delivery into a table of daily entries, so late rows correct earlier days.
 
-    A load is all that was received on one UTC date, and loads are merged in date order. A resumed
-    job starts with the last load that it merged, which may have grown since.
+    A load is all that was received on one UTC date. The checkpoint records the merged files. A load
+    that gains a file, however late, is counted again from the source, and replaces its earlier part
+    in the days that it touches. Without a new file, nothing is written.
     """
     run = run or Run.fresh(spark)
     table = DailyTable(spark, f"{run.output}/daily_entries", DAILY_ENTRIES, "service_day")
-    entries = read_table(spark, data, "turnstile_entries").where("station_id IS NOT NULL")
-    entries = entries.withColumns(
-        {"load_day": utc_day("received_at"), "service_day": utc_day("ts")}
-    )
-    if merged := table.batches():
-        last_load = date.fromisoformat(f"{merged[-1] // ATTEMPTS_PER_LOAD:08}")
-        entries = entries.where(F.col("received_at") >= at_hour(F.lit(last_load), F.lit(0)))
-
-    # One pass over the entries serves all pending loads.
-    counts = entries.groupBy("load_day", "service_day", "station_id").agg(
-        F.count_distinct("seq").alias("entries")
-    )
-    loads = BatchTable(spark, fresh_folder(spark)).add(counts, partition_by=["load_day"])
-    calendar = loads.groupBy("load_day").agg(F.collect_set("service_day")).collect()
-    for load_day, days in sorted(calendar):
-        load = loads.where(F.col("load_day") == load_day).drop("load_day")
-        merge_load(table, load, load_day, days)
+    loads = DailyTable(spark, f"{run.output}/load_counts", LOAD_COUNTS, "load_day")
+    merged = run.table("merged_loads", "load_day date")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        touched = materialize(batch.distinct())
+        if grown := [row.load_day for row in touched.collect()]:
+            loads.replace_days(count_loads(read_table(spark, data, "turnstile_entries"), grown))
+            counts = materialize(loads.read_days())
+            calendar = loads.read_days(grown).groupBy("load_day").agg(F.collect_set("service_day"))
+            for load_day, days in sorted(calendar.collect()):
+                waiting = F.col("load_day").isin([day for day in grown if day > load_day])
+                so_far = counts.where(F.col("service_day").isin(days) & ~waiting)
+                table.replace_days(daily_entries(so_far))
+        merged.commit(touched, number)
+
+    arrived = stream_table(spark, data, "turnstile_entries").select(utc_day("received_at"))
+    finish(write_batches(arrived.toDF("load_day"), run, merged, merge))
     return table.read_days()

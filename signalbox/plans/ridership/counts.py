@@ -18,6 +18,7 @@ from signalbox.plans.topics.feeds import COUNTS
 from signalbox.plans.trains.calls import IN_SERVICE
 from signalbox.run import Run
 from signalbox.session import materialize
+from signalbox.sources.stored import REMOVED
 from signalbox.sources.tables import Data, stream_table
 from signalbox.sources.topics import TOPIC_LOG
 from signalbox.streaming.sinks import (
@@ -29,9 +30,13 @@ from signalbox.streaming.sinks import (
     write_batches,
     write_changelog,
 )
-from signalbox.streaming.state import in_span_of, moved_totals, unseen
+from signalbox.streaming.state import moved_totals, remember
 
-CROWDING = "line string, station_id bigint, hour_start timestamp, entries bigint, trains bigint"
+CROWDING = """
+    line string, station_id bigint, hour_start timestamp, entries bigint, trains bigint,
+    riders_per_train double"""
+SESSIONS = f"""
+    station_id bigint, first_ts timestamp, last_ts timestamp, entries bigint, {REMOVED} boolean"""
 
 logger = logging.getLogger(__name__)
 
@@ -107,35 +112,50 @@ def line_load_sliding_stream(
     return finish(upsert_to_table(load, run, "line_load", ["line", "window_start"]))
 
 
+def extend_sessions(held: DataFrame, entries: DataFrame, gap: int) -> DataFrame:
+    """The sessions that ``entries`` create or change, and removals of those that they absorb.
+
+    No gap above ``gap`` fits inside a period of that length, so entries are first reduced to one
+    spell per period, and the window sees few rows however busy the station.
+    """
+    spell = [F.min("first_ts"), F.max("last_ts"), F.sum("entries")]
+    spell = [value.alias(name) for value, name in zip(spell, held.columns[1:])]
+    single = entries.selectExpr("station_id", "ts AS first_ts", "ts AS last_ts", "1 AS entries")
+    fresh = single.groupBy("station_id", period("first_ts", gap).alias("cell")).agg(*spell)
+
+    in_time = Window.partitionBy("station_id").orderBy("first_ts", "cell")
+    reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.collect_list(F.when(F.isnull("cell"), F.col("first_ts"))).alias("held_starts")
+    changed = (
+        stack(held, fresh)
+        .withColumn("after_gap", elapsed(reached, "first_ts") > gap)
+        .withColumn("session", F.count_if("after_gap").over(in_time))
+        .groupBy("station_id", "session")
+        .agg(*spell, starts, F.count("cell").alias("cells"))
+        .where("cells > 0")
+    )
+    start = F.explode(F.array_union("held_starts", F.array("first_ts")))
+    return changed.withColumn("start", start).selectExpr(
+        "station_id", "start AS first_ts", "last_ts", "entries", f"start != first_ts AS {REMOVED}"
+    )
+
+
 def turnstile_sessions_stream(
     spark: SparkSession, data: Data, run: Run | None = None, *, gap_minutes: int = 30
 ) -> DataFrame:
     """Group each station's entries into spells of activity, split by gaps above ``gap_minutes``.
 
-    No such gap fits inside a period of that length, so the stream keeps one cell per period, and
-    sessions are runs of cells. A late row changes one cell, and may thereby join two sessions.
+    Each batch upserts the table ``sessions``, where a late row may extend a session or join two.
     """
-    gap = gap_minutes * MINUTE
-    entries = stream_table(spark, data, "turnstile_entries").where("station_id IS NOT NULL")
-    cells = entries.groupBy("station_id", period("ts", gap).alias("cell")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("entries")
-    )
     run = run or Run.fresh(spark)
-    stored = finish(upsert_to_table(cells, run, "activity", ["station_id", "cell"]))
+    entries = stream_table(spark, data, "turnstile_entries").select("station_id", "ts").dropna()
+    sessions = run.keyed_table("sessions", ["station_id", "first_ts"], SESSIONS)
 
-    in_time = Window.partitionBy("station_id").orderBy("cell")
-    after_gap = elapsed(F.lag("last_ts").over(in_time), "first_ts") > gap
-    return (
-        stored.withColumn("after_gap", after_gap)
-        .withColumn("session", F.count_if("after_gap").over(in_time))
-        .groupBy("station_id", "session")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("entries").alias("entries"),
-        )
-        .drop("session")
-    )
+    def extend(batch: DataFrame, number: int) -> None:
+        held = sessions.read(before=number)
+        sessions.commit(extend_sessions(held, batch, gap_minutes * MINUTE), number)
+
+    return finish(write_batches(entries, run, sessions, extend))
 
 
 def station_crowding_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
@@ -153,18 +173,16 @@ def station_crowding_stream(spark: SparkSession, data: Data, run: Run | None = N
         for name in ("turnstile_entries", "train_arrivals")
     )
     serving = arrivals.where(F.col("train_status") == IN_SERVICE).select(*key, "train_id", "ts")
-    calls = run.table("calls", serving.schema)
-    hours = run.keyed_table("crowding", key, CROWDING)
+    calls = run.period_table("calls", serving.schema)
+    hours = run.period_table("crowding", CROWDING, at="hour_start", keys=key)
 
     def add(batch: DataFrame, number: int) -> None:
         counted = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("entries")))
         sent = counted.where("train_id IS NOT NULL").drop("entries")
-        calls.commit(unseen(sent, calls, sent.columns, span="ts"), number)
-        changes = stack(
-            counted.where("train_id IS NULL"), calls.read([number]).withColumn("trains", F.lit(1))
-        )
-        held = hours.read(before=number).where(in_span_of(counted, "hour_start"))
-        hours.commit(moved_totals(held, changes, key), number)
-
-    crowding = finish(write_batches(stack(entries.select(*key), serving), run, hours, add))
-    return crowding.withColumn("riders_per_train", F.try_divide("entries", "trains"))
+        new_calls = remember(sent, calls, sent.columns, number).withColumn("trains", F.lit(1))
+        held = hours.around(counted, before=number).drop("riders_per_train")
+        moved = moved_totals(held, stack(counted.where("train_id IS NULL"), new_calls), key)
+        ratio = F.try_divide("entries", "trains")
+        hours.commit(moved.withColumn("riders_per_train", ratio), number)
+
+    return finish(write_batches(stack(entries.select(*key), serving), run, hours, add))

@@ -109,6 +109,7 @@ def approx_active_customers(spark: SparkSession, data: Data, run: Run | None = N
     """Estimate the customers scored in the day, week and month up to each day with a score.
 
     One HyperLogLog sketch per day is stored, and the longer spans are unions of stored sketches.
+    Each run replaces the table ``active_customers`` with its estimates.
     """
     run = run or Run.fresh(spark)
     by_day = read_scores(spark, data).groupBy(utc_day("risk_ts").alias("risk_day"))
@@ -124,7 +125,7 @@ def approx_active_customers(spark: SparkSession, data: Data, run: Run | None = N
         )
         for span in ACTIVITY_SPANS
     ]
-    return (
+    return run.table("active_customers").add(
         daily.withColumn("age", F.explode(F.lit(list(range(max(ACTIVITY_SPANS))))))
         .groupBy(F.date_add("risk_day", age).alias("risk_day"))
         .agg(F.sum(F.when(age == 0, F.col("scores"))).alias("scores"), *estimates)

@@ -20,12 +20,16 @@ from signalbox.plans.risk.messages import (
 )
 from signalbox.run import Run
 from signalbox.session import materialize
+from signalbox.sources.stored import REMOVED
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.streaming.sinks import append_to_topic, finish, write_batches
-from signalbox.streaming.state import in_span_of, join_salts, unseen
+from signalbox.streaming.sinks import append_to_topic, finish, publish_numbered, write_batches
+from signalbox.streaming.state import join_salts, remember
 
 ENRICHED_TOPIC = "risk.scores.enriched.v1"
 ENRICHED_SCORE = "customer string, score float, email string, birthYear string"
+SCORES_AFTER_WRITES = f"""
+    record_seq {{seq}}, score_seq {{seq}}, email string, risk_ts timestamp, score double,
+    written_at timestamp, {REMOVED} boolean"""
 
 # The share of the waiting scores from which hot customers are found. It affects no result.
 SALT_SAMPLE = 0.01
@@ -51,13 +55,14 @@ def risk_join_stream(
     run: Run | None = None,
     *,
     topic: str = ENRICHED_TOPIC,
-    salts: int = 1,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join the score stream to the customer stream and publish each pair as JSON keyed by customer.
 
     There is no time bound: either side waits in the state for its partner, and a customer who is
-    written twice doubles their scores. Customers who are hot at the first start are spread over
-    several tasks, and all others over ``salts``. Returns the topic, read back.
+    written twice doubles their scores. Every customer is spread over ``salts`` tasks, by default
+    the root of the partition count and at least four, and one who is hot at the first start over
+    more. Returns the topic, read back.
     """
     run = run or Run.fresh(spark)
     sample = risk_scores(read_table(spark, data, "risk_events").sample(SALT_SAMPLE, seed=0))
@@ -66,7 +71,7 @@ def risk_join_stream(
         customer_birth_years(stream_table(spark, data, "store_changes")),
         join_salts(run, sample, "customer", least=salts),
     )
-    published = finish(append_to_topic(_as_messages(pairs), run, topic))
+    published = finish(publish_numbered(_as_messages(pairs), run, topic))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
         "string(msg_key) AS msg_key", "customer", "score", "email", "birthYear AS birth_year"
     )
@@ -116,7 +121,8 @@ def scores_after(writes: DataFrame, scores: DataFrame, span: int) -> DataFrame:
         scores.withColumn("period", own)
         .join(writes, ["customer", "period"])
         .where(elapsed("written_at", "at").between(0, span - 1))
-        .selectExpr("record_seq", "seq AS score_seq", "customer AS email", "at AS risk_ts", "score")
+        .withColumnsRenamed({"seq": "score_seq", "customer": "email", "at": "risk_ts"})
+        .select("record_seq", "score_seq", "email", "risk_ts", "score", "written_at")
     )
 
 
@@ -126,8 +132,8 @@ def new_customer_scores_stream(
     """Pair each customer write with the scores of the following week; keep writes without any.
 
     A streaming outer join needs a watermark, which would drop late scores. So both feeds are kept
-    in a table, each batch is paired with the stored rows within a week of it, and the writes still
-    without a score are found on reading.
+    by day, and each batch is paired with the stored rows within a week of its own. In the table
+    ``scores_after_writes``, a write has a row of nulls until its first score removes that row.
     """
     run = run or Run.fresh(spark)
     span = days * DAY
@@ -137,30 +143,30 @@ def new_customer_scores_stream(
         write=writes.selectExpr("seq", "email AS customer", "received_at AS at"),
         score=scores.withColumnRenamed("risk_ts", "at"),
     )
-    seen = run.table("writes_and_scores", events.schema)
-
-    def stored(batches: list[int] | None = None) -> list[DataFrame]:
-        rows = seen.read(batches)
-        return [rows.where(F.col("kind") == kind) for kind in ("write", "score")]
-
-    pairs = run.table("scores_after_writes", scores_after(*stored([]), span).schema)
+    seen = run.period_table("writes_and_scores", events.schema, at="at", length=DAY)
+    pairs = run.period_table(
+        "scores_after_writes",
+        SCORES_AFTER_WRITES.format(seq=events.schema["seq"].dataType.simpleString()),
+        at="written_at",
+        length=span,
+        keys=["record_seq", "score_seq"],
+    )
+    write, score = (F.col("kind") == kind for kind in ("write", "score"))
+    record = ["record_seq", "email", "written_at"]
 
     def pair(batch: DataFrame, number: int) -> None:
-        seen.commit(unseen(batch, seen, ["kind", "seq"], span="at"), number, partition_by=["kind"])
-        new_writes, new_scores = stored([number])
-        found = [scores_after(new_writes, new_scores, span)]
-        if earlier := seen.batches(before=number):
-            old_writes, old_scores = stored(earlier)
-            old_writes = old_writes.where(in_span_of(new_scores, "at", before=span))
-            old_scores = old_scores.where(in_span_of(new_writes, "at", after=span))
-            found.append(scores_after(old_writes, new_scores, span))
-            found.append(scores_after(new_writes, old_scores, span))
-        pairs.commit(stack(*found), number)
-
-    paired = finish(write_batches(events, run, pairs, pair))
-    written = stored()[0].selectExpr("seq AS record_seq", "customer AS email")
-    followed = paired.select("record_seq").distinct()
-    return stack(paired, written.join(followed, "record_seq", "left_anti"))
+        fresh = remember(batch, seen, ["kind", "seq"], number)
+        new_writes, new_scores = fresh.where(write), fresh.where(score)
+        old_writes = seen.around(new_scores, before=number, back=span).where(write)
+        old_scores = seen.around(new_writes, before=number, ahead=span).where(score)
+        of_old = scores_after(old_writes, new_scores, span)
+        of_new = scores_after(new_writes, stack(new_scores, old_scores), span)
+        waiting = new_writes.select("seq", "customer", "at").toDF(*record)
+        waiting = waiting.join(of_new.select("record_seq").distinct(), "record_seq", "left_anti")
+        ended = of_old.select(*record).distinct().withColumn(REMOVED, F.lit(True))
+        pairs.commit(stack(of_old, of_new, waiting, ended), number)
+
+    return finish(write_batches(events, run, pairs, pair)).drop("written_at")
 
 
 def risk_join_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -87,18 +87,20 @@ def read_scores(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def customer_birth_year_stream(
-    spark: SparkSession, data: Data, run: Run | None = None
+    spark: SparkSession, data: Data, run: Run | None = None, *, printed_rows: int = 20
 ) -> DataFrame:
     """Print the email and birth year of every customer record in the store's change stream."""
     years = customer_birth_years(stream_table(spark, data, "store_changes"))
     printed = years.select("email", "birth_year")
-    return finish(write_console(printed, run or Run.fresh(spark), "birth_years"))
+    return finish(write_console(printed, run or Run.fresh(spark), "birth_years", printed_rows))
 
 
-def risk_score_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
+def risk_score_stream(
+    spark: SparkSession, data: Data, run: Run | None = None, *, printed_rows: int = 20
+) -> DataFrame:
     """Print the customer and score of every risk message; a malformed one gives two nulls."""
     scores = risk_scores(stream_table(spark, data, "risk_events")).select("customer", "score")
-    return finish(write_console(scores, run or Run.fresh(spark), "scores"))
+    return finish(write_console(scores, run or Run.fresh(spark), "scores", printed_rows))
 
 
 def decode_store_changes(spark: SparkSession, data: Data) -> DataFrame:

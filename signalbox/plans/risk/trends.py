@@ -12,8 +12,10 @@ from signalbox.operators.ordered import SlicedWindow
 from signalbox.plans.risk.messages import dated_scores, read_scores
 from signalbox.run import Run
 from signalbox.session import materialize
+from signalbox.sources.stored import REMOVED
 from signalbox.sources.tables import Data, stream_table
 from signalbox.streaming.sinks import finish, write_batches
+from signalbox.streaming.state import Timeline
 
 SCORE_ORDER = ("risk_ts", "seq")
 RECENT_SCORES = 4
@@ -41,59 +43,42 @@ def risk_trend_per_customer(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def revise_alerts(arrived: DataFrame, nearby: DataFrame, jump: float) -> DataFrame:
-    """The alerts that ``arrived`` scores raise or withdraw among the ``nearby`` stored ones.
+def revise_alerts(fresh: DataFrame, nearby: DataFrame, jump: float) -> DataFrame:
+    """The alerts that ``fresh`` scores raise or withdraw among the ``nearby`` stored ones.
 
-    Only a new score, or the one just after it, has a new predecessor. ``raised`` is false where
-    an alert that may have been stored no longer holds.
+    Only a fresh score, or the one just after it, has a new predecessor. An alert that may have
+    been stored and no longer holds is marked as removed.
     """
-    timeline = (
-        merge_feeds(arrived=arrived, stored=nearby)
-        .groupBy(*arrived.columns)
-        .agg(F.expr("bool_and(kind = 'arrived') AS is_new"))
-    )
+    timeline = merge_feeds(fresh=fresh, stored=nearby)
     by_customer = SlicedWindow(["customer"], SCORE_ORDER)
     return (
-        by_customer.neighbours(timeline, previous=["score", "is_new"])
-        .withColumn("raised", F.abs(F.col("score") - F.col("previous.score")) >= jump)
-        .where("IF(is_new, raised, previous.is_new)")
+        by_customer.neighbours(timeline, previous=["score", "kind"])
+        .withColumn(REMOVED, F.abs(F.col("score") - F.col("previous.score")) < jump)
+        .where(f"IF(kind = 'fresh', NOT {REMOVED}, previous.kind = 'fresh')")
         .selectExpr(
-            "seq", "customer", "risk_ts", "score", "previous.score AS previous_score", "raised"
+            "seq", "customer", "risk_ts", "score", "previous.score AS previous_score", REMOVED
         )
     )
 
 
-def _scores_near(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per customer, the stored scores from the earliest arrived one on, and the one before them."""
-    earliest = arrived.groupBy("customer").agg(F.min("risk_ts").alias("since"))
-    touched = lookup(history, earliest, "customer")
-    # Each later score is a group of its own, and all earlier ones form one group.
-    grouped = touched.withColumn("later_seq", F.expr("IF(risk_ts >= since, seq, NULL)"))
-    return latest_by_key(grouped, ["customer", "later_seq"], SCORE_ORDER).select(*history.columns)
-
-
 def risk_change_alerts_stream(
     spark: SparkSession, data: Data, run: Run | None = None, *, jump: float = 10.0
 ) -> DataFrame:
     """Keep a table of the scores that moved by ``jump`` or more from the customer's previous one.
 
     A late score takes its place in time order, so it can add and withdraw alerts. The scores are
-    kept in a table, not in per-customer state, which a shared account would outgrow.
+    kept in a `Timeline`, not in per-customer state, which a shared account would outgrow.
     """
     run = run or Run.fresh(spark)
     scores = dated_scores(stream_table(spark, data, "risk_events"))
-    history = run.table("score_history", scores.schema)
-    nothing = history.read([])
+    timeline = Timeline(run, "score_history", scores.schema, ["customer"], "risk_ts", DAY)
+    nothing = timeline.history.read([])
     alerts = run.keyed_table("alerts", ["seq"], revise_alerts(nothing, nothing, jump).schema)
 
     def revise(batch: DataFrame, number: int) -> None:
-        history.commit(batch, number)
-        arrived = history.read([number])
-        earlier = history.batches(before=number)
-        nearby = _scores_near(history.read(earlier), arrived) if earlier else nothing
-        alerts.commit(revise_alerts(arrived, nearby, jump), number)
+        alerts.commit(revise_alerts(*timeline.extend(batch, number), jump), number)
 
-    return finish(write_batches(scores, run, alerts, revise)).where("raised").drop("raised")
+    return finish(write_batches(scores, run, alerts, revise))
 
 
 def predict_next_risk_score(spark: SparkSession, data: Data, *, least_scores: int = 5) -> DataFrame:

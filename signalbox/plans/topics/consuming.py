@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.operators.keyed import merge_feeds, stack
+from signalbox.operators.keyed import latest_by_key, merge_feeds, stack
 from signalbox.operators.ordered import SlicedWindow
 from signalbox.operators.payloads import well_formed
 from signalbox.plans.topics.feeds import (
@@ -21,12 +22,13 @@ from signalbox.plans.topics.feeds import (
 )
 from signalbox.plans.topics.publishing import with_hex
 from signalbox.run import Run
-from signalbox.sources.feeds import Feed, query_feeds
+from signalbox.sources import kafka
+from signalbox.sources.feeds import Feed, declared_feeds, query_feeds
 from signalbox.sources.quarantine import sort_out
 from signalbox.sources.stored import BatchTable
-from signalbox.sources.tables import Data, columns_of, read_table
+from signalbox.sources.tables import Data, Sources, columns_of, read_table
 from signalbox.sources.topics import read_topic, subscribe
-from signalbox.streaming.sinks import append_unseen, finish
+from signalbox.streaming.sinks import append_unseen, finish, write_changelog
 
 MORNING_SHIFT_START = "2024-02-26T07:30:00Z"
 OFFSETS_PER_SLICE = 2**18
@@ -49,6 +51,8 @@ SELECT station_id, station_name, entries, line_count
 FROM riders LEFT JOIN announced USING (station_id)
 """
 
+TURNSTILE_SUMMARY = "SELECT station_id, count(*) AS count FROM turnstile GROUP BY station_id"
+
 
 def _decode_to_table(feed: Feed, data: Data, run: Run, name: str, *keep: str) -> DataFrame:
     """A malformed value gives no row; a malformed key gives a null ``key_ms``."""
@@ -118,6 +122,54 @@ def sql_over_topics(
     return query_feeds(spark, data, sql, views)
 
 
+def sql_changelog(
+    spark: SparkSession,
+    data: Data,
+    run: Run | None = None,
+    *,
+    sql: str,
+    keys: str,
+    topic: str,
+    views: str | Mapping[str, Feed] | None = None,
+) -> DataFrame:
+    """Run Spark SQL over raw topics without end, and publish its changed rows as a changelog.
+
+    ``views`` are feeds, or their `declared_feeds`; by default those of `sql_over_topics`. The
+    result must have one row per ``keys``, which are column names separated by commas. A single key
+    is sent as its text and several as a JSON object. Field names are sent in upper case. Rows are
+    updated but never withdrawn. Returns ``msg_key`` and the columns as a reader rebuilds them.
+    """
+    views = declared_feeds(views) if isinstance(views, str) else views or TRANSIT_VIEWS
+    result = query_feeds(spark, data, sql, views, streaming=True)
+    on_wire = result.toDF(*map(str.upper, result.columns))
+    fields = {name: F.col(f"`{name}`") for name in on_wire.columns}
+    first, *more = (F.col(name.strip().upper()) for name in keys.split(","))
+    key = F.to_json(F.struct(first, *more)) if more else first
+    log = finish(write_changelog(on_wire, run or Run.fresh(spark), topic, key, fields))
+    last = latest_by_key(log.select("msg_key", "seq", "msg_value"), ["msg_key"], ["seq"])
+    row = F.from_json(F.col("msg_value").cast("string"), on_wire.schema).alias("row")
+    rebuilt = last.select(F.col("msg_key").cast("string"), row).select("msg_key", "row.*")
+    return rebuilt.toDF("msg_key", *result.columns)
+
+
+def continuous_sql_changelog(
+    spark: SparkSession,
+    data: Data,
+    run: Run | None = None,
+    *,
+    sql: str = TURNSTILE_SUMMARY,
+    keys: str = "station_id",
+    topic: str = COUNTS.topic,
+    views: str | Mapping[str, Feed] | None = None,
+) -> DataFrame:
+    """Publish the board's summary topic from the Avro turnstile topic, by continuous SQL.
+
+    The options are those of `sql_changelog`. The published ``COUNT`` is returned as ``entries``.
+    """
+    rebuilt = sql_changelog(spark, data, run, sql=sql, keys=keys, topic=topic, views=views)
+    return rebuilt.withColumnRenamed("count", "entries")
+
+
 def follow_topic(
     spark: SparkSession,
     data: Data,
@@ -135,16 +187,37 @@ def follow_topic(
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
     run = run or Run.fresh(spark)
-    history = read_topic(spark, data, topic).where(F.lit(starting == "latest"))
+    sources = Sources.of(data)
+    if starting == "earliest":
+        stream = read_topic(spark, sources, topic, streaming=True)
+    elif kafka.is_address(sources.locate("broker_log")):
+        stream = read_topic(spark, _seeking(spark, sources, at), topic, streaming=True)
+    else:
+        stream = _past_history(sources, run, topic, at)
+    copies = run.period_table("messages", stream.schema, at="received_at")
+    return finish(append_unseen(stream, run, copies, ["seq"]))
+
+
+def _seeking(spark: SparkSession, sources: Sources, at: str | None) -> Sources:
+    """A broker finds the starting offsets itself, without reading what lies before them."""
+    start = {"startingOffsets": "latest"}
     if at is not None:
-        history = history.where(F.col("received_at") < F.lit(at).cast("timestamp"))
-    skipped = BatchTable(spark, f"{run.checkpoint}/skipped_offsets")
-    skipped.commit(history.groupBy("partition_id").agg(F.max("msg_offset").alias("skip")), batch=0)
+        millis = spark.range(1).select(F.unix_millis(F.lit(at).cast("timestamp"))).first()[0]
+        start = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+    return replace(sources, options={**start, **sources.options})
 
-    stream = read_topic(spark, data, topic, streaming=True)
+
+def _past_history(sources: Sources, run: Run, topic: str, at: str | None) -> DataFrame:
+    """The stream of a topic on files, beyond what each partition held at the first start."""
+    place = F.coalesce("msg_offset", "seq")
+    history = read_topic(run.spark, sources, topic)
+    if at is not None:
+        history = history.where(F.col("received_at") < F.lit(at).cast("timestamp"))
+    skipped = BatchTable(run.spark, f"{run.checkpoint}/skipped_offsets")
+    skipped.commit(history.groupBy("partition_id").agg(F.max(place).alias("skip")), batch=0)
+    stream = read_topic(run.spark, sources, topic, streaming=True)
     wanted = stream.join(skipped.current(), "partition_id", "left")
-    wanted = wanted.where("skip IS NULL OR msg_offset > skip").select(*stream.columns)
-    return finish(append_unseen(wanted, run, "messages", stream.columns, span="received_at"))
+    return wanted.where(F.isnull("skip") | (place > F.col("skip"))).select(*stream.columns)
 
 
 def read_topic_from_latest(
@@ -162,11 +235,16 @@ def read_topic_from_latest(
 
 
 def topic_offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
-    """Detect lost messages: list the ranges of offsets that are missing from each partition."""
-    offsets = (
-        read_table(spark, data, "broker_log")
-        .groupBy("topic", "partition_id", "msg_offset")
-        .agg(F.min("received_at").alias("noticed_at"))
+    """Detect lost messages: list the ranges of offsets that are missing from each partition.
+
+    Refuses a log that has not passed through a broker, since it has no offsets to miss.
+    """
+    log = read_table(spark, data, "broker_log")
+    on_files = not kafka.is_address(Sources.of(data).locate("broker_log"))
+    if on_files and not log.where("msg_offset IS NULL").isEmpty():
+        raise ValueError("The log has messages without a broker's offset")
+    offsets = log.groupBy("topic", "partition_id", "msg_offset").agg(
+        F.min("received_at").alias("noticed_at")
     )
     slices = F.floor(F.col("msg_offset") / OFFSETS_PER_SLICE)
     by_partition = SlicedWindow(["topic", "partition_id"], ["msg_offset"], slices)

@@ -1,15 +1,20 @@
 """Publishing sensor readings as Avro messages keyed by their time.
 
-Each job quarantines the readings that its schema cannot hold, and appends the rest to the topic log
-of its output in one commit. It skips what the log holds already, so a rerun sends only what is new.
+Each job streams its source, quarantines the readings that its schema cannot hold, and appends the
+rest to the topic log of its output. It remembers what it has sent, so a reading that is delivered
+again is not published again, and a rerun reads only the files that are new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbox.functions.clock import DAY, HOUR
 from signalbox.functions.values import lower_hex
+from signalbox.operators.keyed import merge_feeds
 from signalbox.operators.ordered import SlicedWindow
 from signalbox.operators.payloads import any_null, encode_avro, split_malformed
 from signalbox.plans.topics.feeds import (
@@ -24,9 +29,10 @@ from signalbox.session import spread
 from signalbox.sources import kafka
 from signalbox.sources.feeds import Feed
 from signalbox.sources.stored import BatchTable
-from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.sources.topics import TOPIC_LOG, write_routed, write_topic
-from signalbox.streaming.sinks import start
+from signalbox.sources.tables import SCHEMAS, Data, stream_table
+from signalbox.sources.topics import TOPIC_LOG, numbered, write_routed, write_topic
+from signalbox.streaming.sinks import finish, start, write_batches
+from signalbox.streaming.state import Timeline, remember
 
 RIDERS_PER_CHUNK = 10_000
 
@@ -63,18 +69,19 @@ def with_hex(messages: DataFrame) -> DataFrame:
     )
 
 
-def _complete(readings: DataFrame, run: Run) -> DataFrame:
-    """The distinct readings without a null. The others replace the run's quarantine."""
-    reason = F.when(any_null(readings.columns), "missing_field")
-    complete, incomplete = split_malformed(readings.withColumn("reason", reason))
-    run.table("quarantine").add(incomplete)
-    return complete.dropDuplicates(["seq"])
+def _publish(
+    readings: DataFrame, run: Run, log: BatchTable, send: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Quarantine each batch's readings with a null, ``send`` the others, and return the log."""
+    judged = readings.withColumn("reason", F.when(any_null(readings.columns), "missing_field"))
+    quarantine = run.table("quarantine", judged.schema)
 
+    def sort_and_send(batch: DataFrame, number: int) -> None:
+        complete, incomplete = split_malformed(batch)
+        quarantine.commit(incomplete, number)
+        send(complete, number)
 
-def _unpublished(readings: DataFrame, log: BatchTable, identity: str = "seq") -> DataFrame:
-    if not log.batches():
-        return readings
-    return readings.join(log.read().select(identity).distinct(), identity, "left_anti")
+    return finish(write_batches(judged, run, log, sort_and_send))
 
 
 def _encoded(readings: DataFrame, feed: Feed, *keep: str) -> DataFrame:
@@ -87,14 +94,22 @@ def publish_arrivals(
 ) -> DataFrame:
     """Publish train sightings as arrivals that name the platform left, to one topic per station.
 
-    Subscribers find the topics by the same ``template``. Returns all of them, read back.
+    Subscribers find the topics by the same ``template``. A sighting names its predecessor among all
+    that have arrived so far. A sent message cannot be changed, so after a late sighting, the one
+    sent in an earlier batch still names the platform before both. Returns all topics, read back.
     """
     run = run or Run.fresh(spark)
-    log = run.table(TOPIC_LOG)
-    arrivals = link_arrivals(_complete(read_table(spark, data, "train_positions"), run))
-    messages = _encoded(_unpublished(arrivals, log), ARRIVALS, "seq", "station_name")
-    published = write_routed(messages, log, template, "station_name")
-    return with_hex(ARRIVALS.decode(published)).select(
+    positions = stream_table(spark, data, "train_positions")
+    log = run.table(TOPIC_LOG, SCHEMAS["broker_log"])
+    sightings = Timeline(run, "sightings", positions.schema, ["train_id", "line"], "ts", HOUR)
+
+    def send(batch: DataFrame, number: int) -> None:
+        fresh, nearby = sightings.extend(batch, number)
+        arrivals = link_arrivals(merge_feeds(fresh=fresh, stored=nearby)).where("kind = 'fresh'")
+        messages = _encoded(arrivals, ARRIVALS, "seq", "station_name")
+        write_routed(messages, log, number, template, "station_name")
+
+    return with_hex(ARRIVALS.decode(_publish(positions, run, log, send))).select(
         "seq", "topic", "prev_station_id", "prev_direction", "key_hex", "value_hex"
     )
 
@@ -102,15 +117,16 @@ def publish_arrivals(
 def publish_turnstile_entries(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
     """Publish one message per rider of each counter reading. Returns the topic, read back."""
     run = run or Run.fresh(spark)
-    log = run.table(TOPIC_LOG)
-    readings = _complete(read_table(spark, data, "gate_counts"), run)
-    readings = _unpublished(readings.withColumnRenamed("seq", "reading_seq"), log, "reading_seq")
-    riders = expand_entries(_encoded(readings, TURNSTILE, "reading_seq", "riders"))
-    # The riders of a reading are equal, and under one `seq` they would pass for redeliveries.
-    used = (log.read().agg(F.max("seq")).first()[0] or 0) if log.batches() else 0
-    messages = riders.withColumn("seq", F.monotonically_increasing_id() + (used + 1))
-    published = write_topic(messages, log, TURNSTILE.topic, TURNSTILE_PARTITIONS)
-    return with_hex(published).selectExpr(
+    readings = stream_table(spark, data, "gate_counts")
+    log = run.table(TOPIC_LOG, f"{SCHEMAS['broker_log']}, reading_seq bigint, rider_no int")
+    sent = run.period_table("sent", readings.schema)
+
+    def send(batch: DataFrame, number: int) -> None:
+        fresh = remember(batch, sent, ["seq"], number).withColumnRenamed("seq", "reading_seq")
+        riders = expand_entries(_encoded(fresh, TURNSTILE, "reading_seq", "riders"))
+        write_topic(numbered(riders, number), log, number, TURNSTILE.topic, TURNSTILE_PARTITIONS)
+
+    return with_hex(_publish(readings, run, log, send)).selectExpr(
         "reading_seq AS seq", "rider_no", "topic", "partition_id", "key_hex", "value_hex"
     )
 
@@ -118,17 +134,28 @@ def publish_turnstile_entries(spark: SparkSession, data: Data, run: Run | None =
 def publish_weather(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
     """Publish each complete weather reading. Returns the topic, read back."""
     run = run or Run.fresh(spark)
-    log = run.table(TOPIC_LOG)
-    readings = _unpublished(_complete(read_table(spark, data, "weather_readings"), run), log)
-    published = write_topic(_encoded(readings, WEATHER, "seq"), log, WEATHER.topic)
+    readings = stream_table(spark, data, "weather_readings")
+    log = run.table(TOPIC_LOG, SCHEMAS["broker_log"])
+    sent = run.period_table("sent", readings.schema, length=30 * DAY)
+
+    def send(batch: DataFrame, number: int) -> None:
+        fresh = remember(batch, sent, ["seq"], number)
+        write_topic(_encoded(fresh, WEATHER, "seq"), log, number, WEATHER.topic)
+
+    published = _publish(readings, run, log, send)
     return with_hex(published).select("seq", "topic", "key_hex", "value_hex")
 
 
 def forward_to_kafka(spark: SparkSession, data: Data, run: Run, *, address: str) -> None:
     """Send the topic log given as ``broker_log`` on to the brokers at a ``kafka://`` address.
 
-    Kafka's sink delivers at least once: after a failure, consumers may see a batch twice.
+    The messages of a key keep their order. Kafka's sink delivers at least once: after a failure,
+    consumers may see a batch twice.
     """
-    records = kafka.as_records(stream_table(spark, data, "broker_log"))
-    writer = records.writeStream.format(kafka.FORMAT).options(**kafka.writer_options(address))
+
+    def send(batch: DataFrame, number: int) -> None:
+        writer = kafka.as_records(batch).write.format(kafka.FORMAT).mode("append")
+        writer.options(**kafka.writer_options(address)).save()
+
+    writer = stream_table(spark, data, "broker_log").writeStream.foreachBatch(send)
     start(writer, run, f"{run.checkpoint}/kafka").awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.clock import HOUR, MINUTE, elapsed, period
 from signalbox.operators.joins import lookup, sum_ahead
-from signalbox.operators.keyed import latest_by_key, stack
+from signalbox.operators.keyed import latest_by_key, merge_feeds, stack
 from signalbox.operators.ordered import time_slice
 from signalbox.plans.network.stations import LINES
 from signalbox.plans.trains.calls import (
@@ -23,7 +23,7 @@ from signalbox.plans.trains.calls import (
 from signalbox.run import Run
 from signalbox.session import materialize
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.streaming.sinks import append_unseen, finish, upsert_to_table
+from signalbox.streaming.sinks import append_unseen, finish, write_batches
 
 
 def arrival_chain_breaks(spark: SparkSession, data: Data) -> DataFrame:
@@ -146,20 +146,30 @@ def train_last_seen_stream(
 ) -> DataFrame:
     """Track each train's last position by event time, and flag those gone silent while on duty.
 
-    Silence is measured against the newest call of any train, so it is worked out on reading and a
-    silent train needs no update.
+    Silence is measured against the newest call of any train. Each batch upserts the trains that
+    moved or fell silent into the table ``last_seen``.
     """
+    run = run or Run.fresh(spark)
     seen = ["line", "train_id", "ts AS last_ts", "station_id", "direction", "train_status", "seq"]
     arrivals = stream_table(spark, data, "train_arrivals").where(F.col("line").isin(*LINES))
     latest = latest_by_key(arrivals.selectExpr(*seen), TRAIN, ["last_ts", "seq"]).drop("seq")
-    trains = finish(upsert_to_table(latest, run or Run.fresh(spark), "last_seen", TRAIN))
-    quiet = elapsed("last_ts", trains.agg(F.max("last_ts")).scalar()) > silence_minutes * MINUTE
-    return trains.withColumn("silent", quiet & (F.col("train_status") != OUT_OF_SERVICE))
+    trains = run.keyed_table("last_seen", TRAIN, latest.withColumn("silent", F.lit(False)).schema)
+
+    def flag(moved: DataFrame, number: int) -> None:
+        both = merge_feeds(held=trains.read(before=number), moved=moved)
+        now = materialize(latest_by_key(both, TRAIN, ["kind"]))
+        quiet = elapsed("last_ts", now.agg(F.max("last_ts")).scalar()) > silence_minutes * MINUTE
+        silent = quiet & (F.col("train_status") != OUT_OF_SERVICE)
+        flagged = now.withColumns({"was_silent": F.col("silent"), "silent": silent})
+        changed = flagged.where("kind = 'moved' OR silent != was_silent")
+        trains.commit(changed.drop("kind", "was_silent"), number)
+
+    return finish(write_batches(latest, run, trains, flag, mode="update"))
 
 
 def dedupe_arrivals_stream(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
     """Store each arrival once, however often and however late it is delivered or sent again."""
     run = run or Run.fresh(spark)
-    arrivals = stream_table(spark, data, "train_arrivals")
-    content = [name for name in arrivals.columns if name not in ("seq", "received_at")]
-    return finish(append_unseen(arrivals.drop("received_at"), run, "arrivals", content, span="ts"))
+    arrivals = stream_table(spark, data, "train_arrivals").drop("received_at")
+    table = run.period_table("arrivals", arrivals.schema)
+    return finish(append_unseen(arrivals, run, table, arrivals.drop("seq").columns))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from signalbox.session import fresh_folder
 from signalbox.sources import folders
-from signalbox.sources.stored import BatchTable, KeyedTable
+from signalbox.sources.stored import BatchTable, KeyedTable, PeriodTable
 from signalbox.sources.tables import Sources
 from signalbox.sources.topics import TOPIC_LOG
 
@@ -58,3 +58,9 @@ class Run:
     ) -> KeyedTable:
         """The output table ``name``, in which a later row replaces the one with the same keys."""
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, schema)
+
+    def period_table(
+        self, name: str, schema: StructType | str | None = None, **layout
+    ) -> PeriodTable:
+        """The output table ``name``, divided by time. ``layout`` goes to `PeriodTable`."""
+        return PeriodTable(self.spark, f"{self.output}/{name}", schema, **layout)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalbox.functions.avro import Record
+from signalbox.functions.avro import Field, Record
 from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.payloads import decode_avro, decode_json, well_formed
 from signalbox.sources.tables import Data
-from signalbox.sources.topics import subscribe
+from signalbox.sources.topics import read_topic_pattern, subscribe, topic_matches, topic_pattern
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,51 @@ class Feed:
         return well_formed(self.read_all(spark, data, streaming))
 
 
+def declared_feeds(declarations: str) -> dict[str, Feed]:
+    """Feeds from a JSON object that gives each name its ``topic``, ``format`` and ``schema``.
+
+    A schema lists fields as ``name type``. The format ``json`` takes SQL types and may list
+    ``required`` fields. ``avro`` needs a ``schema_id``, and ``type?`` is a union with null.
+    """
+    feeds = {}
+    for name, given in json.loads(declarations).items():
+        schema = given["schema"]
+        if given["format"] == "avro":
+            typed = (field.split() for field in schema.split(","))
+            fields = (Field(field, kind.rstrip("?"), kind.endswith("?")) for field, kind in typed)
+            schema = Record(given["schema_id"], tuple(fields))
+        elif given["format"] != "json":
+            raise ValueError(f"The format of {name} must be avro or json, not {given['format']!r}")
+        feeds[name] = Feed(given["topic"], schema, tuple(given.get("required", ())))
+    return feeds
+
+
+def read_together(
+    spark: SparkSession, data: Data, feeds: Mapping[str, Feed], streaming: bool = False
+) -> DataFrame:
+    """The messages of several feeds from one subscription, each read and decoded once.
+
+    A message gains the name of its ``feed``, a ``reason`` if it is malformed, and otherwise its
+    fields in the struct column ``<feed>_fields``.
+    """
+    patterns = {name: topic_pattern(feed.topic) for name, feed in feeds.items()}
+    messages = read_topic_pattern(spark, data, "|".join(patterns.values()), streaming)
+    own = F.coalesce(*(F.when(topic_matches(pattern), name) for name, pattern in patterns.items()))
+    nothing = F.lit(None).cast("string")
+    rows = messages.withColumns({"feed": own, "_value": F.col("msg_value"), "_reason": nothing})
+    for name, feed in feeds.items():
+        mine = F.col("feed") == name
+        decoded = feed.decode(rows.withColumn("msg_value", F.when(mine, F.col("_value"))))
+        fields = [column for column in decoded.columns if column not in (*rows.columns, "reason")]
+        rows = decoded.withColumns(
+            {
+                f"{name}_fields": F.when(F.isnull("reason"), F.struct(*fields)),
+                "_reason": F.when(mine, F.col("reason")).otherwise(F.col("_reason")),
+            }
+        ).drop("reason", *fields)
+    return rows.drop("msg_value").withColumnsRenamed({"_value": "msg_value", "_reason": "reason"})
+
+
 def query_feeds(
     spark: SparkSession, data: Data, sql: str, views: Mapping[str, Feed], streaming: bool = False
 ) -> DataFrame:

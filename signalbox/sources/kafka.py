@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,17 @@ def reader_options(address: str, topic_pattern: str) -> dict[str, str]:
     return {**writer_options(address), **subscription, "startingOffsets": "earliest"}
 
 
+def chosen_options(
+    address: str, topic_pattern: str, given: Mapping[str, str], streaming: bool
+) -> dict[str, str]:
+    """`reader_options`, overridden by the ``given`` ones. Only a stream can start at the end."""
+    defaults = reader_options(address, topic_pattern)
+    chosen = {name.lower(): value for name, value in (*defaults.items(), *given.items())}
+    if not streaming and chosen.get("startingoffsets", "").lower() == "latest":
+        del chosen["startingoffsets"]
+    return chosen
+
+
 def as_log(records: DataFrame, schema: StructType) -> DataFrame:
     """Give Kafka records the columns of a log.
 
@@ -53,7 +66,9 @@ def as_log(records: DataFrame, schema: StructType) -> DataFrame:
 
 
 def as_records(messages: DataFrame) -> DataFrame:
-    """Give log rows the columns of Spark's Kafka sink, which partitions them by key."""
-    return messages.select(
-        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-    )
+    """A batch of log rows as Spark's Kafka sink takes them, each topic partition in ``seq`` order.
+
+    One task sends a partition, so the newest value of each key reaches the broker last.
+    """
+    in_order = messages.repartition("topic", "partition_id").sortWithinPartitions("seq")
+    return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value")

@@ -7,19 +7,28 @@ or deleted. Like a streaming checkpoint, a table has one writer and needs an ato
 
 from __future__ import annotations
 
+import operator
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
-from math import inf
+from functools import reduce
+from itertools import islice
+from math import ceil, inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from signalbox.functions.clock import DAY, HOUR, floor_div, period
 from signalbox.operators.keyed import latest_by_key
 from signalbox.sources import folders
 
 BATCH = "batch"
+# A table with keys may have this flag. A row in which it is true removes its key.
+REMOVED = "removed"
+ROWS_PER_MERGED_FILE = 2_000_000
+# A filter for more stretches of time than this costs more than it saves.
+MOST_STRETCHES = 64
 
 
 class BatchTable:
@@ -48,7 +57,7 @@ class BatchTable:
             return
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         rows.write.parquet(pending, partitionBy=list(partition_by) or None)
-        folders.rename(self.spark, pending, self._folder(batch))
+        self._publish(pending, batch)
 
     def add(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the next batch, which becomes the current one, and read them back."""
@@ -69,8 +78,11 @@ class BatchTable:
         chosen = self.batches() if batches is None else batches
         return self._read_folders([self._folder(batch) for batch in chosen])
 
-    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+    def _publish(self, pending: str, batch: int) -> None:
+        folders.rename(self.spark, pending, self._folder(batch))
+
+    def _read_folders(self, paths: Sequence[str], base: str | None = None) -> DataFrame:
+        reader = self.spark.read.option("basePath", base or self.path)
         if self.schema is None:
             if not paths:
                 raise FileNotFoundError(f"{self.path} holds no committed batch")
@@ -85,26 +97,153 @@ class BatchTable:
         return f"{self.path}/{BATCH}={batch}"
 
 
-class DailyTable(BatchTable):
-    """A table divided by a date column. A batch replaces the days it holds and leaves the rest."""
+class _PartedTable(BatchTable):
+    """A table whose batches are divided by the column ``label``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str):
+    Empty folders below ``<path>-index`` say which batches hold each part, so finding a part costs
+    the same however many batches the others have.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, label: str):
         super().__init__(spark, path, schema)
-        self.day = day
+        self.label = label
+
+    def parts(self) -> list[str]:
+        """The names of all parts."""
+        return sorted(folders.values_in(self.spark, f"{self.path}-index", self.label))
+
+    def _publish(self, pending: str, batch: int) -> None:
+        for part in folders.values_in(self.spark, pending, self.label):
+            folders.make_folder(self.spark, f"{self._beside('index', part)}/{BATCH}={batch}")
+        super()._publish(pending, batch)
+
+    def _pieces(self, part: str, after: int, before: float) -> Iterator[tuple[int, str]]:
+        """The batches between two others that hold ``part``, newest first, with their folders."""
+        for batch in reversed(folders.numbers_in(self.spark, self._beside("index", part), BATCH)):
+            piece = f"{self._folder(batch)}/{self.label}={part}"
+            if after < batch < before and folders.exists(self.spark, piece):
+                yield batch, piece
+
+    def _beside(self, kind: str, part: str) -> str:
+        return f"{self.path}-{kind}/{self.label}={part}"
+
+
+class DailyTable(_PartedTable):
+    """A table divided by a date column. A batch replaces the days it holds and leaves the rest."""
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their days."""
+        self.commit(rows, max(self.batches(), default=-1) + 1, partition_by=[self.label])
+
+    def read_days(self, days: Collection[date] | None = None) -> DataFrame:
+        """The given days, or all."""
+        names = self.parts() if days is None else map(str, days)
+        newest = [piece for day in names for _, piece in islice(self._pieces(day, -1, inf), 1)]
+        return self._read_folders(newest).drop(BATCH)
 
-    def replace_days(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the whole content of their days, unless ``batch`` is there already."""
-        self.commit(rows, batch, partition_by=[self.day])
 
-    def read_days(self, days: Collection[date] | None = None, before: float = inf) -> DataFrame:
-        """The given days, or all: as they are now, or as they stood ``before`` a batch."""
-        newest = {
-            day: f"{self._folder(batch)}/{self.day}={day}"
-            for batch in self.batches(before)
-            for day in folders.values_in(self.spark, self._folder(batch), self.day)
-        }
-        chosen = newest.keys() if days is None else newest.keys() & map(str, days)
-        return self._read_folders([newest[day] for day in sorted(chosen)]).drop(BATCH)
+class PeriodTable(_PartedTable):
+    """A growing table, divided into periods of ``length`` by its time column ``at``.
+
+    A stream looks up only the periods that its batch touches, so a late row costs one more period
+    and not all time since. A period is merged into one piece whenever it has ``merge_every`` of
+    them. With ``keys``, which must fix ``at``, a later row replaces the one with the same keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        at: str = "ts",
+        length: int = HOUR,
+        keys: Sequence[str] = (),
+        label: str = "period",
+        merge_every: int = 32,
+    ):
+        super().__init__(spark, path, schema, label)
+        self.at, self.length, self.keys, self.merge_every = at, length, list(keys), merge_every
+
+    def commit(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
+        """Store ``rows`` as ``batch``, unless that batch is there already."""
+        self.schema = self.schema or rows.schema
+        divided = rows.withColumn(self.label, self.name_of(period(self.at, self.length)))
+        divided = divided.hint("rebalance", self.label).sortWithinPartitions(self.label, self.at)
+        super().commit(divided, batch, [self.label, *partition_by])
+        if batch + 1 >= self.merge_every:
+            touched = folders.values_in(self.spark, self._folder(batch), self.label)
+            self.compact(touched, self.merge_every)
+
+    def compact(self, parts: Iterable[str] | None = None, least_pieces: int = 1) -> None:
+        """Merge each period that has gained ``least_pieces`` since its last merge.
+
+        The merged piece appears at once or not at all. The pieces that it supersedes stay.
+        """
+        for part in self.parts() if parts is None else parts:
+            merged = BatchTable(self.spark, self._beside("merged", part))
+            loose = dict(self._pieces(part, max(merged.batches(), default=-1), inf))
+            if len(loose) >= least_pieces:
+                rows = self._latest(self._versions([part], inf)).drop(self.label)
+                files = max(ceil(rows.count() / ROWS_PER_MERGED_FILE), 1)
+                in_time = rows.repartitionByRange(files, self.at).sortWithinPartitions(self.at)
+                merged.commit(in_time, max(loose))
+
+    def name_of(self, number: Column) -> Column:
+        """The part that holds the period ``number``. Days are named by their date."""
+        name = F.date_from_unix_date(number.cast("int")) if self.length == DAY else number
+        return name.cast("string")
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The table as it is now, or else what the given batches wrote."""
+        return self.read_parts(self.parts()) if batches is None else super().read(batches)
+
+    def read_parts(self, parts: Iterable[str], before: float = inf) -> DataFrame:
+        """Some periods as they are now, or as they stood ``before`` a batch."""
+        return self._latest(self._versions(parts, before)).drop(REMOVED)
+
+    def around(self, rows: DataFrame, before: int, back: int = 0, ahead: int = 0) -> DataFrame:
+        """At least the stored rows from ``back`` before to ``ahead`` after each of ``rows``."""
+        if before == 0:
+            return self.read_parts([])
+        micros, low, high = F.unix_micros(self.at), F.col("low"), F.col("high")
+        touched = F.sequence(floor_div(low, self.length), floor_div(high, self.length))
+        stretches = (
+            rows.groupBy(period(self.at, self.length))
+            .agg((F.min(micros) - back).alias("low"), (F.max(micros) + ahead).alias("high"))
+            .select(low, high, F.transform(touched, lambda n: self.name_of(n)).alias("parts"))
+            .collect()
+        )
+        versions = self._versions({part for row in stretches for part in row.parts}, before)
+        if 0 < len(stretches) <= MOST_STRETCHES:
+            ends = [[F.timestamp_micros(F.lit(end)) for end in row[:2]] for row in stretches]
+            within = (F.col(self.at).between(*stretch) for stretch in ends)
+            versions = versions.where(reduce(operator.or_, within))
+        return self._latest(versions).drop(REMOVED)
+
+    def locations(self, parts: Iterable[str], before: float = inf) -> tuple[list[str], list[str]]:
+        """The folders that hold the periods: their merged pieces, and those that came since."""
+        merged, loose = [], []
+        for part in parts:
+            merges = BatchTable(self.spark, self._beside("merged", part))
+            last = merges.batches(before)[-1:]
+            merged += map(merges._folder, last)
+            loose += dict(self._pieces(part, max(last, default=-1), before)).values()
+        return merged, loose
+
+    def _versions(self, parts: Iterable[str], before: float) -> DataFrame:
+        merged, loose = self.locations(parts, before)
+        if not merged:
+            return self._read_folders(loose)
+        versions = self._read_folders(merged, base=f"{self.path}-merged")
+        return versions.unionByName(self._read_folders(loose)) if loose else versions
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = latest_by_key(versions, self.keys, [BATCH]) if self.keys else versions
+        return _present(latest).drop(BATCH, *([] if self.schema else [self.label]))
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
 
 
 class KeyedTable:
@@ -140,7 +279,7 @@ class KeyedTable:
         """Upsert ``rows`` as ``batch``, unless that batch is there already."""
         self._changes.commit(rows, batch)
         if batch and batch % self.snapshot_every == 0:
-            self._snapshots.commit(self.read(before=batch + 1), batch)
+            self._snapshots.commit(_present(self._latest(before=batch + 1)), batch)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that ``batch`` upserted."""
@@ -148,8 +287,14 @@ class KeyedTable:
 
     def read(self, before: float = inf) -> DataFrame:
         """One row per key: the table now, or as it stood ``before`` a batch."""
-        snapshot = max(self._snapshots.batches(before), default=-1)
-        later = [batch for batch in self._changes.batches(before) if batch > snapshot]
+        return _present(self._latest(before)).drop(REMOVED)
+
+    def _latest(self, before: float) -> DataFrame:
+        # A stream names its batch, so its reads need not list the batches before the snapshot.
+        end = max(self.batches(), default=-1) + 1 if before == inf else int(before)
+        due = reversed(range(self.snapshot_every, end, self.snapshot_every))
+        snapshot = next(filter(self._snapshots.has, due), -1)
+        later = list(filter(self._changes.has, range(snapshot + 1, end)))
         if snapshot < 0 and len(later) <= 1:
             return self._changes.read(later)
         if not later:

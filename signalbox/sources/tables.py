@@ -100,11 +100,11 @@ def open_table(
     sources = Sources.of(data)
     location = sources.locate(name)
     schema = StructType.fromDDL(SCHEMAS[name])
-    reader = (spark.readStream if streaming else spark.read).options(**sources.options)
+    reader = spark.readStream if streaming else spark.read
     if kafka.is_address(location):
-        options = kafka.reader_options(location, topic_pattern)
+        options = kafka.chosen_options(location, topic_pattern, sources.options, streaming)
         return kafka.as_log(reader.format(kafka.FORMAT).options(**options).load(), schema)
-    paths = location.split(";")
+    reader, paths = reader.options(**sources.options), location.split(";")
     if streaming:
         paths = [_watchable(spark, path) for path in paths]
     parts = [reader.schema(schema).parquet(path).selectExpr(*schema.names) for path in paths]

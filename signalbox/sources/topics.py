@@ -4,6 +4,8 @@ A topic log is a table of messages in the shape of ``broker_log``. Publishing jo
 the ``topics`` table of their output, which other jobs can take as their ``broker_log``. The topic
 is a column that files are sorted by, not a folder: there is one topic per station, and a folder
 for each would turn every batch into a great many tiny files.
+
+Only a broker hands out offsets, so ``msg_offset`` is null here and ``seq`` names a message.
 """
 
 from __future__ import annotations
@@ -14,11 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.values import slug
+from signalbox.session import shuffle_partitions
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import Data, open_table
 
 TOPIC_LOG = "topics"
 NAME_SLOT = "{}"
+# Topics whose order matters only per key are written, and so forwarded, in this many partitions.
+KEYED_PARTITIONS = 64
+# The low bits of a `numbered` message's `seq` count within its batch.
+BATCH_SHIFT = 37
 
 
 def read_topic(spark: SparkSession, data: Data, topic: str, streaming: bool = False) -> DataFrame:
@@ -32,55 +39,75 @@ def read_topic_pattern(
 ) -> DataFrame:
     """The messages of all topics whose whole name matches the regular expression ``pattern``."""
     log = open_table(spark, data, "broker_log", streaming, pattern)
-    return log.where(F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z"))
+    return log.where(topic_matches(pattern))
 
 
 def subscribe(spark: SparkSession, data: Data, template: str, streaming: bool = False) -> DataFrame:
     """The messages of one topic, or of all that a template such as ``a.{}.b`` can name."""
     if NAME_SLOT not in template:
         return read_topic(spark, data, template, streaming)
-    prefix, suffix = _around_slot(template)
-    pattern = f"{re.escape(prefix)}.+{re.escape(suffix)}"
     # Unlike the pattern, the prefix is pushed down to the Parquet reader.
-    return read_topic_pattern(spark, data, pattern, streaming).where(
-        F.col("topic").startswith(prefix)
+    return read_topic_pattern(spark, data, topic_pattern(template), streaming).where(
+        F.col("topic").startswith(_around_slot(template)[0])
     )
 
 
+def topic_pattern(template: str) -> str:
+    """The regular expression for one topic, or for all that a template can name."""
+    return ".+".join(map(re.escape, template.split(NAME_SLOT)))
+
+
+def topic_matches(pattern: str) -> Column:
+    """Whether a message's whole topic matches the regular expression ``pattern``."""
+    return F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z")
+
+
 def routed_topic(template: str, name: Column | str) -> Column:
     """The topic that ``template`` gives a name. `subscribe` finds it by the same template."""
     prefix, suffix = _around_slot(template)
     return F.concat(F.lit(prefix), slug(name), F.lit(suffix))
 
 
-def addressed(messages: DataFrame, topic: Column | str, partitions: int = 1) -> DataFrame:
-    """Complete ``seq``, ``msg_key`` and ``msg_value`` to log rows. Equal keys share a partition.
+def numbered(messages: DataFrame, batch: int) -> DataFrame:
+    """Give each message a ``seq`` of its own, above those of all earlier batches.
 
-    ``seq`` names the row or batch that a message comes from, and also serves as its offset.
+    Readers take equal ``seq`` for a redelivery, so messages that do not stem from one input row
+    each need this. A batch is committed once, so a retry cannot renumber what readers have seen.
     """
+    tasks = shuffle_partitions(messages.sparkSession)
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    place = F.col("seq")
+    too_many = F.raise_error(F.lit("Too many messages for one batch; limit the rows per trigger"))
+    seq = F.when(place < 1 << BATCH_SHIFT, place + (batch << BATCH_SHIFT)).otherwise(too_many)
+    placed = messages.coalesce(tasks).withColumn("seq", row * tasks + F.spark_partition_id())
+    return placed.withColumn("seq", seq)
+
+
+def addressed(messages: DataFrame, topic: Column | str, partitions: int = 1) -> DataFrame:
+    """Complete ``seq``, ``msg_key`` and ``msg_value`` to log rows. Equal keys share a partition."""
     return messages.withColumns(
         {
             "topic": F.lit(topic),
             "partition_id": F.pmod(F.hash("msg_key"), F.lit(partitions)),
-            "msg_offset": F.col("seq"),
+            "msg_offset": F.lit(None).cast("bigint"),
             "received_at": F.current_timestamp(),
         }
     )
 
 
 def write_topic(
-    messages: DataFrame, log: BatchTable, topic: str, partitions: int = 1
-) -> DataFrame:
-    """Append ``messages`` to one topic, all or none, and return the whole log."""
-    log.add(addressed(messages, topic, partitions))
-    return log.read()
+    messages: DataFrame, log: BatchTable, batch: int, topic: str, partitions: int = 1
+) -> None:
+    """Append ``messages`` to one topic as ``batch``, all or none."""
+    log.commit(addressed(messages, topic, partitions), batch)
 
 
-def write_routed(messages: DataFrame, log: BatchTable, template: str, name: str) -> DataFrame:
-    """Append each message to the topic named after its column ``name``; return the whole log."""
+def write_routed(
+    messages: DataFrame, log: BatchTable, batch: int, template: str, name: str
+) -> None:
+    """Append each message to the topic named after its column ``name``, all or none."""
     routed = addressed(messages, routed_topic(template, name)).drop(name)
-    log.add(routed.sortWithinPartitions("topic", "seq"))
-    return log.read()
+    log.commit(routed.sortWithinPartitions("topic", "seq"), batch)
 
 
 def _around_slot(template: str) -> list[str]:

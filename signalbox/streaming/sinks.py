@@ -12,16 +12,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalbox.operators.payloads import encode_json
 from signalbox.run import Run
 from signalbox.session import is_local, scratch_scope, shuffle_partitions
 from signalbox.sources import folders
-from signalbox.sources.stored import BatchTable, KeyedTable
+from signalbox.sources.stored import BatchTable, KeyedTable, PeriodTable
 from signalbox.sources.tables import SCHEMAS
-from signalbox.sources.topics import TOPIC_LOG, addressed
+from signalbox.sources.topics import KEYED_PARTITIONS, TOPIC_LOG, addressed, numbered, write_topic
 from signalbox.streaming.state import unseen
 
 STREAM_SETTINGS = {
@@ -64,18 +63,29 @@ def append_to_table(stream: DataFrame, run: Run, name: str) -> RunningStream:
 
 
 def append_to_topic(messages: DataFrame, run: Run, topic: str) -> RunningStream:
-    """Append a stream of encoded messages to one topic of the run's topic log."""
-    return append_to_table(addressed(messages, topic), run, TOPIC_LOG)
+    """Append a stream of encoded messages, each under its input row's ``seq``, to one topic."""
+    return append_to_table(addressed(messages, topic, KEYED_PARTITIONS), run, TOPIC_LOG)
+
+
+def publish_numbered(
+    messages: DataFrame, run: Run, topic: str, mode: str = "append"
+) -> RunningStream:
+    """Append a stream of encoded messages to one topic, each under a new ``seq``."""
+    log = run.table(TOPIC_LOG, SCHEMAS["broker_log"])
+
+    def publish(batch: DataFrame, number: int) -> None:
+        write_topic(numbered(batch, number), log, number, topic, KEYED_PARTITIONS)
+
+    return write_batches(messages, run, log, publish, mode)
 
 
 def append_unseen(
-    stream: DataFrame, run: Run, name: str, keys: Sequence[str], span: str
+    stream: DataFrame, run: Run, table: PeriodTable, keys: Sequence[str]
 ) -> RunningStream:
-    """Append one row per ``keys`` to the table ``name``, however far apart its copies come."""
-    table = run.table(name, stream.schema)
+    """Append one row per ``keys`` to ``table``, however far apart its copies come."""
 
     def append(batch: DataFrame, number: int) -> None:
-        table.commit(unseen(batch, table, keys, span), number)
+        table.commit(unseen(batch, table, keys, number), number)
 
     return write_batches(stream, run, table, append)
 
@@ -88,7 +98,7 @@ def upsert_to_table(stream: DataFrame, run: Run, name: str, keys: Sequence[str])
 def write_console(
     stream: DataFrame, run: Run, name: str, rows: int = 20, truncate: bool = False
 ) -> RunningStream:
-    """Append each batch to the table ``name`` and print its first ``rows`` rows.
+    """Append each batch to the table ``name`` and print its size and its first ``rows`` rows.
 
     Spark's own console sink gathers a whole batch in one process to print the top of it.
     """
@@ -96,27 +106,35 @@ def write_console(
 
     def store_and_print(batch: DataFrame, number: int) -> None:
         table.commit(batch, number)
-        print(f"Batch {number} of {name}")
-        table.read([number]).show(rows, truncate)
+        stored = table.read([number])
+        print(f"Batch {number} of {name}: {stored.count()} rows")
+        stored.show(rows, truncate)
 
     return write_batches(stream, run, table, store_and_print)
 
 
 def write_changelog(
-    stream: DataFrame, run: Run, topic: str, key: str, fields: Mapping[str, Column | str]
+    stream: DataFrame, run: Run, topic: str, key: Column | str, fields: Mapping[str, Column | str]
 ) -> RunningStream:
     """Publish the changed rows of a streaming aggregate as keyed JSON.
 
-    A key changes at most once per batch, so the batch number serves as ``seq``, and replaying the
-    highest ``seq`` per key rebuilds the table.
+    A key changes at most once per batch, so replaying its highest ``seq`` rebuilds the table.
     """
-    log = run.table(TOPIC_LOG, SCHEMAS["broker_log"])
+    return publish_numbered(encode_json(stream, key, fields), run, topic, mode="update")
+
+
+def repeat(run: Run, action: Callable[[], object]) -> None:
+    """Do ``action`` once or, if the run has an interval, that often until the job is stopped."""
+    if not run.every:
+        action()
+        return
 
-    def publish(changed: DataFrame, number: int) -> None:
-        numbered = changed.withColumn("seq", F.lit(number).cast("bigint"))
-        log.commit(addressed(encode_json(numbered, key, fields), topic), number)
+    def act(tick: DataFrame, number: int) -> None:
+        with scratch_scope(run.spark):
+            action()
 
-    return write_batches(stream, run, log, publish, mode="update")
+    clock = run.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    start(clock.writeStream.foreachBatch(act), run, f"{run.checkpoint}/clock").awaitTermination()
 
 
 def write_batches(

@@ -2,52 +2,103 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from signalbox.functions.clock import period
+from signalbox.operators.joins import skew_join
 from signalbox.operators.keyed import first_by_key, stack
 from signalbox.run import Run
 from signalbox.session import materialize, shuffle_partitions
-from signalbox.sources.stored import BatchTable
+from signalbox.sources.stored import BatchTable, PeriodTable
 
 PIECES_PER_PARTITION = 4
+FEWEST_SALTS = 4
 
 
-def in_span_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Column:
-    """A filter for the range that ``column`` has in ``rows``, by which a reader can skip files.
-
-    ``before`` and ``after`` widen the range; for a time, by microseconds.
-    """
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    number = F.unix_micros(column) if is_time else F.col(column)
-    low, high = rows.agg(F.min(number), F.max(number)).first()
-    if low is None:
-        return F.lit(False)
-    bounds = F.lit(low - before), F.lit(high + after)
-    return F.col(column).between(*(map(F.timestamp_micros, bounds) if is_time else bounds))
-
-
-def unseen(batch: DataFrame, stored: BatchTable, keys: Sequence[str], span: str) -> DataFrame:
-    """The first row, by ``seq``, of each of the ``keys`` that ``stored`` lacks. Null equals null.
+def unseen(batch: DataFrame, stored: PeriodTable, keys: Sequence[str], number: int) -> DataFrame:
+    """The first row, by ``seq``, of each of the ``keys`` that no batch before ``number`` stored.
 
     On a stream, ``dropDuplicates`` sends all copies of a row to one task and keeps every key in
     state for ever. Here copies are merged where they are read, and the table is the only memory.
-    Copies must agree in the time or number ``span``, so that only that range of it is read.
+    Copies must agree in the table's time column, and null equals null.
     """
     can_differ = "seq" in batch.columns and "seq" not in keys
     distinct = first_by_key(batch, keys, ["seq"]) if can_differ else batch.distinct()
-    if not stored.batches():
+    if number == 0:
         return distinct
     distinct = materialize(distinct)
     key = F.struct(*keys).alias("_key")
-    nearby = stored.read().where(in_span_of(distinct, span)).select(key)
+    nearby = stored.around(distinct, before=number).select(key)
     repeated = nearby.join(distinct.select(key), "_key", "left_semi")
     return distinct.select("*", key).join(repeated, "_key", "left_anti").drop("_key")
 
 
+def remember(batch: DataFrame, stored: PeriodTable, keys: Sequence[str], number: int) -> DataFrame:
+    """Add the `unseen` rows of a batch to ``stored``, and return them."""
+    fresh = materialize(unseen(batch, stored, keys, number))
+    stored.commit(fresh, number)
+    return fresh
+
+
+class Timeline:
+    """All rows of each key in the order of ``at`` and ``seq``, for streams that need neighbours.
+
+    Beside the history, a table has each key's last row and the periods in which it has rows. A row
+    that comes in order needs only that table. A late one needs its own period of the history and
+    the key's nearest on either side, however far off they are.
+    """
+
+    def __init__(
+        self, run: Run, name: str, schema: StructType, keys: Sequence[str], at: str, length: int
+    ):
+        self.keys, self.order = list(keys), [at, "seq"]
+        self.details = [*self.order, *(n for n in schema.names if n not in (*keys, *self.order))]
+        self.history = run.period_table(name, schema, at=at, length=length)
+        ends = StructType([schema[key] for key in keys])
+        ends.add("last", StructType([schema[name] for name in self.details]))
+        ends.add("periods", ArrayType(LongType()))
+        self.ends = run.keyed_table(f"{name}_ends", keys, ends)
+
+    def extend(self, batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Returns its new rows, and stored ones among which are their neighbours."""
+        fresh = remember(batch, self.history, ["seq"], number)
+        dated = fresh.withColumn("period", period(self.history.at, self.history.length))
+        ends = dated.groupBy(*self.keys).agg(
+            F.max(F.struct(*self.details)).alias("last"), F.collect_set("period").alias("periods")
+        )
+        nearby = fresh.limit(0)
+        if number > 0:
+            held = materialize(self.ends.read(before=number).join(ends, self.keys, "left_semi"))
+            lasts = held.select(*self.keys, "last.*")
+            nearby = stack(self._near_late_rows(dated, held, number), lasts).distinct()
+            periods = F.array_distinct(F.flatten(F.collect_list("periods"))).alias("periods")
+            ends = stack(held, ends).groupBy(*self.keys).agg(F.max("last").alias("last"), periods)
+        self.ends.commit(ends, number)
+        return fresh, nearby.select(*fresh.columns)
+
+    def _near_late_rows(self, dated: DataFrame, held: DataFrame, number: int) -> DataFrame:
+        own = F.col("period")
+        earlier = F.array_max(F.filter("periods", lambda other: other < own))
+        later = F.array_min(F.filter("periods", lambda other: other > own))
+        late = F.struct(*self.order) < F.struct(*(f"last.{name}" for name in self.order))
+        wanted = materialize(
+            skew_join(dated, held, self.keys)
+            .where(late)
+            .select(*self.keys, F.explode(F.array(earlier, own, later)).alias("period"))
+            .dropna()
+            .distinct()
+        )
+        parts = wanted.select(self.history.name_of(own)).distinct().collect()
+        stored = self.history.read_parts([part for (part,) in parts], before=number)
+        stored = stored.withColumn("period", period(self.history.at, self.history.length))
+        return stored.join(wanted, [*self.keys, "period"], "left_semi").drop("period")
+
+
 def moved_totals(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``totals`` that ``changes`` touch or create, with the changes added to them."""
     amounts = [name for name in totals.columns if name not in keys]
@@ -61,26 +112,28 @@ def moved_totals(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def join_salts(run: Run, sample: DataFrame, key: str, least: int = 1) -> Column:
+def join_salts(run: Run, sample: DataFrame, key: str, least: int | None = 1) -> Column:
     """Over how many tasks a stream-stream join spreads a row's ``key``.
 
     A key gets salts by its share of ``sample``, enough to keep each piece under a quarter of an
-    even partition, and at least ``least``. So only hot keys have their partners copied, and there
-    are fewer than four such keys per partition. Rows in the state are placed by these numbers,
-    so they are chosen at the first start and kept beside the checkpoint.
+    even partition; there are fewer than four such keys per partition. All others get ``least``.
+    None stands for the root of the partition count, which also splits keys that turn hot later.
+    Rows in the state are placed by these numbers, so they are chosen at the first start and kept
+    beside the checkpoint.
     """
-    if least < 1:
+    if least is not None and least < 1:
         raise ValueError("A join needs at least one salt")
     schema = StructType([sample.schema[key]]).add("salts", "integer")
     stored = BatchTable(run.spark, f"{run.checkpoint}/salts", schema)
     if not stored.has(0):
+        base = least or max(math.isqrt(shuffle_partitions(run.spark)), FEWEST_SALTS)
         counts = sample.where(F.isnotnull(key)).groupBy(key).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         pieces = share * PIECES_PER_PARTITION * shuffle_partitions(run.spark)
         salts = F.pow(2, F.ceil(F.log2(pieces))).cast("int").alias("salts")
-        hot = counts.where(pieces > least).select(key, salts)
-        stored.commit(stack(hot, run.spark.sql(f"SELECT {least:d} AS salts")), 0)
+        hot = counts.where(pieces > base).select(key, salts)
+        stored.commit(stack(hot, run.spark.sql(f"SELECT {base:d} AS salts")), 0)
     (others, _), *tiers = sorted(stored.read().groupBy("salts").agg(F.collect_list(key)).collect())
-    if others != least:
+    if least not in (None, others):
         raise ValueError(f"{run.checkpoint} was built with at least {others} salts, not {least}")
-    return F.coalesce(*(F.when(F.col(key).isin(keys), n) for n, keys in tiers), F.lit(least))
+    return F.coalesce(*(F.when(F.col(key).isin(keys), n) for n, keys in tiers), F.lit(others))

@@ -9,13 +9,15 @@ import pytest
 
 from signalbox import Sources
 from signalbox.plans.board.live import status_board_from_topics
+from signalbox.plans.ridership.counts import turnstile_summary_stream
 from signalbox.plans.risk import sql
 from signalbox.plans.risk.enrichment import risk_join_stream
+from signalbox.plans.topics.consuming import follow_topic
 from signalbox.plans.topics.publishing import forward_to_kafka
 from signalbox.sources import kafka
 from signalbox.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.odd_rows import FRIDAY, read_rows
+from tests.odd_rows import FRIDAY, read_rows, write_tables
 from tests.replay import board_by_replay
 
 RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -78,3 +80,38 @@ def test_the_risk_join_from_kafka_to_kafka(spark, odd_folder, tmp_path, run, on_
         for record in spark.read.parquet(str(tmp_path / "sent")).collect()
     ]
     assert sorted(sent, key=repr) == sorted((("graph", *pair) for pair in rows_of(pairs)), key=repr)
+
+
+def test_a_given_starting_point_wins_over_the_default():
+    def start(given: str, streaming: bool) -> str | None:
+        chosen = kafka.chosen_options("kafka://a:1/t", ".*", {"StartingOffsets": given}, streaming)
+        return chosen.get("startingoffsets")
+
+    assert start("latest", streaming=True) == "latest"
+    assert start('{"t":{"0":5}}', streaming=False) == '{"t":{"0":5}}'
+    assert start("latest", streaming=False) is None
+
+
+def test_following_from_the_latest_offsets_leaves_the_skipping_to_the_broker(
+    spark, on_kafka, monkeypatch
+):
+    opened, choose = [], kafka.chosen_options
+
+    def record(address, pattern, given, streaming):
+        opened.append((dict(given), streaming))
+        return choose(address, pattern, given, streaming)
+
+    monkeypatch.setattr(kafka, "chosen_options", record)
+    follow_topic(spark, on_kafka("broker_log"), starting="latest")
+    assert opened == [({"startingOffsets": "latest"}, True)]
+
+
+def test_the_newest_value_of_a_key_is_forwarded_last(spark, tmp_path, run, on_kafka):
+    # Later batches are larger, and Spark reads large files first.
+    for part, stations in enumerate([1, 30, 300]):
+        riders = [(1000 * part + n, FRIDAY, FRIDAY, n, "Elm", "red") for n in range(stations)]
+        folder = write_tables(tmp_path / "in", {"turnstile_entries": riders}, part)
+        turnstile_summary_stream(spark, folder, run)
+    forward_to_kafka(spark, run.topics(), run, address="kafka://sent")
+    sent = spark.read.parquet(str(tmp_path / "sent")).where("string(key) = '0'").collect()
+    assert [json.loads(record.value)["COUNT"] for record in sent] == [1, 2, 3]

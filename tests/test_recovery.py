@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from signalbox import Run, Sources
+from signalbox import Run
 from signalbox.catalog import JOBS
 from signalbox.plans.board.live import MissingTopic, status_board_from_topics
 from signalbox.plans.ridership.corrections import daily_entries_merge
@@ -25,10 +25,10 @@ from signalbox.streaming.sinks import upsert_to_table
 from signalbox.streaming.state import join_salts
 from tests import wire
 from tests.compare import STATED, assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.odd_rows import FRIDAY, odd_tables, read_rows, write_tables
+from tests.deliveries import TABLES, deliver, in_three_batches_with_a_failure
+from tests.odd_rows import FRIDAY, read_rows, write_tables
 from tests.replay import board_by_replay
 
-TABLES = odd_tables()
 SPECIAL = ("dedupe_arrivals_stream", "risk_with_current_customer_stream")
 STREAMS = [name for name in STATED if name.endswith(("_stream", "_end")) and name not in SPECIAL]
 
@@ -38,27 +38,6 @@ def few_state_partitions(settings):
     settings("spark.sql.shuffle.partitions", "2")
 
 
-def deliver(folder: Path, part: int, parts: int, tables: dict = TABLES) -> str:
-    return write_tables(folder, {name: rows[part::parts] for name, rows in tables.items()}, part)
-
-
-def lose_last_commits(run: Run) -> None:
-    """Make it look as if each query failed between writing its last batch and noting that."""
-    for commits in Path(run.checkpoint).glob("*/commits"):
-        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-        for entry in [commits / str(last), *commits.glob(f".{last}.*")]:
-            entry.unlink()
-
-
-def in_three_batches_with_a_failure(job, folder: Path, run: Run, tables: dict = TABLES):
-    one_file_a_batch = Sources(deliver(folder, 0, 3, tables), options={"maxFilesPerTrigger": "1"})
-    deliver(folder, 1, 3, tables)
-    job(run.spark, one_file_a_batch, run)
-    lose_last_commits(run)
-    deliver(folder, 2, 3, tables)
-    return job(run.spark, one_file_a_batch, run)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_equals_batch_after_a_failure(tmp_path, run, name):
     result = in_three_batches_with_a_failure(JOBS[name], tmp_path, run)
@@ -171,6 +150,17 @@ def test_daily_loads_resume_in_the_middle_of_a_day(spark, tmp_path, run):
     assert friday_files and friday_files <= set(again.inputFiles())
 
 
+def test_a_file_of_an_earlier_load_is_merged_and_an_idle_run_writes_nothing(spark, tmp_path, run):
+    midnight = FRIDAY + timedelta(days=1)
+    for seq, minutes in enumerate([-60, 6, -6]):
+        row = (seq, FRIDAY, midnight + timedelta(minutes=minutes), 1, "Elm", "red")
+        folder = write_tables(tmp_path, {"turnstile_entries": [row, row]}, seq)
+        daily_entries_merge(spark, folder, run)
+    written = set(Path(run.output).rglob("*"))
+    assert_rows(daily_entries_merge(spark, folder, run).select("entries", "late_entries"), [(3, 1)])
+    assert set(Path(run.output).rglob("*")) == written
+
+
 def test_an_existing_summary_is_not_rebuilt(spark, tmp_path, run):
     totals = rows_of(turnstile_summary_stream(spark, deliver(tmp_path, 0, 2), run))
     stranger = Run(spark, run.output, str(tmp_path / "other-checkpoint"))

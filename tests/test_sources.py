@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -19,11 +20,11 @@ from signalbox.session import materialize, scratch_scope, shared_folder
 from signalbox.sources.csv_files import read_file_lines
 from signalbox.sources.feeds import query_feeds
 from signalbox.sources.jdbc import ConstraintError, load_table
-from signalbox.sources.stored import BatchTable, KeyedTable
+from signalbox.sources.stored import BatchTable, KeyedTable, PeriodTable
 from signalbox.sources.tables import SCHEMAS, read_table
 from signalbox.sources.topics import read_topic_pattern, subscribe, write_routed
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.odd_rows import odd_tables, read_rows, write_tables
+from tests.odd_rows import FRIDAY, odd_tables, read_rows, write_tables
 
 STOPS = sorted(odd_tables()["stops"], key=lambda stop: stop[0])
 
@@ -78,12 +79,27 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_a_period_table_reads_the_same_across_merges_and_removals(spark, tmp_path):
+    schema = "key int, ts timestamp, value int, removed boolean"
+    table = PeriodTable(spark, str(tmp_path / "table"), schema, keys=["key"], merge_every=2)
+    states = [{}]
+    for batch, changes in enumerate([{1: 0, 2: 0, 70: 0}, {1: 1}, {2: None}, {}, {3: 4, 70: 4}]):
+        rows = [(k, FRIDAY + timedelta(minutes=k), v, v is None) for k, v in changes.items()]
+        table.commit(spark.createDataFrame(rows, schema), batch)
+        states.append({k: v for k, v in (states[-1] | changes).items() if v is not None})
+    for batch, state in enumerate(states):
+        assert_rows(table.read_parts(table.parts(), before=batch).drop("ts"), state.items())
+    reopened = PeriodTable(spark, table.path, keys=["key"]).read()
+    assert_rows(reopened.drop("ts"), states[-1].items())
+    assert len(reopened.inputFiles()) == 2
+
+
 def test_routed_topics_are_found_by_their_template(spark, run):
     rows = [(1, None, b"x", "D'Arcy/Mill-End Rd"), (2, None, b"y", "Elm")]
     messages = spark.createDataFrame(
         rows, "seq bigint, msg_key binary, msg_value binary, name string"
     )
-    write_routed(messages, run.table("topics"), "rail+.{}.v1", "name")
+    write_routed(messages, run.table("topics"), 0, "rail+.{}.v1", "name")
     found = subscribe(spark, run.topics(), "rail+.{}.v1").select("topic")
     assert_rows(found, [("rail+.darcy_and_mill_end_rd.v1",), ("rail+.elm.v1",)])
     assert read_topic_pattern(spark, run.topics(), "elm|v1").isEmpty()
