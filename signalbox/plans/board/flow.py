@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.operators.keyed import latest_by_key
 from signalbox.operators.payloads import well_formed
 from signalbox.plans.board.live import BOARD_KEY, BoardFeeds, entry_totals, status_board
 from signalbox.plans.network.polling import TOPIC_PREFIX, decode_stops, poll_table
 from signalbox.plans.network.stations import classify_stops, start_station_table
 from signalbox.plans.ridership.counts import start_turnstile_summary
-from signalbox.plans.topics.feeds import ARRIVALS, COUNTS, TURNSTILE
+from signalbox.plans.topics.feeds import ARRIVALS, COUNTS, EVENT_KEY, TURNSTILE
 from signalbox.plans.topics.publishing import publish_arrivals, publish_turnstile_entries
+from signalbox.plans.trains.calls import TRAIN
 from signalbox.run import Run
 from signalbox.sources.tables import Data, stream_table
 from signalbox.sources.topics import read_topic
-from signalbox.streaming.sinks import finish, upsert_to_table
+from signalbox.streaming.sinks import RunningStream, finish, upsert_to_table
 
 
 def status_board_from_sensors(spark: SparkSession, data: Data, run: Run | None = None) -> DataFrame:
@@ -23,6 +27,10 @@ def status_board_from_sensors(spark: SparkSession, data: Data, run: Run | None =
     Each step resumes where it stopped, so the job can be scheduled as often as the board should
     move. The board takes its stations from the stops topic, not from the station table's changelog,
     which knows a transfer station on only one of its lines.
+
+    Sightings come late, so the platform that a message says it left may be out of date. Each train
+    is instead shown at its latest sighting by event time, unless another stands there that was seen
+    later. Each run replaces the table ``board``.
     """
     run = run or Run.fresh(spark)
     if run.every:
@@ -35,13 +43,25 @@ def status_board_from_sensors(spark: SparkSession, data: Data, run: Run | None =
     new_stops = decode_stops(
         read_topic(spark, stops.topics(), f"{TOPIC_PREFIX}stops", streaming=True)
     )
-    finish(
+    messages = stream_table(spark, trains.topics(), "broker_log")
+    sightings = well_formed(ARRIVALS.decode(messages, EVENT_KEY)).selectExpr(
+        *TRAIN, "struct(key_ms, seq) AS seq", "station_id", "direction", "train_status"
+    )
+    roster = _keep_latest(classify_stops(new_stops), run, "roster", BOARD_KEY)
+    positions = finish(
+        _keep_latest(sightings, run, "positions", TRAIN),
+        roster,
         start_turnstile_summary(TURNSTILE.read(spark, gates.topics(), streaming=True), summary),
         start_station_table(new_stops, run.step("stations")),
     )
+    totals = entry_totals(COUNTS.read(spark, summary.topics(), streaming=True))
     feeds = BoardFeeds(
-        classify_stops(new_stops),
-        well_formed(ARRIVALS.decode(stream_table(spark, trains.topics(), "broker_log"))),
-        entry_totals(COUNTS.read(spark, summary.topics(), streaming=True)),
+        roster.table.read(),
+        positions.selectExpr("*", "bigint(NULL) prev_station_id", "string(NULL) prev_direction"),
+        finish(_keep_latest(totals, run, "totals", ["station_id"])),
     )
-    return finish(upsert_to_table(status_board(feeds), run, "board", BOARD_KEY))
+    return run.table("board").add(status_board(feeds))
+
+
+def _keep_latest(stream: DataFrame, run: Run, name: str, keys: Sequence[str]) -> RunningStream:
+    return upsert_to_table(latest_by_key(stream, keys, ["seq"]), run, name, keys)

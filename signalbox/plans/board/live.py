@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.operators.keyed import latest_by_key, merge_feeds, stack
 from signalbox.operators.payloads import well_formed
 from signalbox.plans.board.platforms import platform_changes
 from signalbox.plans.network.stations import LINES, classify_stops, line_roster
-from signalbox.plans.topics.consuming import judge_messages
 from signalbox.plans.topics.feeds import COUNTS, FEEDS, STATIONS
 from signalbox.run import Run
-from signalbox.sources.tables import Data, stream_table
+from signalbox.sources.feeds import read_together
+from signalbox.sources.stored import BatchTable, KeyedTable
+from signalbox.sources.tables import Data, columns_of, stream_table
 from signalbox.sources.topics import read_topic
-from signalbox.streaming.sinks import append_to_table, finish, upsert_to_table
+from signalbox.streaming.sinks import RunningStream, finish, upsert_to_table, write_batches
 
 BOARD_KEY = ("line", "station_id")
 BOARD_FEEDS = ("station", "arrival", "count")
+_QUARANTINED = (*columns_of("broker_log"), "reason", "feed")
 
 
 class MissingTopic(LookupError):
@@ -84,15 +86,16 @@ def status_board(
 
     With ``reset_on_update``, announcing a station empties it: only what came later is shown.
     """
+    return board_of(board_events(feeds), reset_on_update, lines)
+
+
+def board_events(feeds: BoardFeeds) -> DataFrame:
+    """One row per write to the board: a ``station``, a platform's ``change``, or a count."""
     if "entries" in feeds.counts.columns:
         counts = feeds.counts.selectExpr("station_id", "struct(seq, entries) AS total")
-        total = "max(total)"
-    elif reset_on_update:
-        raise ValueError("Only published totals can be reset, not a count of single riders")
     else:
         counts = feeds.counts.selectExpr("station_id", "true AS rider")
-        total = "struct(count(rider) AS entries)"
-    events = stack(
+    return stack(
         feeds.stations.selectExpr(*BOARD_KEY, "struct(seq, station_name, stop_order) AS station"),
         platform_changes(feeds.arrivals).selectExpr(
             *BOARD_KEY, "side", "struct(seq, phase, train_id, train_status) AS change"
@@ -100,6 +103,13 @@ def status_board(
         counts.where("station_id IS NOT NULL"),
     )
 
+
+def board_of(events: DataFrame, reset_on_update: bool, lines: Sequence[str] = LINES) -> DataFrame:
+    """The `status_board` that some `board_events` leave behind."""
+    if reset_on_update and "rider" in events.columns:
+        raise ValueError("Only published totals can be reset, not a count of single riders")
+    total = "struct(count(rider) AS entries)" if "rider" in events.columns else "max(total)"
+
     def cells(line: str) -> Column:
         here = F.col("line") == line
         sides = [F.max(F.when(here & (F.col("side") == side), F.col("change"))) for side in "ab"]
@@ -140,25 +150,75 @@ def status_board_end_to_end(spark: SparkSession, data: Data, run: Run | None = N
     return finish(upsert_to_table(status_board(feeds), run or Run.fresh(spark), "board", BOARD_KEY))
 
 
+class TopicBoard:
+    """Follows the board's raw topics with one subscription, and decodes each message once.
+
+    The table ``cells`` keeps the newest of the `board_events` for each cell of the board. If
+    ``feeds`` has the weather, its newest reading is one more row. Malformed messages go to the
+    table ``quarantine`` and never stop the job. It refuses to start before the station and summary
+    topics exist.
+    """
+
+    CELL = ("station_id", "line", "side")
+
+    def __init__(self, data: Data, run: Run, feeds: Sequence[str] = BOARD_FEEDS):
+        for feed in (STATIONS, COUNTS):
+            if read_topic(run.spark, data, feed.topic).isEmpty():
+                raise MissingTopic(f"Start the job that publishes {feed.topic} first")
+        self.run = run
+        self.messages = read_together(run.spark, data, {n: FEEDS[n] for n in feeds}, streaming=True)
+        self.cells = run.keyed_table("cells", self.CELL, self._events(self.messages).schema)
+
+    def start(
+        self, table: BatchTable | KeyedTable, show: Callable[[int], DataFrame]
+    ) -> RunningStream:
+        """After each batch, commit to ``table`` what ``show`` makes of the cells."""
+        quarantine = self.run.table("quarantine")
+
+        def apply(batch: DataFrame, number: int) -> None:
+            try:
+                self.cells.commit(self._changed_cells(batch.persist(), number), number)
+                malformed = batch.where("reason IS NOT NULL")
+                quarantine.commit(malformed.select(*_QUARANTINED), number)
+            finally:
+                batch.unpersist()
+            table.commit(show(number), number)
+
+        return write_batches(self.messages, self.run, table, apply)
+
+    def _changed_cells(self, batch: DataFrame, number: int) -> DataFrame:
+        held = self.cells.read(before=number)
+        newest = [F.max(name).alias(name) for name in held.columns if name not in self.CELL]
+        both = merge_feeds(held=held, new=self._events(batch)).groupBy(*self.CELL)
+        return both.agg(*newest, F.max("kind").alias("kind")).where("kind = 'new'").drop("kind")
+
+    @staticmethod
+    def _events(messages: DataFrame) -> DataFrame:
+        def decoded(feed: str) -> DataFrame:
+            return messages.where(F.col("feed") == feed).select("seq", f"{feed}_fields.*", "reason")
+
+        events = board_events(BoardFeeds.of_messages({feed: decoded(feed) for feed in BOARD_FEEDS}))
+        if "weather" not in messages.columns:
+            return events
+        return stack(events, well_formed(decoded("weather")).selectExpr("struct(*) AS weather"))
+
+
 def status_board_from_topics(
     spark: SparkSession, data: Data, run: Run | None = None, *, reset_on_update: bool = True
 ) -> DataFrame:
     """Keep the board up to date from the raw station, arrival and summary topics.
 
-    Refuses to start before the station and summary topics exist. Malformed messages go to the
-    table ``quarantine`` and never stop the job.
+    A `TopicBoard` follows the topics, and each batch upserts its stations into the table ``board``.
     """
-    for feed in (STATIONS, COUNTS):
-        if read_topic(spark, data, feed.topic).isEmpty():
-            raise MissingTopic(f"Start the job that publishes {feed.topic} first")
     run = run or Run.fresh(spark)
-    decoded = {name: FEEDS[name].read_all(spark, data, streaming=True) for name in BOARD_FEEDS}
-    board = status_board(BoardFeeds.of_messages(decoded), reset_on_update)
-    malformed = judge_messages(decoded).where("reason IS NOT NULL")
-    return finish(
-        upsert_to_table(board, run, "board", BOARD_KEY),
-        append_to_table(malformed, run, "quarantine"),
-    )
+    topics = TopicBoard(data, run)
+
+    def touched_stations(number: int) -> DataFrame:
+        cells, changed = topics.cells.read(before=number + 1), topics.cells.changes(number)
+        return board_of(cells.join(changed, "station_id", "left_semi"), reset_on_update)
+
+    schema = board_of(topics.cells.read(before=0), reset_on_update).schema
+    return finish(topics.start(run.keyed_table("board", BOARD_KEY, schema), touched_stations))
 
 
 def route_board_messages(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.clock import HOUR, hour_start, shifted
 from signalbox.functions.values import finite
 from signalbox.operators.keyed import latest_by_key, stack
 from signalbox.operators.ordered import slice_evenly
-from signalbox.plans.board.live import BOARD_KEY, BoardFeeds, status_board
+from signalbox.plans.board.live import (
+    BOARD_FEEDS,
+    BOARD_KEY,
+    BoardFeeds,
+    TopicBoard,
+    board_of,
+    status_board,
+)
 from signalbox.plans.board.platforms import PLATFORM, platform_changes
 from signalbox.plans.board.weather import current_weather
 from signalbox.plans.network.stations import classify_stops, line_roster
@@ -17,10 +24,14 @@ from signalbox.plans.ridership.counts import hourly_counts, turnstile_counts
 from signalbox.run import Run
 from signalbox.session import materialize, spread
 from signalbox.sources.tables import Data, read_table
+from signalbox.streaming.sinks import finish
 
 # The lines in the order of the page, with their colours.
 LINE_COLOURS = {"blue": "#1E90FF", "green": "#32CD32", "red": "#DC143C"}
 NO_TRAIN = "---"
+PAGE = """
+    line string, station_id bigint, row_no bigint, colour string, station_name string,
+    train_a string, train_b string, entries bigint, temperature int, weather string"""
 
 
 def board_page(board: DataFrame, weather: DataFrame) -> DataFrame:
@@ -61,6 +72,27 @@ def board_report(spark: SparkSession, data: Data, run: Run | None = None) -> Dat
     return run.table("board_report").add(board_page(status_board(feeds), weather).orderBy("row_no"))
 
 
+def status_page_from_topics(
+    spark: SparkSession, data: Data, run: Run | None = None, *, reset_on_update: bool = True
+) -> DataFrame:
+    """Keep the whole status page live from the raw weather, station, arrival and summary topics.
+
+    A `TopicBoard` follows the topics. A new station moves the rows below it and the weather stands
+    in all, so each batch replaces the current page in the table ``status_page``.
+    """
+    run = run or Run.fresh(spark)
+    topics = TopicBoard(data, run, [*BOARD_FEEDS, "weather"])
+    pages = run.table("status_page", PAGE)
+
+    def page(number: int) -> DataFrame:
+        cells = topics.cells.read(before=number + 1)
+        weather = current_weather(cells.select("weather.*"))
+        return board_page(board_of(cells, reset_on_update), weather).orderBy("row_no")
+
+    finish(topics.start(pages, page))
+    return pages.current()
+
+
 def board_hourly_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Replay history by event time to show the board at the end of every hour that had riders.
 

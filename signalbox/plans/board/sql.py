@@ -62,10 +62,12 @@ STATUS_BOARD_END_TO_END = f"{_VIEWS} SELECT * FROM board"
 
 STATUS_BOARD_FROM_SENSORS = f"""WITH {STATION_VIEWS},
 arrivals AS (
-    SELECT *, if(direction = 'a', 'a', 'b') AS side, lag(station_id) OVER w AS prev_station_id,
-        lag(direction) OVER w AS prev_direction
-    FROM (SELECT DISTINCT * FROM train_positions WHERE COLUMNS(*) IS NOT NULL)
-    WINDOW w AS (PARTITION BY line, train_id ORDER BY ts, seq)),
+    SELECT * REPLACE ((date_trunc('ms', ts), seq) AS seq), if(direction = 'a', 'a', 'b') AS side,
+        NULL::BIGINT AS prev_station_id, NULL::TEXT AS prev_direction
+    FROM (
+        FROM train_positions WHERE COLUMNS(*) IS NOT NULL
+        QUALIFY 1 = row_number()
+            OVER (PARTITION BY line, train_id ORDER BY date_trunc('ms', ts) DESC, seq DESC))),
 entries AS (
     SELECT station_id, unnest(range(riders)) AS rider
     FROM (SELECT DISTINCT * FROM gate_counts WHERE COLUMNS(*) IS NOT NULL)),
