@@ -4,7 +4,7 @@ from signalbox.plans.board import flow, live, pages, platforms, weather
 from signalbox.plans.network import polling, routes, stations, stop_files
 from signalbox.plans.ridership import corrections, counts, demand, models, reports
 from signalbox.plans.risk import assessments, cohorts, customers, enrichment, messages, trends
-from signalbox.plans.topics import consuming, publishing
+from signalbox.plans.topics import archive, audits, consuming, publishing
 from signalbox.plans.trains import movements, predictions, service
 
 SUBJECTS = {
@@ -42,6 +42,7 @@ SUBJECTS = {
         routes.network_components,
         stations.station_table_stream,
         stations.line_roster_stream,
+        stations.publish_line_roster,
         stations.stops_by_line,
         stations.station_reference_audit,
         stop_files.stop_file_violations,
@@ -55,9 +56,14 @@ SUBJECTS = {
         consuming.quarantine_transit_messages,
         consuming.changelog_snapshots,
         consuming.sql_over_topics,
+        consuming.sql_changelog,
+        consuming.continuous_sql_changelog,
         consuming.follow_topic,
         consuming.read_topic_from_latest,
         consuming.topic_offset_gaps,
+        archive.archive_topics,
+        audits.turnstile_summary_audit,
+        audits.json_schema_drift,
         publishing.publish_arrivals,
         publishing.publish_turnstile_entries,
         publishing.publish_weather,
@@ -70,6 +76,7 @@ SUBJECTS = {
         live.route_board_messages,
         live.station_entries_from_summaries,
         pages.board_report,
+        pages.status_page_from_topics,
         pages.board_hourly_snapshots,
         platforms.known_platform_changes,
         platforms.platform_occupancy_stream,
@@ -117,3 +124,22 @@ SUBJECTS = {
 }
 
 JOBS = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
+
+# The jobs that can keep running at an interval.
+CONTINUOUS = {job for name, job in JOBS.items() if name.endswith("_stream")} | {
+    archive.archive_topics,
+    consuming.continuous_sql_changelog,
+    consuming.follow_topic,
+    consuming.read_topic_from_latest,
+    consuming.sql_changelog,
+    corrections.daily_entries_merge,
+    live.status_board_end_to_end,
+    live.status_board_from_topics,
+    pages.status_page_from_topics,
+    polling.poll_table,
+    publishing.forward_to_kafka,
+    publishing.publish_arrivals,
+    publishing.publish_turnstile_entries,
+    publishing.publish_weather,
+    stations.publish_line_roster,
+}

@@ -5,22 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalbox.catalog import JOBS
+from signalbox.catalog import CONTINUOUS, JOBS
 from signalbox.run import Run
 from signalbox.session import build_session, scratch_scope
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import Sources
 
+USUAL_INTERVAL = "10 seconds"
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser for all ``jobs``."""
     parser = argparse.ArgumentParser(prog="signalbox", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_flags(commands.add_parser(name, help=summary, description=description), job)
@@ -35,7 +37,12 @@ def _add_flags(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--output", metavar="FOLDER", required=_writes(job), help="for the tables")
     if _writes(job):
         command.add_argument("--checkpoint", metavar="FOLDER", help="default: OUTPUT/checkpoint")
-        command.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running")
+        command.set_defaults(every=None)
+    if job in CONTINUOUS:
+        about = f"keep running; without a value, every {USUAL_INTERVAL}"
+        command.add_argument(
+            "--every", metavar="INTERVAL", nargs="?", const=USUAL_INTERVAL, help=about
+        )
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
     hints = typing.get_type_hints(job)
@@ -64,8 +71,7 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
 
-def _call(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
-    job = JOBS[given.job]
+def _call(spark: SparkSession, job: Callable, given: argparse.Namespace) -> DataFrame | None:
     sources = Sources(given.data, dict(given.source), dict(given.read_option))
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     if _writes(job):
@@ -75,11 +81,11 @@ def _call(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
     return BatchTable(spark, f"{given.output}/{given.job}").add(result) if given.output else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that ``arguments`` name, and print the first rows of its result."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     spark = build_session(f"signalbox {given.job}")
     with scratch_scope(spark):
-        result = _call(spark, given)
+        result = _call(spark, jobs[given.job], given)
         if result is not None and given.show:
             result.show(given.show, truncate=False)

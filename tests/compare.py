@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalbox.catalog import SUBJECTS
-from signalbox.sources.tables import SCHEMAS
 
 
 def _statement_of(subject: str, job: str) -> str | None:
@@ -31,17 +30,17 @@ STATED = {
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 

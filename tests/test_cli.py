@@ -28,6 +28,22 @@ def test_a_stream_starts_on_a_given_source_and_prints(spark, odd_folder, tmp_pat
     assert stored.count() == len(read_rows(odd_folder, "risk_events"))
 
 
+def test_the_console_prints_the_batch_size_and_as_many_rows_as_asked(odd_folder, tmp_path, capsys):
+    places = ["--data", odd_folder, "--output", str(tmp_path)]
+    cli.main(["risk_score_stream", *places, "--show", "0", "--printed-rows", "33"])
+    printed = capsys.readouterr().out
+    assert f"{len(read_rows(odd_folder, 'risk_events'))} rows" in printed
+    assert "only showing top 33 rows" in printed
+
+
+def test_only_jobs_that_can_keep_running_take_an_interval():
+    parser = cli.build_parser()
+    for job in ("poll_table", "publish_weather", "status_page_from_topics"):
+        assert parser.parse_args([job, "--output", "out", "--every"]).every == "10 seconds"
+    with pytest.raises(SystemExit):
+        parser.parse_args(["board_report", "--output", "out", "--every", "1 minute"])
+
+
 def test_a_report_takes_its_options_and_is_stored(spark, odd_folder, tmp_path):
     job = "busiest_stations_per_day"
     cli.main([job, "--data", odd_folder, "--output", str(tmp_path), "--places", "2"])

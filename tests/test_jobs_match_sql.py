@@ -1,4 +1,4 @@
-"""Each job that has a SQL statement of its result returns exactly that result."""
+"""Each job returns what its SQL statement does, and copes with tables of no row or one."""
 
 from __future__ import annotations
 
@@ -7,24 +7,42 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from signalbox.catalog import JOBS
+from signalbox.plans.board.live import MissingTopic
 from tests.compare import STATED, assert_matches_sql, sample_folder
+from tests.odd_rows import odd_tables, write_tables
+
+FEW_ROWS = {"empty": 0, "single": 1}
+NEED_MORE_THAN_TABLES = ("forward_to_kafka", "load_ridership_csv", "sql_changelog")
+NEED_THEIR_TOPICS = ("status_board_from_topics", "status_page_from_topics")
+CASES = [(name, tables) for name in STATED for tables in ("sample", "odd")] + [
+    (name, tables) for name in JOBS if name not in NEED_MORE_THAN_TABLES for tables in FEW_ROWS
+]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_folder):
+def comparisons(request, spark, odd_folder, tmp_path_factory):
     """The selected comparisons, run side by side: on small input, a job leaves most cores idle."""
     folders = {"sample": sample_folder("sf0.01"), "odd": odd_folder}
+    for tables, count in FEW_ROWS.items():
+        first_rows = {table: rows[:count] for table, rows in odd_tables().items()}
+        folders[tables] = write_tables(tmp_path_factory.mktemp(tables), first_rows)
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folders[tables]), STATED[name], folders[tables])
+        folder = folders[tables]
+        if name in STATED:
+            assert_matches_sql(JOBS[name](spark, folder), STATED[name], folder)
+        elif name in NEED_THEIR_TOPICS:
+            with pytest.raises(MissingTopic):
+                JOBS[name](spark, folder)
+        else:
+            assert len(JOBS[name](spark, folder).collect()) <= 130 * FEW_ROWS[tables]
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(request, comparisons, name, tables):
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_gives_its_result(request, comparisons, name, tables):
     comparisons[request.node].result()
