@@ -198,7 +198,7 @@ class TopicBoard:
             return messages.where(F.col("feed") == feed).select("seq", f"{feed}_fields.*", "reason")
 
         events = board_events(BoardFeeds.of_messages({feed: decoded(feed) for feed in BOARD_FEEDS}))
-        if "weather" not in messages.columns:
+        if "weather_fields" not in messages.columns:
             return events
         return stack(events, well_formed(decoded("weather")).selectExpr("struct(*) AS weather"))
 

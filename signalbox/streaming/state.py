@@ -28,7 +28,7 @@ def unseen(batch: DataFrame, stored: PeriodTable, keys: Sequence[str], number: i
     Copies must agree in the table's time column, and null equals null.
     """
     can_differ = "seq" in batch.columns and "seq" not in keys
-    distinct = first_by_key(batch, keys, ["seq"]) if can_differ else batch.distinct()
+    distinct = first_by_key(batch, keys, ["seq"]) if can_differ else batch.dropDuplicates(keys)
     if number == 0:
         return distinct
     distinct = materialize(distinct)
