@@ -45,7 +45,8 @@ PROSE = frozenset("blockquote p pre".split())
 CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
 # What a block's region adds to its log odds of being content.
 REGION_ODDS = {CONTENT: 3.0, UNMARKED: 0.0, BOILERPLATE: -20.0}
-OUTSIDE_MARKED_CONTENT = -4.0
+# What it adds to lie outside the main container, once markup or a headline confirms that container.
+OUTSIDE_KNOWN_ARTICLE = -4.0
 # The features of a block, with the weights that training starts from and is drawn back to.
 PRIOR_WEIGHTS = {
     "bias": -5.5,
@@ -124,9 +125,11 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def main_text(page: str, weights: np.ndarray, smoothness: float) -> str:
     """The content of one page."""
     blocks, regions, features = _describe(page)
-    main_is_marked = CONTENT in compress(regions, features[:, -1])
-    region_odds = REGION_ODDS | ({UNMARKED: OUTSIDE_MARKED_CONTENT} if main_is_marked else {})
-    odds = features @ weights + [region_odds[region] for region in regions]
+    has = dict(zip(PRIOR_WEIGHTS, features.T > 0))
+    in_main, marked = has["in_main_container"], np.equal(regions, CONTENT)
+    odds = features @ weights + [REGION_ODDS[region] for region in regions]
+    if (in_main & (marked | has["headline"])).any():
+        odds[~in_main & ~marked] += OUTSIDE_KNOWN_ARTICLE
     gains = np.rint(odds * _CAPACITY_UNITS).astype(int).tolist()
     content = source_side(gains, _edges(blocks, regions, smoothness * _CAPACITY_UNITS))
     return " ".join(block.text for block, kept in zip(blocks, content) if kept)
