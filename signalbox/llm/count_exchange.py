@@ -30,16 +30,26 @@ FAN_OUT = 1024
 
 def pack(rows: np.ndarray) -> bytes:
     """Compress a matrix of unsigned numbers, with bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(rows, "<u8").view(np.uint8).reshape(*rows.shape, 8)
-    body = pa.compress(planes.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
-    return np.array(rows.shape, "<i8").tobytes() + body
+    rows = np.ascontiguousarray(rows, "<u8")
+    bits_in_use = np.bitwise_or.reduce(rows, axis=1)
+    planes = _byte_planes(rows)[_byte_planes(bits_in_use[:, None])[..., 0] != 0]
+    header = np.array(rows.shape, "<u8").tobytes() + bits_in_use.tobytes()
+    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The matrix that `pack` was given."""
-    rows, width = np.frombuffer(packed, "<i8", 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[16:], rows * width * 8, "zstd"), np.uint8)
-    return np.stack(list(planes.reshape(rows, 8, width).swapaxes(0, 1)), -1).view("<u8")[..., 0]
+    height, width = np.frombuffer(packed, "<u8", 2).tolist()
+    in_use = np.frombuffer(packed, np.uint8, 8 * height, 16).reshape(height, 8) != 0
+    planes = pa.decompress(packed[16 + 8 * height :], in_use.sum() * width, "zstd", asbytes=True)
+    rows = np.zeros((height, width), "<u8")
+    _byte_planes(rows)[in_use] = np.frombuffer(planes, np.uint8).reshape(-1, width)
+    return rows
+
+
+def _byte_planes(rows: np.ndarray) -> np.ndarray:
+    """A view by row, significance and column."""
+    return rows.view(np.uint8).reshape(*rows.shape, 8).swapaxes(1, 2)
 
 
 def corpus_totals(lists: DataFrame, shards: int, fan_out: int = FAN_OUT) -> DataFrame:

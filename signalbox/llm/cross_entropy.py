@@ -8,7 +8,7 @@ the corpus's vocabulary and one smoothing, and background counts are scaled to t
     P(w)     = (count(w) + 1) / (tokens + vocabulary)
 
 Neither model is pruned, broadcast or collected. The corpus is stored as chunks of word numbers, and
-each chunk fetches the corpus-wide counts of just its own words and word pairs.
+each chunk fetches the corpus-wide counts of just its own words and word pairs. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.columns import doc_id
@@ -29,40 +30,44 @@ from signalbox.llm.count_exchange import FAN_OUT, LISTS, corpus_totals, pack, re
 from signalbox.llm.text_arrays import bounds_of, hash_tuples, pieces, words
 from signalbox.session import materialize
 
-_CHUNKS = """
-    doc_id array<long>, in_target array<boolean>, n_tokens array<long>, vocabulary array<long>,
-    codes binary, tokens long, target_tokens long"""
+_CHUNKS = "doc_id array<long>, n_tokens array<long>, vocabulary array<long>, codes binary"
 _LOSSES = "doc_id long, in_target boolean, n_tokens long, target double, background double"
 # The token that ends each document, and is the context of the next one's first word.
 _BOUNDARY = 0
+# An n-gram is known by 56 bits of its hash. Of a trillion, one in 70,000 shares them with another.
+_KEY_BITS = np.uint64(2**64 - 2**8)
 
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column,
+    target: DataFrame,
     strength: float = 500.0,
     tokens_per_chunk: int = 1_000_000,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each row of ``docs`` (``doc_id, text``); the lower, the more like the target.
 
-    Returns ``doc_id, in_target, n_tokens``, the bits per token under each model as
-    ``target_bits`` and ``background_bits``, and their difference as ``score``. Tokens are the
-    lower-cased words of the whole text and a closing boundary. The token being scored is left out
-    of the counts, so that being in the target earns a document nothing by itself.
+    ``target`` has the ``doc_id`` of the documents that show what is wanted. Returns ``doc_id,
+    in_target, n_tokens``, the bits per token under each model as ``target_bits`` and
+    ``background_bits``, and their difference as ``score``. Tokens are the lower-cased words of the
+    whole text and a closing boundary. The token being scored is left out of the counts, so that
+    being in the target earns a document nothing by itself.
 
     Every row is counted and scored, also with a null or repeated id. A null or empty text is the
-    boundary alone, and a null ``in_target`` is false. Without target rows both models are uniform
+    boundary alone, and a null id is not in the target. Without target rows both models are uniform
     and all scores 0. An empty table gives an empty result. Other columns are ignored.
     ``tokens_per_chunk`` and ``fan_out`` set the size of tasks and do not change the result.
     """
-    rows = docs.select(doc_id(), F.coalesce(in_target, F.lit(False)).alias("in_target"), "text")
-    chunks = rows.mapInArrow(partial(_chunks, tokens_per_chunk), _CHUNKS)
+    chunks = docs.select(doc_id(), "text").mapInArrow(partial(_chunks, tokens_per_chunk), _CHUNKS)
     chunks = materialize(chunks.withColumn("asker", F.monotonically_increasing_id()))
-    tokens, target_tokens = chunks.agg(F.sum("tokens"), F.sum("target_tokens")).first()
+    members = chunks.select("asker", F.inline(F.arrays_zip("doc_id", "n_tokens")))
+    wanted = materialize(members.join(target.select(doc_id()), "doc_id", "left_semi"))
+    tokens, target_tokens = (rows.agg(F.sum("n_tokens")).first()[0] for rows in (members, wanted))
     vocabulary = chunks.select(F.explode("vocabulary")).distinct().count()
     models = _Models(tokens or 1, target_tokens or 0, vocabulary, strength)
 
+    target_ids = wanted.groupBy("asker").agg(F.collect_set("doc_id").alias("target_ids"))
+    chunks = chunks.join(target_ids, "asker", "left")
     shards = math.ceil(models.tokens / tokens_per_chunk)
     answers = corpus_totals(chunks.mapInArrow(_own_counts, LISTS), shards, fan_out)
 
@@ -98,13 +103,15 @@ def _chunks(tokens_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _chunk(rows: pa.RecordBatch, tokens: np.ndarray) -> pa.RecordBatch:
     coded = pa.array(tokens.view(np.int64)).dictionary_encode()
-    lists = {**dict(zip(rows.column_names, rows.columns)), "vocabulary": coded.dictionary}
+    # Frequent words get the low codes, which compress best.
+    codes = coded.indices.to_numpy()
+    by_frequency = np.argsort(-np.bincount(codes))
+    vocabulary = coded.dictionary.take(by_frequency)
+    lists = dict(zip(rows.column_names, rows.columns), vocabulary=vocabulary)
     return pa.record_batch(
         {
             **{name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()},
-            "codes": [pack(coded.indices.to_numpy()[None])],
-            "tokens": [len(tokens)],
-            "target_tokens": [rows["n_tokens"].filter(rows["in_target"]).to_numpy().sum()],
+            "codes": [pack(np.argsort(by_frequency)[None, codes])],
         }
     )
 
@@ -118,31 +125,39 @@ class _Grams(NamedTuple):
     in_target: np.ndarray
 
 
+def _documents(chunk: pa.Table | pa.RecordBatch) -> dict[str, pa.Array]:
+    ids, n_tokens = chunk["doc_id"][0].values, chunk["n_tokens"][0].values
+    in_target = pc.is_in(ids, pc.list_flatten(chunk["target_ids"]))
+    return {"doc_id": ids, "in_target": in_target, "n_tokens": n_tokens}
+
+
 def _grams(chunk: pa.Table | pa.RecordBatch) -> _Grams:
-    vocabulary, in_target, n_tokens = (
-        chunk[name][0].values.to_numpy(zero_copy_only=False)
-        for name in ("vocabulary", "in_target", "n_tokens")
-    )
-    vocabulary = vocabulary.view(np.uint64)
+    vocabulary = chunk["vocabulary"][0].values.to_numpy().view(np.uint64)
     codes = unpack(chunk["codes"][0].as_py())[0].view(np.int64)
-    tokens = vocabulary[codes]
-    pairs = hash_tuples(np.roll(tokens, 1), tokens)
-    keys, places = np.unique(np.concatenate([vocabulary, pairs]), return_inverse=True)
-    return _Grams(keys, places[codes], places[len(vocabulary) :], np.repeat(in_target, n_tokens))
+    grams = hash_tuples(vocabulary[np.roll(codes, 1)], vocabulary[codes])
+    grams = np.concatenate([vocabulary, grams]) & _KEY_BITS
+    keys, places = np.unique(grams, return_inverse=True)
+    documents = _documents(chunk)
+    in_target = np.repeat(np.asarray(documents["in_target"]), documents["n_tokens"])
+    return _Grams(keys, places[codes], places[len(vocabulary) :], in_target)
 
 
 def _own_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        grams = _grams(chunk)
-        places = np.stack([grams.word, grams.pair])
-        counts = [
-            np.bincount(counted.ravel(), minlength=len(grams.keys)).astype(np.uint64)
-            for counted in (places[:, grams.in_target], places)
-        ]
-        counted = pack(np.stack([grams.keys, *counts]))
+        counted = pack(_counted(_grams(chunk)))
         yield pa.record_batch({"asker": chunk["asker"], "counted": [counted]})
 
 
+def _counted(grams: _Grams) -> np.ndarray:
+    """The keys, their counts in the target, and their counts in all."""
+    counted = np.zeros((3, len(grams.keys)), np.int64)
+    counted[0] = grams.keys.view(np.int64)
+    for places in (grams.word, grams.pair):
+        counted[1] += np.bincount(places[grams.in_target], minlength=len(grams.keys))
+        counted[2] += np.bincount(places, minlength=len(grams.keys))
+    return counted.view(np.uint64)
+
+
 @dataclass(frozen=True)
 class _Models:
     tokens: int
@@ -152,8 +167,7 @@ class _Models:
 
     def score(self, chunk: pa.Table, totals: np.ndarray) -> pa.Table:
         """The summed loss in bits of each document of a chunk, under both models."""
-        grams = _grams(chunk)
-        rows = {name: chunk[name][0].values for name in ("doc_id", "in_target", "n_tokens")}
+        grams, rows = _grams(chunk), _documents(chunk)
         firsts = bounds_of(rows["n_tokens"].to_numpy())[:-1]
         for name, counts, own, scale in (
             ("target", totals[0], grams.in_target, 1.0),

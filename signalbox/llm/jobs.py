@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.llm.bloom import FilteredTable
 from signalbox.llm.cross_entropy import cross_entropy_difference
 from signalbox.llm.decontamination import find_contamination
 from signalbox.llm.inner_products import quantised, top_inner_products
@@ -50,10 +49,8 @@ def read_corpus(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Score how much more each document reads like those labelled good than like the corpus."""
-    good = read_corpus(spark, data, "labels").where("quality = 1").selectExpr("doc_id AS key")
-    docs = read_corpus(spark, data, "documents").select("doc_id", "text")
-    labelled = FilteredTable(good.distinct()).attach(docs, F.col("doc_id"), "good")
-    return cross_entropy_difference(labelled, F.col("good").isNotNull())
+    good = read_corpus(spark, data, "labels").where("quality = 1")
+    return cross_entropy_difference(read_corpus(spark, data, "documents"), good)
 
 
 def url_verdicts(spark: SparkSession, data: Data, blocklist: DataFrame | None = None) -> DataFrame:

@@ -47,17 +47,18 @@ def by_counting(rows: list[tuple], strength: float) -> list[tuple]:
 
 @pytest.mark.parametrize("tasks", [{}, {"tokens_per_chunk": 700, "fan_out": 4}])
 def test_scores_equal_plain_counting_with_and_without_relays(spark, tasks):
-    scores = cross_entropy_difference(documents(spark, ROWS), F.col("doc_id") % 2 == 1, 5, **tasks)
+    docs = documents(spark, ROWS)
+    scores = cross_entropy_difference(docs, docs.where("nvl(doc_id, 1) % 2 = 1"), 5, **tasks)
     assert_rows(scores, by_counting(ROWS, 5))
 
 
 def test_without_a_target_all_scores_are_zero(spark):
-    scores = cross_entropy_difference(documents(spark, ROWS[:3]), F.lit(False))
+    scores = cross_entropy_difference(documents(spark, ROWS[:3]), documents(spark, []))
     assert_rows(scores.select("doc_id", "score"), [(n, 0.0) for n in range(3)])
 
 
 def test_an_empty_table_has_no_scores(spark):
-    assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
+    assert cross_entropy_difference(documents(spark, []), documents(spark, ROWS)).collect() == []
 
 
 def test_junk_scores_far_above_good_documents(spark):
