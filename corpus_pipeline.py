@@ -24,9 +24,15 @@ from signalbox.session import materialize_only
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, null and empty ones too."""
+    """Drop the documents that are in none of the corpus's languages, null and empty ones too.
+
+    The languages are learned from the column ``lang``. If that is null throughout, all rows stay.
+    """
+    model = fit_text_model(docs)
+    if not model.languages:
+        return docs
     evidence = document_evidence(docs, document_key().alias("key"))
-    languages = identify_languages(evidence, fit_text_model(docs), ["key"])
+    languages = identify_languages(evidence, model, ["key"])
     rejected = FilteredTable(languages.where("NOT accepted").select("key").distinct())
     return rejected.without(docs, document_key())
 
