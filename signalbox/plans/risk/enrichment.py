@@ -22,7 +22,7 @@ from signalbox.run import Run
 from signalbox.session import materialize
 from signalbox.sources.stored import REMOVED
 from signalbox.sources.tables import Data, read_table, stream_table
-from signalbox.streaming.sinks import append_to_topic, finish, publish_numbered, write_batches
+from signalbox.streaming.sinks import append_to_topic, finish, write_batches
 from signalbox.streaming.state import join_salts, remember
 
 ENRICHED_TOPIC = "risk.scores.enriched.v1"
@@ -71,7 +71,7 @@ def risk_join_stream(
         customer_birth_years(stream_table(spark, data, "store_changes")),
         join_salts(run, sample, "customer", least=salts),
     )
-    published = finish(publish_numbered(_as_messages(pairs), run, topic))
+    published = finish(append_to_topic(_as_messages(pairs), run, topic))
     return decode_json(published, ENRICHED_SCORE).selectExpr(
         "string(msg_key) AS msg_key", "customer", "score", "email", "birthYear AS birth_year"
     )
@@ -92,9 +92,9 @@ def risk_with_current_customer_stream(
     enriched = scores.where("customer IS NOT NULL AND score IS NOT NULL").join(
         snapshot.current(), F.col("customer") == F.col("email"), "left"
     )
-    published = finish(append_to_topic(_as_messages(enriched), run, topic))
-    return decode_json(published, ENRICHED_SCORE).selectExpr(
-        "seq", "customer", "score", "birthYear AS birth_year"
+    messages = _as_messages(enriched).withColumnRenamed("seq", "score_seq")
+    return decode_json(finish(append_to_topic(messages, run, topic)), ENRICHED_SCORE).selectExpr(
+        "score_seq AS seq", "customer", "score", "birthYear AS birth_year"
     )
 
 

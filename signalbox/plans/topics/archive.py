@@ -11,7 +11,7 @@ from signalbox.plans.topics.publishing import with_hex
 from signalbox.run import Run
 from signalbox.sources.stored import PeriodTable
 from signalbox.sources.tables import Data, Sources
-from signalbox.sources.topics import read_topic_pattern
+from signalbox.sources.topics import MESSAGE_IDENTITY, read_topic_pattern
 from signalbox.streaming.sinks import append_unseen, finish
 
 
@@ -36,7 +36,7 @@ def archive_topics(
     messages = read_topic_pattern(spark, data, pattern, streaming=True)
     messages = messages.withColumn("archive_day", utc_day("received_at"))
     archive = _archive(run, messages.schema)
-    finish(append_unseen(messages, run, archive, ["topic", "seq"]))
+    finish(append_unseen(messages, run, archive, MESSAGE_IDENTITY))
     if compact:
         archive.compact()
     return with_hex(archive.read()).select(

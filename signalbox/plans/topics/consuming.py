@@ -27,7 +27,7 @@ from signalbox.sources.feeds import Feed, declared_feeds, query_feeds
 from signalbox.sources.quarantine import sort_out
 from signalbox.sources.stored import BatchTable
 from signalbox.sources.tables import Data, Sources, columns_of, read_table
-from signalbox.sources.topics import read_topic, subscribe
+from signalbox.sources.topics import MESSAGE_IDENTITY, read_topic, subscribe
 from signalbox.streaming.sinks import append_unseen, finish, write_changelog
 
 MORNING_SHIFT_START = "2024-02-26T07:30:00Z"
@@ -195,7 +195,7 @@ def follow_topic(
     else:
         stream = _past_history(sources, run, topic, at)
     copies = run.period_table("messages", stream.schema, at="received_at")
-    return finish(append_unseen(stream, run, copies, ["seq"]))
+    return finish(append_unseen(stream, run, copies, MESSAGE_IDENTITY))
 
 
 def _seeking(spark: SparkSession, sources: Sources, at: str | None) -> Sources:

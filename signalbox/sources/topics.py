@@ -22,6 +22,8 @@ from signalbox.sources.tables import Data, open_table
 
 TOPIC_LOG = "topics"
 NAME_SLOT = "{}"
+# What a redelivery repeats. Messages of separate logs may share a `seq`, but not all of this.
+MESSAGE_IDENTITY = ("seq", "topic", "partition_id", "received_at")
 # Topics whose order matters only per key are written, and so forwarded, in this many partitions.
 KEYED_PARTITIONS = 64
 # The low bits of a `numbered` message's `seq` count within its batch.

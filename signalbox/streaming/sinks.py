@@ -19,7 +19,6 @@ from signalbox.run import Run
 from signalbox.session import is_local, scratch_scope, shuffle_partitions
 from signalbox.sources import folders
 from signalbox.sources.stored import BatchTable, KeyedTable, PeriodTable
-from signalbox.sources.tables import SCHEMAS
 from signalbox.sources.topics import KEYED_PARTITIONS, TOPIC_LOG, addressed, numbered, write_topic
 from signalbox.streaming.state import unseen
 
@@ -62,16 +61,11 @@ def append_to_table(stream: DataFrame, run: Run, name: str) -> RunningStream:
     return write_batches(stream, run, run.table(name, stream.schema))
 
 
-def append_to_topic(messages: DataFrame, run: Run, topic: str) -> RunningStream:
-    """Append a stream of encoded messages, each under its input row's ``seq``, to one topic."""
-    return append_to_table(addressed(messages, topic, KEYED_PARTITIONS), run, TOPIC_LOG)
-
-
-def publish_numbered(
+def append_to_topic(
     messages: DataFrame, run: Run, topic: str, mode: str = "append"
 ) -> RunningStream:
     """Append a stream of encoded messages to one topic, each under a new ``seq``."""
-    log = run.table(TOPIC_LOG, SCHEMAS["broker_log"])
+    log = run.table(TOPIC_LOG, addressed(numbered(messages, 0), topic).schema)
 
     def publish(batch: DataFrame, number: int) -> None:
         write_topic(numbered(batch, number), log, number, topic, KEYED_PARTITIONS)
@@ -120,7 +114,7 @@ def write_changelog(
 
     A key changes at most once per batch, so replaying its highest ``seq`` rebuilds the table.
     """
-    return publish_numbered(encode_json(stream, key, fields), run, topic, mode="update")
+    return append_to_topic(encode_json(stream, key, fields), run, topic, mode="update")
 
 
 def repeat(run: Run, action: Callable[[], object]) -> None:

@@ -40,9 +40,8 @@ def unseen(batch: DataFrame, stored: PeriodTable, keys: Sequence[str], number: i
 
 def remember(batch: DataFrame, stored: PeriodTable, keys: Sequence[str], number: int) -> DataFrame:
     """Add the `unseen` rows of a batch to ``stored``, and return them."""
-    fresh = materialize(unseen(batch, stored, keys, number))
-    stored.commit(fresh, number)
-    return fresh
+    stored.commit(unseen(batch, stored, keys, number), number)
+    return stored.read([number])
 
 
 class Timeline:

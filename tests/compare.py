@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,17 @@ def sample_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def side_by_side(request, check: Callable[..., None]) -> Iterator[dict]:
+    """For a fixture: a future of ``check`` on the parameters of each selected test that uses it.
+
+    On small input, a single job leaves most cores idle.
+    """
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test: pool.submit(check, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:

@@ -62,6 +62,7 @@ def test_a_late_sighting_never_moves_a_train_back(spark, tmp_path, run):
     "name",
     [
         "risk_join_stream",
+        "risk_with_current_customer_stream",
         "turnstile_summary_stream",
         "publish_turnstile_entries",
         "publish_weather",

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from signalbox.catalog import JOBS
 from signalbox.plans.board.live import MissingTopic
-from tests.compare import STATED, assert_matches_sql, sample_folder
+from tests.compare import STATED, assert_matches_sql, sample_folder, side_by_side
 from tests.odd_rows import odd_tables, write_tables
 
 FEW_ROWS = {"empty": 0, "single": 1}
@@ -21,7 +19,6 @@ CASES = [(name, tables) for name in STATED for tables in ("sample", "odd")] + [
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_folder, tmp_path_factory):
-    """The selected comparisons, run side by side: on small input, a job leaves most cores idle."""
     folders = {"sample": sample_folder("sf0.01"), "odd": odd_folder}
     for tables, count in FEW_ROWS.items():
         first_rows = {table: rows[:count] for table, rows in odd_tables().items()}
@@ -37,10 +34,7 @@ def comparisons(request, spark, odd_folder, tmp_path_factory):
         else:
             assert len(JOBS[name](spark, folder).collect()) <= 130 * FEW_ROWS[tables]
 
-    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)

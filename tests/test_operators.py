@@ -142,8 +142,9 @@ def test_components_of_long_paths_and_a_hub_in_small_blocks(spark):
     assert_rows(connected_components(nodes, edges, edges_per_block=120), wanted)
 
 
-@pytest.mark.parametrize("edges_per_block", [40, 1000])
-def test_shortest_paths_equal_repeated_relaxation(spark, edges_per_block):
+@pytest.mark.parametrize("edges_per_block", [100, 1000])
+def test_shortest_paths_equal_repeated_relaxation(spark, monkeypatch, edges_per_block):
+    monkeypatch.setattr("signalbox.operators.graph.PASSES_PER_FOLD", 3)
     draw = random.Random(5)
     line = draw.sample(range(10_000), 400)
     links = [(a, b, draw.randrange(3), place) for place, (a, b) in enumerate(zip(line, line[1:]))]

@@ -24,7 +24,7 @@ from signalbox.sources.tables import stream_table
 from signalbox.streaming.sinks import upsert_to_table
 from signalbox.streaming.state import join_salts
 from tests import wire
-from tests.compare import STATED, assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.compare import STATED, assert_matches_sql, assert_rows, rows_of, run_sql, side_by_side
 from tests.deliveries import TABLES, deliver, in_three_batches_with_a_failure
 from tests.odd_rows import FRIDAY, read_rows, write_tables
 from tests.replay import board_by_replay
@@ -38,10 +38,22 @@ def few_state_partitions(settings):
     settings("spark.sql.shuffle.partitions", "2")
 
 
+@pytest.fixture(scope="module")
+def recoveries(request, spark, tmp_path_factory):
+    session, scratch = spark.newSession(), tmp_path_factory.mktemp("recoveries")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def recover(name: str) -> None:
+        folder, run = scratch / name, Run.under(session, str(scratch / name / "run"))
+        result = in_three_batches_with_a_failure(JOBS[name], folder, run)
+        assert_matches_sql(result, STATED[name], str(folder))
+
+    yield from side_by_side(request, recover)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_equals_batch_after_a_failure(tmp_path, run, name):
-    result = in_three_batches_with_a_failure(JOBS[name], tmp_path, run)
-    assert_matches_sql(result, STATED[name], str(tmp_path))
+def test_stream_equals_batch_after_a_failure(request, recoveries, name):
+    recoveries[request.node].result()
 
 
 def test_copies_of_an_arrival_are_recognised_across_restarts(tmp_path, run):

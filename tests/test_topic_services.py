@@ -55,7 +55,7 @@ def test_the_page_recovers_and_follows_a_batch_of_weather_alone(tmp_path, run):
     assert_rows(page, page_by_replay(folder))
     with kept_running(status_page_from_topics, folder, run) as query:
         value = wire.encode(wire.WEATHER, -12.9, "partly_cloudy")
-        reading = (10**9, "transit.weather.v1", 0, 10**9, FRIDAY, None, value)
+        reading = (2**62, "transit.weather.v1", 0, 10**9, FRIDAY, None, value)
         write_tables(tmp_path, {"broker_log": [reading]}, part=3)
         query.processAllAvailable()
         page = run.table("status_page").current()
@@ -92,7 +92,7 @@ def test_a_caller_declares_views_and_keys(spark, tmp_path):
 
 def test_the_archive_recovers_compacts_only_grown_days_and_can_be_replayed(spark, tmp_path, run):
     before = set(in_three_batches_with_a_failure(archive_topics, tmp_path, run, LOG).inputFiles())
-    later = (10**9, "other", 0, 0, FRIDAY + timedelta(days=30), b"", None)
+    later = (2**62, "other", 0, 0, FRIDAY + timedelta(days=30), b"", None)
     folder = write_tables(tmp_path, {"broker_log": [later, LOG["broker_log"][0]]}, part=3)
     archive = archive_topics(spark, folder, run)
     wanted = [
