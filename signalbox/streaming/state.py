@@ -14,7 +14,7 @@ from signalbox.operators.joins import skew_join
 from signalbox.operators.keyed import first_by_key, stack
 from signalbox.run import Run
 from signalbox.session import materialize, shuffle_partitions
-from signalbox.sources.stored import BatchTable, PeriodTable
+from signalbox.sources.stored import BatchTable, KeyedTable, PeriodTable
 
 PIECES_PER_PARTITION = 4
 FEWEST_SALTS = 4
@@ -61,7 +61,8 @@ class Timeline:
         ends = StructType([schema[key] for key in keys])
         ends.add("last", StructType([schema[name] for name in self.details]))
         ends.add("periods", ArrayType(LongType()))
-        self.ends = run.keyed_table(f"{name}_ends", keys, ends)
+        # Every batch reads this table whole, so its changes are folded early.
+        self.ends = KeyedTable(run.spark, f"{run.output}/{name}_ends", keys, ends, snapshot_every=4)
 
     def extend(self, batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns its new rows, and stored ones among which are their neighbours."""
