@@ -4,7 +4,8 @@ Items and documents are reduced to `templates`, and their windows of a few token
 Windows at one offset between item and document make an occurrence, which counts only if its slots
 are filled consistently: what the item repeats, the document repeats, and the item's different names
 stay different. Tasks first test windows against a Bloom filter of bounded size, so only likely
-matches are shuffled and neither the benchmark nor the corpus has to fit anywhere.
+matches are shuffled and neither the benchmark nor the corpus has to fit anywhere. What many items
+have in common is matched once for them all, by `shared_wording`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.bloom import FilteredTable
 from signalbox.llm.columns import document_key
+from signalbox.llm.shared_wording import VIEW, join_windows
 from signalbox.llm.templates import KIND_MASK, NUMBER, tokenise
 from signalbox.llm.text_arrays import hash_windows, list_column, pieces
 from signalbox.session import materialize, materialize_only
@@ -33,12 +35,14 @@ _WINDOWS = "templated boolean, window long, position long, n_tokens long, slots
 class Overlap:
     """A document holds an item if windows of ``window`` tokens cover ``min_tokens`` of the item's
     tokens, or the share ``min_share`` of them. A shorter item must match whole, and one of fewer
-    than ``shortest_item`` tokens is too common a phrase to look for."""
+    than ``shortest_item`` tokens is too common a phrase to look for. Wording that the benchmark has
+    ``shared_from`` times or more is matched through one of the items that have it."""
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
     shortest_item: int = 5
+    shared_from: int = 8
 
 
 def find_contamination(
@@ -48,7 +52,8 @@ def find_contamination(
 
     Returns ``doc_id, contaminated, n_items`` and, for the item covered best, ``item_id``,
     ``coverage`` and whether it was ``reparameterised``. Ties go to an unchanged copy, then to the
-    lowest item. A template window needs as many words as slots, so that a list of numbers matches
+    lowest item. Items that are found only through the same shared wording count as one in
+    ``n_items``. A template window needs as many words as slots, so that a list of numbers matches
     only itself.
 
     Whole texts are searched, and null and empty ones on either side match nothing. Every document
@@ -98,7 +103,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     per_width = dict(wanted.groupBy(F.size("item_slots")).count().collect())
     sieve = _window_filter(wanted, sum(per_width.values()))
     likely = _windows(docs.select(document_key().alias("key"), "text"), list(per_width), sieve)
-    return likely.drop("n_tokens").join(wanted.hint("shuffle_hash"), ["templated", "window"])
+    return join_windows(likely.drop("n_tokens"), wanted, overlap.shared_from)
 
 
 def _window_filter(windows: DataFrame, count: int) -> np.ndarray:
@@ -151,10 +156,10 @@ def _windows(texts: DataFrame, widths: Sequence[int], sieve: np.ndarray | None =
 
 
 def _held_items(matches: DataFrame, overlap: Overlap) -> DataFrame:
-    """Per document, item and form, the ``coverage`` by consistent occurrences, if it is enough."""
+    """Per document and view, the ``coverage`` by consistent occurrences, if it is enough."""
     fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["slots"] != 0)
     covered = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
-    pair = ["key", "item", "templated", "n_tokens"]
+    pair = ["key", *VIEW, "n_tokens"]
     occurrences = matches.groupBy(*pair, F.col("position") - F.col("item_position")).agg(
         _union(covered).alias("covered"), _union(fillings).alias("fillings")
     )

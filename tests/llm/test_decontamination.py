@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from signalbox.llm.decontamination import drop_contaminated, find_contamination
+import random
+
+from signalbox.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from signalbox.llm.jobs import benchmark_contamination, read_corpus
-from tests.compare import assert_rows, sample_folder
+from signalbox.llm.shared_wording import join_windows
+from tests.compare import assert_rows, rows_of, sample_folder
 from tests.llm.corpus import documents, prose, table
 
 QUESTION = (
@@ -56,6 +59,41 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if cases[row[1]] == CLEAN])
 
 
+def test_shared_wording_gets_the_verdicts_of_the_plain_join(spark):
+    draw = random.Random(4)
+
+    def question() -> str:
+        one, other = draw.sample(["Ana", "Ben", "Kim", "Jo"], 2)
+        amounts = (f"{draw.randrange(2, 9)} kg" for _ in range(2))
+        return QUESTION.format(one, other, *amounts, draw.choice([one, "Lee"]), other)
+
+    texts = [f"{prose('prompt', 15)} {prose(n % 3, 9)} {prose(n + 9, n % 20)}" for n in range(90)]
+    texts += [f"{prose(n + 200, 3 + n)} {prose('closing', 11)}" for n in range(20)]
+    texts += [question() for _ in range(70)]
+    quoted = [*texts[::3], *(question() for _ in range(20)), prose("prompt", 15)]
+    for words in (draw.choice(texts).split() for _ in range(200)):
+        first = draw.randrange(len(words) - 8)
+        quoted.append(" ".join(words[first : first + draw.randrange(8, 24)]))
+    docs = documents(spark, enumerate(f"{prose(-n, n % 7)} {q}" for n, q in enumerate(quoted)))
+    benchmark = table(spark, enumerate(texts), BENCHMARK)
+
+    unshared = Overlap(shared_from=10**6)
+    plain = find_contamination(docs, benchmark, unshared).drop("n_items").toArrow()
+    assert 100 < sum(plain["contaminated"].to_pylist()) < len(quoted) - 50
+    assert_rows(find_contamination(docs, benchmark).drop("n_items"), rows_of(plain))
+
+
+def test_a_shared_window_is_matched_once_per_document(spark):
+    def windows(owner: str, count: int, own: str):
+        each = f"posexplode(array(-1, {own})) AS ({owner}_position, window)"
+        return spark.range(count).selectExpr(f"id AS {owner}", "false AS templated", each)
+
+    wanted = windows("item", 500, "id").selectExpr("*", "9 AS n_tokens", "array(0L) AS item_slots")
+    matches = join_windows(windows("key", 1000, "id + 499"), wanted, 8)
+    quoting = [(key, 0, -1) for key in range(1000)]
+    assert_rows(matches.select("key", "item", "window"), [*quoting, (0, 499, -1), (0, 499, 499)])
+
+
 def test_empty_tables(spark):
     found = find_contamination(documents(spark, [(1, LONG)]), table(spark, [], BENCHMARK))
     assert_rows(found.drop("coverage"), [(1, *CLEAN)])
