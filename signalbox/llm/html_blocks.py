@@ -30,6 +30,10 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+# Words in class, id and role that mark an advert, even one within a line of text.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement adverts sponsored".split()
+)
 # Elements whose end tag may be left out, by the start tags that then end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
@@ -108,9 +112,11 @@ class _Reader:
                 self.close(inside)
         _, element, hidden, linked = self.stack[-1]
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        if tag not in INLINE:
-            named = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            names = frozenset(map(str.lower, _NAME_PART.findall(named)))
+        named = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        names = frozenset(map(str.lower, _NAME_PART.findall(named)))
+        if tag in INLINE:
+            hidden = hidden or not names.isdisjoint(ADVERT_NAMES)
+        else:
             element = Element(tag, names, element, element.depth + 1)
             self.elements.append(element)
         hides = "hidden" in values or "style" in values and _INVISIBLE_STYLE.search(values["style"])

@@ -13,7 +13,6 @@ on pages that do not.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,27 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm.html_blocks import Block, Element, split_page
+from signalbox.llm.html_blocks import Element
 from signalbox.llm.min_cut import source_side
+from signalbox.llm.page_layout import BOILERPLATE, CONTENT, UNMARKED, Layout, read_layout
 from signalbox.llm.text_arrays import list_column, pieces
 
-# Tags, and words in class, id and role, with which pages mark their regions.
-BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply respond share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_TAGS = frozenset("article main".split())
-CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Words that make a name such as "has-sidebar" describe a layout, not a region.
-LAYOUT_NAMES = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("blockquote p pre".split())
 
-CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
 # What a block's region adds to its log odds of being content.
 REGION_ODDS = {CONTENT: 3.0, UNMARKED: 0.0, BOILERPLATE: -20.0}
 # What it adds to lie outside the main container, once markup or a headline confirms that container.
@@ -114,31 +100,29 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 1000) -> np.ndarray:
 
 def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for page in (page.as_py() for batch in batches for page in batch["html"]):
-        _, regions, features = _describe(page)
-        marked = np.flatnonzero(regions)
+        layout = read_layout(page)
+        marked = np.flatnonzero(layout.regions)
         marked = marked[:: 1 + len(marked) // BLOCKS_PER_TRAINING_PAGE]
-        examples = np.column_stack([features, np.equal(regions, CONTENT)])[marked]
+        examples = np.column_stack([_features(layout), np.equal(layout.regions, CONTENT)])[marked]
         yield pa.record_batch({"example": list_column(examples)})
 
 
 def main_text(page: str, weights: np.ndarray, smoothness: float) -> str:
     """The content of one page."""
-    blocks, regions, features = _describe(page)
+    layout = read_layout(page)
+    features = _features(layout)
     has = dict(zip(PRIOR_WEIGHTS, features.T > 0))
-    in_main, marked = has["in_main_container"], np.equal(regions, CONTENT)
-    odds = features @ weights + [REGION_ODDS[region] for region in regions]
+    in_main, marked = has["in_main_container"], np.equal(layout.regions, CONTENT)
+    odds = features @ weights + [REGION_ODDS[region] for region in layout.regions]
     if (in_main & (marked | has["headline"])).any():
         odds[~in_main & ~marked] += OUTSIDE_KNOWN_ARTICLE
     gains = np.rint(odds * _CAPACITY_UNITS).astype(int).tolist()
-    content = source_side(gains, _edges(blocks, regions, smoothness * _CAPACITY_UNITS))
-    return " ".join(block.text for block, kept in zip(blocks, content) if kept)
+    content = source_side(gains, _edges(layout, smoothness * _CAPACITY_UNITS))
+    return " ".join(block.text for block, kept in zip(layout.blocks, content) if kept)
 
 
-def _describe(page: str) -> tuple[list[Block], list[int], np.ndarray]:
-    """A page's blocks, the region of each, and their features in the order of `PRIOR_WEIGHTS`."""
-    blocks, elements = split_page(page)
-    region = _regions(blocks, elements)
-    main = _main_container(blocks, elements, region)
+def _features(layout: Layout) -> np.ndarray:
+    """A row for each block, in the order of `PRIOR_WEIGHTS`."""
     features = [
         (
             1.0,
@@ -149,77 +133,24 @@ def _describe(page: str) -> tuple[list[Block], list[int], np.ndarray]:
             block.element.tag in HEADINGS,
             block.element.tag == "h1",
             "©" in block.text,
-            block.element in main,
+            in_main,
         )
-        for block in blocks
+        for block, in_main in zip(layout.blocks, layout.in_main)
     ]
-    matrix = np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS))
-    return blocks, [region[block.element] for block in blocks], matrix
-
-
-def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element | None, int]:
-    """What its own and its ancestors' markup calls each element. Boilerplate stays boilerplate."""
-    prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    anchored = set()
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in anchored:
-            anchored.update((element, element.parent))
-
-    region: dict[Element | None, int] = {None: UNMARKED}
-    for element in elements:
-        tag, names, around = element.tag, element.names, region[element.parent]
-        header = tag == "header" or "header" in names
-        marked = header or tag in BOILERPLATE_TAGS or not names.isdisjoint(BOILERPLATE_NAMES)
-        # Neither what wraps the article nor the article's own header is boilerplate.
-        around_it = element in anchored or not names.isdisjoint(LAYOUT_NAMES)
-        wraps = around_it and (tag in CONTENT_TAGS or 2 * prose[element] > prose[None])
-        exempt = wraps or tag in ("html", "body") or header and around == CONTENT
-        if around == BOILERPLATE or marked and not exempt:
-            region[element] = BOILERPLATE
-        elif tag in CONTENT_TAGS or tag != "body" and not names.isdisjoint(CONTENT_NAMES):
-            region[element] = CONTENT
-        else:
-            region[element] = around
-    return region
-
-
-def _main_container(
-    blocks: list[Block], elements: list[Element], region: dict[Element | None, int]
-) -> set[Element]:
-    """The element whose children hold the most prose, with all elements inside it."""
-    prose: Counter[Element] = Counter()
-    for block in blocks:
-        if region[block.element] != BOILERPLATE:
-            prose[_container(block)] += len(block.text) - block.link_chars
-    for headed in {_container(block) for block in blocks if block.element.tag == "h1"}:
-        prose[headed] *= 3
-    inside = {element for element, _ in prose.most_common(1)}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _container(block: Block) -> Element:
-    return block.element.parent or block.element
-
-
-def _edges(
-    blocks: list[Block], regions: list[int], strength: float
-) -> Iterator[tuple[int, int, int]]:
+    return np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS))
+
+
+def _edges(layout: Layout, strength: float) -> Iterator[tuple[int, int, int]]:
     """Join each block to the one before it, and to its previous sibling if others lie between.
 
     Where the markup itself draws a border, blocks count as two steps further apart.
     """
     last_in: dict[tuple[Element, int], int] = {}
-    for index, (block, region) in enumerate(zip(blocks, regions)):
-        family = _container(block), region
+    for index, family in enumerate(zip(layout.containers, layout.regions)):
         if index:
-            steps = _steps_between(_container(blocks[index - 1]), _container(block))
-            steps += 2 * (region != regions[index - 1])
+            container, region = family
+            steps = _steps_between(layout.containers[index - 1], container)
+            steps += 2 * (region != layout.regions[index - 1])
             yield index - 1, index, round(strength / 2**steps)
         if last_in.get(family, index) < index - 1:
             yield last_in[family], index, round(strength / 2)

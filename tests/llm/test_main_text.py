@@ -25,6 +25,7 @@ from tests.llm.corpus import prose, table
 
 ONE, TWO, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 STORY = f"<h1>Head</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+BODY = STORY.removeprefix("<h1>Head</h1>")
 TEXT = f"Head {ONE} Yes. {TWO}"
 LINKS = "<ul>" + '<li><a href="/a">Some page</a>' * 5 + "</ul>"
 PRIOR = np.array(list(PRIOR_WEIGHTS.values()))
@@ -45,6 +46,20 @@ LAYOUTS = {
     f"<p>Yes.<form><label>Mail</label><button>Go</button></form><p hidden>{NOISE}<p>{TWO}",
     "scripted": f'<script>a="<p>{NOISE}</p>"</script><!-- <p>{NOISE} --><style>p{{}}</style>'
     f'<article title="a>b"><svg><text>x</text></svg>{STORY}</b></div><noscript>On</noscript>',
+    "sections": f"<div>{LINKS}</div><div><h1>Head</h1><section><p>{ONE}<p>Yes.</section>"
+    f"<section><p>{TWO}</section></div><div>Buy now</div>",
+    "headline apart": f"<div>{LINKS}</div><div><div><h1>Head</h1></div><div>{BODY}</div></div>"
+    "<div>Buy now</div>",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div><h1>Head</h1><div><p>{ONE}</div>"
+    f"<div><p>Yes.</div><div><p>{TWO}</div></div><div>Buy now</div>",
+    "line breaks": f"<div>Buy this thing now.</div><div><h1>Head</h1>{ONE}<br>Yes.<br>{TWO}</div>",
+    "list": f"<div>{LINKS}</div><div><h1>Head</h1><ol><li>{ONE}<li>Yes.<li>{TWO}</ol></div>",
+    "sidebar in main": f"<main><article>{STORY}</article><div><h3>More</h3><p>{NOISE}</div></main>",
+    "inline advert": f"<article>{STORY}<span class=ad>{NOISE}</span></article>",
+    "in two parts": f"<div>{LINKS}</div><div class=text><h1>Head</h1><p>{ONE}</div>"
+    f"<div class=ad>{NOISE}</div><div class=text><p>Yes.<p>{TWO}</div>",
+    "own header": f"<div class=post-header><h1>Head</h1></div><div class=post-body>{BODY}</div>",
+    "site name": f"<div><h1>Site</h1>{LINKS}</div><div><h2>Head</h2>{BODY}</div>",
 }
 
 
