@@ -9,17 +9,21 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])(.*?)(?:</\1[^>]*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name with a letter after a digit is generated, and stays whole so that "e1ad4" is no advert.
+_NAME_PART = re.compile(r"(?<![^\W_])[A-Za-z]*+[0-9]++[A-Za-z][^\W_]*|[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
@@ -30,6 +34,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id and role that mark an advert, even one within a line of text.
 ADVERT_NAMES = frozenset(
     "ad ads adsbygoogle adsense advert advertisement adverts sponsored".split()
@@ -37,16 +42,27 @@ ADVERT_NAMES = frozenset(
 # Elements whose end tag may be left out, by the start tags that then end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
+# From so many characters on, a text is a paragraph even if it ends no sentence.
+PARAGRAPH_CHARS = 80
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element, which holds the page's blocks from ``first`` up to ``end``.
+
+    ``names`` are the words and numbers of its class, id and role.
+    """
 
     tag: str
     names: frozenset[str]
     parent: Element | None
     depth: int
+    first: int = 0
+    end: int = 0
+
+    @property
+    def size(self) -> int:
+        return self.end - self.first
 
 
 @dataclass(eq=False)
@@ -54,24 +70,62 @@ class Block:
     """A run of text between two block-level tags, with single spaces and decoded references."""
 
     text: str
+    links: int
     link_chars: int
     element: Element
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?。…”"
+
+    @cached_property
+    def is_paragraph(self) -> bool:
+        if self.element.tag in HEADINGS or 2 * self.link_chars > len(self.text):
+            return False
+        return self.ends_sentence or len(self.text) - self.link_chars >= PARAGRAPH_CHARS
+
+    @property
+    def is_links(self) -> bool:
+        return 3 * self.link_chars > len(self.text) and not self.is_paragraph
+
+
+def summed(amounts: Iterable[int]) -> Callable[[Element], int]:
+    """From an amount per block, a function that gives any element's total in one step."""
+    running = [0, *accumulate(amounts)]
+    return lambda element: running[element.end] - running[element.first]
 
-def split_page(page: str) -> tuple[list[Block], list[Element]]:
-    """The page's blocks and elements, both in page order."""
-    reader, position = _Reader(), 0
+
+def covered(elements: Iterable[Element], n_blocks: int) -> list[bool]:
+    """For each block, whether one of the ``elements`` holds it."""
+    steps = [0] * (n_blocks + 1)
+    for element in elements:
+        steps[element.first] += 1
+        steps[element.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
+
+
+def split_page(page: str) -> tuple[list[Block], list[Element], str]:
+    """The page's blocks and elements, both in page order, and its title."""
+    reader, position, title = _Reader(), 0, ""
     for markup in _MARKUP.finditer(page):
         reader.read(page[position : markup.start()])
         position = markup.end()
-        _, closing, tag, attributes = markup.groups()
+        raw_tag, raw, closing, tag, attributes = markup.groups()
         if closing:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
+        elif raw and not title and raw_tag.lower() == "title":
+            title = " ".join(_decoded(raw.partition(">")[2]).split())
     reader.read(page[position:])
     reader.end_block()
-    return reader.blocks, reader.elements
+    for _, element, _, _ in reader.stack:
+        element.end = len(reader.blocks)
+    return reader.blocks, reader.elements, title
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
 
 
 class _Reader:
@@ -83,13 +137,12 @@ class _Reader:
         self.stack = [("", self.elements[0], False, False)]
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.link_chars = 0
+        self.links = self.link_chars = 0
 
     def read(self, text: str) -> None:
         _, _, hidden, linked = self.stack[-1]
         if text and not hidden:
-            if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = _decoded(text)
             self.parts.append(text)
             if linked:
                 self.link_chars += len(text.strip())
@@ -97,7 +150,9 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append(Block(text, min(self.link_chars, len(text)), self.stack[-1][1]))
+                link_chars = min(self.link_chars, len(text))
+                self.blocks.append(Block(text, self.links, link_chars, self.stack[-1][1]))
+                self.links = 0
             self.parts, self.link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -117,18 +172,21 @@ class _Reader:
         if tag in INLINE:
             hidden = hidden or not names.isdisjoint(ADVERT_NAMES)
         else:
-            element = Element(tag, names, element, element.depth + 1)
+            element = Element(tag, names, element, element.depth + 1, len(self.blocks))
             self.elements.append(element)
         hides = "hidden" in values or "style" in values and _INVISIBLE_STYLE.search(values["style"])
         hidden = hidden or tag in UNREAD or bool(hides)
-        self.stack.append((tag, element, hidden, linked or tag == "a" and "href" in values))
+        is_link = tag == "a" and "href" in values
+        self.links += is_link and not hidden
+        self.stack.append((tag, element, hidden, linked or is_link))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         while self.open_tags[tag]:
-            innermost, _, hidden, _ = self.stack[-1]
+            innermost, element, hidden, _ = self.stack[-1]
             if innermost not in INLINE and not hidden:
                 self.end_block()
+            element.end = len(self.blocks)
             self.stack.pop()
             self.open_tags[innermost] -= 1
             if innermost == tag:

@@ -7,7 +7,7 @@ differently. The minimum cut then keeps a one-word paragraph inside an article a
 sentence inside a menu.
 
 The classifier needs no hand labels. Pages that mark their regions teach it what content looks like
-on pages that do not.
+on pages that do not. There, menus and comment threads are known by their shape.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm.html_blocks import Element
+from signalbox.llm.html_blocks import HEADINGS, Element
 from signalbox.llm.min_cut import source_side
 from signalbox.llm.page_layout import BOILERPLATE, CONTENT, UNMARKED, Layout, read_layout
 from signalbox.llm.text_arrays import list_column, pieces
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("blockquote p pre".split())
 
 # What a block's region adds to its log odds of being content.
@@ -43,6 +42,7 @@ PRIOR_WEIGHTS = {
     "headline": 2.0,
     "copyright_sign": -3.0,
     "in_main_container": 4.5,
+    "in_listing": -5.0,
 }
 PRIOR_STRENGTH = 0.05
 BLOCKS_PER_TRAINING_PAGE = 256
@@ -128,14 +128,17 @@ def _features(layout: Layout) -> np.ndarray:
             1.0,
             math.log(len(block.text)),
             block.link_chars / len(block.text),
-            block.text[-1] in ".!?。…”",
+            block.ends_sentence,
             block.element.tag in PROSE,
             block.element.tag in HEADINGS,
-            block.element.tag == "h1",
+            is_headline,
             "©" in block.text,
             in_main,
+            in_listing,
+        )
+        for block, is_headline, in_main, in_listing in zip(
+            layout.blocks, layout.is_headline, layout.in_main, layout.in_listing
         )
-        for block, in_main in zip(layout.blocks, layout.in_main)
     ]
     return np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS))
 

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import compress
 from typing import NamedTuple
 
-from signalbox.llm.html_blocks import ADVERT_NAMES, Block, Element, split_page
+from signalbox.llm.html_blocks import (
+    ADVERT_NAMES,
+    HEADINGS,
+    Block,
+    Element,
+    covered,
+    split_page,
+    summed,
+)
+from signalbox.llm.page_listings import MENU_LINKS, Listings, find_listings
 
 # Tags, and words in class, id and role, with which pages mark their regions.
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -27,40 +38,62 @@ TEXT_PARTS = frozenset("blockquote dd dl figure li ol p pre ul".split())
 DIVISIONS = frozenset("section table tbody thead tr".split())
 # How many times its prose counts for a container that holds the headline.
 HEADLINE_BONUS = 3
-# So many blocks of links make a menu.
-MENU_LINKS = 3
+# How much its prose counts for one of several entries of a kind, such as a comment.
+ENTRY_SHARE = 0.1
+_TITLE_SEPARATOR = re.compile(" (?:[|·•»–—-]|::) ")
 
 CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
 
 
 class Layout(NamedTuple):
-    """For each block: its region, the element whose text it is part of, and whether that is the
-    page's main text."""
+    """For each block: its region, the element whose text it is part of, whether that is the page's
+    main text, whether it is in a menu or thread, and whether it may be the headline."""
 
     blocks: list[Block]
     regions: list[int]
     containers: list[Element]
     in_main: list[bool]
+    in_listing: list[bool]
+    is_headline: list[bool]
 
 
 def read_layout(page: str) -> Layout:
     """Cut a page into blocks and place each of them, in time proportional to the page."""
-    blocks, elements = split_page(page)
-    region, container = _regions(blocks, elements), _containers(blocks, elements)
+    blocks, elements, title = split_page(page)
+    headlines = _headlines(blocks, title)
+    is_headline = [block.element in headlines for block in blocks]
+    headed = _with_ancestors(headlines)
+    listings = find_listings(blocks, [e for e in elements if e.size and e not in headed])
+    region = _regions(blocks, elements, headed)
     regions = [region[block.element] for block in blocks]
-    readable = [block for block, own in zip(blocks, regions) if own != BOILERPLATE]
-    main = _main_elements(readable, elements, container)
-    in_main = _from_headline(blocks, regions, [block.element in main for block in blocks])
-    return Layout(blocks, regions, [container[block.element] for block in blocks], in_main)
-
-
-def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element | None, int]:
+    container = _containers(blocks, elements, headlines, listings.repeated)
+    containers = [container[block.element] for block in blocks]
+    main = _main_elements(blocks, elements, regions, containers, is_headline, listings)
+    in_main = _from_headline(blocks, regions, is_headline, covered(main, len(blocks)))
+    in_listing = _listed(blocks, listings, main, in_main)
+    in_main = [inside and not listed for inside, listed in zip(in_main, in_listing)]
+    return Layout(blocks, regions, containers, in_main, in_listing, is_headline)
+
+
+def _headlines(blocks: list[Block], title: str) -> set[Element]:
+    """The headings that are a part of the title or of the first rank.
+
+    One that is a link is more often the site's name, and counts only if there is no other.
+    """
+    parts = {part.casefold() for part in (title, *_TITLE_SEPARATOR.split(title))}
+    found = [
+        block
+        for block in blocks
+        if (tag := block.element.tag) == "h1" or tag in HEADINGS and block.text.casefold() in parts
+    ]
+    return {block.element for block in [own for own in found if not own.is_links] or found}
+
+
+def _regions(
+    blocks: list[Block], elements: list[Element], headed: set[Element]
+) -> dict[Element | None, int]:
     """What its own and its ancestors' markup calls each element. Boilerplate stays boilerplate."""
-    prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    _add_up(prose, elements)
-    headed = _with_ancestors(element for element in elements if element.tag == "h1")
+    prose = summed(len(block.text) - block.link_chars for block in blocks)
     anchored = headed | _with_ancestors(element for element in elements if element.tag == "main")
     # What wraps an article that has the headline also wraps its sidebars and comments.
     outer = _with_ancestors(element.parent for element in headed if element.tag == "article")
@@ -72,7 +105,7 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element | Non
         marked = header or tag in BOILERPLATE_TAGS or not names.isdisjoint(BOILERPLATE_NAMES)
         # Neither what wraps the article nor the article's own header is boilerplate.
         around_it = element in anchored or not names.isdisjoint(LAYOUT_NAMES)
-        wraps = around_it and (tag in CONTENT_TAGS or 2 * prose[element] > prose[None])
+        wraps = around_it and (tag in CONTENT_TAGS or 2 * prose(element) > prose(elements[0]))
         own_header = header and (around == CONTENT or not names.isdisjoint(ARTICLE_NAMES))
         exempt = wraps or own_header or tag in ("html", "body")
         if around == BOILERPLATE or marked and not exempt:
@@ -84,64 +117,84 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element | Non
     return region
 
 
-def _containers(blocks: list[Block], elements: list[Element]) -> dict[Element, Element]:
+def _containers(
+    blocks: list[Block], elements: list[Element], headlines: set[Element], entries: set[Element]
+) -> dict[Element, Element]:
     """For each element, the nearest at or above it that is more than a part of a text."""
     own = Counter(block.element for block in blocks)
-    held = _add_up(own.copy(), elements)
-    headlines = [element for element in elements if element.tag == "h1"]
     headed, titled = _with_ancestors(headlines), {element.parent for element in headlines}
     root, *others = elements
     container = {root: root}
     for element in others:
         parent = element.parent
-        part = element.tag in TEXT_PARTS or own[element] == held[element] == 1
-        wrapper = held[element] == 1 or element.tag in DIVISIONS and element not in headed
-        divides_page = held[parent] == len(blocks) and parent not in titled
-        merges = element.tag not in CONTENT_TAGS and (part or wrapper and not divides_page)
+        part = element.tag in TEXT_PARTS or own[element] == element.size == 1
+        wrapper = element.size == 1 or element.tag in DIVISIONS and element not in headed
+        divides_page = parent.size == len(blocks) and parent not in titled
+        stands_alone = element.tag in CONTENT_TAGS or element in entries
+        merges = not stands_alone and (part or wrapper and not divides_page)
         container[element] = container[parent] if merges else element
     return container
 
 
 def _main_elements(
-    blocks: list[Block], elements: list[Element], container: dict[Element, Element]
-) -> set[Element]:
-    """The container with the most prose, its siblings of the same names, and all inside them."""
+    blocks: list[Block],
+    elements: list[Element],
+    regions: list[int],
+    containers: list[Element],
+    is_headline: list[bool],
+    listings: Listings,
+) -> list[Element]:
+    """The container with the most prose, and its siblings of the same names."""
     prose: Counter[Element] = Counter()
-    for block in blocks:
-        prose[container[block.element]] += len(block.text) - block.link_chars
-    for headed in {container[block.element] for block in blocks if block.element.tag == "h1"}:
+    in_entry = covered(listings.repeated, len(blocks))
+    for block, region, container, entry in zip(blocks, regions, containers, in_entry):
+        if region != BOILERPLATE:
+            prose[container] += (len(block.text) - block.link_chars) * (ENTRY_SHARE if entry else 1)
+    for headed in prose.keys() & compress(containers, is_headline):
         prose[headed] *= HEADLINE_BONUS
     if not prose:
-        return set()
+        return []
     best = max(prose, key=prose.get)
-    inside = {best}
-    for element in elements:
-        continues = best.names and (element.parent, element.names) == (best.parent, best.names)
-        if continues or element.parent in inside:
-            inside.add(element)
-    return inside
+    if not best.names:
+        return [best]
+    return [other for other in elements if (other.parent, other.names) == (best.parent, best.names)]
 
 
-def _from_headline(blocks: list[Block], regions: list[int], in_main: list[bool]) -> list[bool]:
+def _from_headline(
+    blocks: list[Block], regions: list[int], is_headline: list[bool], in_main: list[bool]
+) -> list[bool]:
     """Extend a main text that has no headline back to the one before it, but not across a menu."""
-    tags = {block.element.tag for block, inside in zip(blocks, in_main) if inside}
-    if not tags or "h1" in tags:
+    if not any(in_main) or any(compress(is_headline, in_main)):
         return in_main
     first, links = in_main.index(True), 0
     for index in reversed(range(first)):
-        links += 2 * blocks[index].link_chars > len(blocks[index].text)
-        if links == MENU_LINKS:
+        links += blocks[index].links * blocks[index].is_links
+        if links >= MENU_LINKS:
             break
-        if blocks[index].element.tag == "h1" and regions[index] != BOILERPLATE:
+        if is_headline[index] and regions[index] != BOILERPLATE:
             return in_main[:index] + [True] * (first - index) + in_main[first:]
     return in_main
 
 
-def _add_up(amounts: Counter[Element | None], elements: list[Element]) -> Counter[Element | None]:
-    """Add each element's amount to those of all its ancestors. None stands for the whole page."""
-    for element in reversed(elements):
-        amounts[element.parent] += amounts[element]
-    return amounts
+def _listed(
+    blocks: list[Block], listings: Listings, main: list[Element], in_main: list[bool]
+) -> list[bool]:
+    """Whether each block is in a menu or a thread.
+
+    Within the main text, a thread must come last and under a heading of its own. Otherwise it is
+    more likely an interview, a glossary or a list of steps.
+    """
+    around_main = _with_ancestors(main)
+    threads = [thread for thread in listings.threads if thread not in around_main]
+    in_thread = covered(threads, len(blocks))
+    own = (at for at, block in enumerate(blocks) if block.is_paragraph and not in_thread[at])
+    last = max((at for at in own if in_main[at]), default=len(blocks))
+
+    def is_apart(thread: Element) -> bool:
+        titled = blocks[thread.first].element.tag in HEADINGS
+        return titled and thread.first > last or not in_main[thread.first]
+
+    return covered([*listings.menus, *filter(is_apart, threads)], len(blocks))
 
 
 def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:

@@ -22,12 +22,14 @@ from signalbox.llm.main_text import (
 from signalbox.llm.min_cut import source_side
 from tests.compare import assert_rows, sample_folder
 from tests.llm.corpus import prose, table
+from tests.llm.sites import Site
 
 ONE, TWO, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 STORY = f"<h1>Head</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 BODY = STORY.removeprefix("<h1>Head</h1>")
 TEXT = f"Head {ONE} Yes. {TWO}"
 LINKS = "<ul>" + '<li><a href="/a">Some page</a>' * 5 + "</ul>"
+REPLY = f"<div><span>Ana</span><p>{NOISE}</p></div>"
 PRIOR = np.array(list(PRIOR_WEIGHTS.values()))
 
 LAYOUTS = {
@@ -60,6 +62,11 @@ LAYOUTS = {
     f"<div class=ad>{NOISE}</div><div class=text><p>Yes.<p>{TWO}</div>",
     "own header": f"<div class=post-header><h1>Head</h1></div><div class=post-body>{BODY}</div>",
     "site name": f"<div><h1>Site</h1>{LINKS}</div><div><h2>Head</h2>{BODY}</div>",
+    "grid": f"<div class=col-8>{STORY}</div><div class=col-4><h3>Us</h3><p>{NOISE}</div>",
+    "generated names": f"<div>{LINKS}</div><div><h1>Head</h1><div class=css-1ad4x>{BODY}",
+    "long thread": f"<div>{STORY}</div><ol>{f'<li><div>Ana</div><p>{NOISE}' * 30}</ol>",
+    "thread in article": f"<article>{STORY}<div><h3>Replies</h3>{REPLY * 2}</div></article>",
+    "links in article": f"<article>{STORY}<div><h3>Read on</h3>{LINKS}</div></article>",
 }
 
 
@@ -74,6 +81,31 @@ def test_only_the_article_is_kept(layout, fitted):
     assert main_text(LAYOUTS[layout], fitted, 2) == main_text(LAYOUTS[layout], PRIOR, 2) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("style", "share"), [("tags", 1), ("classes", 1), ("opaque", 0.9), ("bare", 0.9)]
+)
+def test_whole_sites_that_training_has_not_seen(style, share, fitted):
+    sites = [Site(seed, style) for seed in range(5000, 5200)]
+    assert sum(main_text(site.html, fitted, 2) == site.text for site in sites) >= share * len(sites)
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<p>{ONE}</p>{REPLY * 3}<p>{TWO}</p>",
+        f"<p>{ONE * 2}</p><div><div>By Ana</div><p>{TWO}</p><p>{ONE}</p></div>",
+        f"<p>{ONE}</p>" + f"<section><h2>Part</h2><p>{TWO}</p></section>" * 3,
+        f"<p>{ONE}</p><table>{f'<tr><td>Term<td>{TWO}' * 3}</table>",
+        f"<p>{ONE}</p><ol>{f'<li><b>Step</b><p>{TWO}' * 3}</ol>",
+        f"<p>{ONE}</p>" + f"<div><p>Consider this:</p><p>{TWO}</p></div>" * 2,
+    ],
+    ids=["interview", "byline", "sections", "table", "steps", "lead-ins"],
+)
+def test_parts_of_an_article_that_resemble_a_thread_stay(body, fitted):
+    page = f"<nav>{LINKS}</nav><article><h1>Head</h1>{body}</article>"
+    assert main_text(page, fitted, 2).split() == ["Head", *re.sub("<[^>]*>", " ", body).split()]
+
+
 def test_neighbours_keep_a_block_that_would_go_by_itself():
     cited = "The full report says the same."
     page = f'<div><p>{ONE}</p><p><a href="/more">{cited}</a></p><p>{TWO}</p></div>'
