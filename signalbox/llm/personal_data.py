@@ -85,15 +85,20 @@ _FORMS = {
     "card": _Form(r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     "phone": _Form(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
     LEARNED: _Form(
-        r"(?<![\p{L}0-9_./@-])(?=[A-Za-z_./-]*+[0-9@])[A-Za-z0-9]++(?:[_./@-][A-Za-z0-9]++)*+",
+        r"(?<![\p{L}0-9_./@-])(?:(?:\+[0-9]{1,3}\x20?)?\([0-9]{2,4}\)\x20?(?=[0-9]))?"
+        r"(?=[A-Za-z_./-]*+[0-9@])[A-Za-z0-9]++(?:[_./@-][A-Za-z0-9]++)*+",
         _may_identify,
     ),
 }
 SEED_KINDS = tuple(kind for kind in _FORMS if kind != LEARNED)
 
 
-def _patterns(before: Column, after: Column) -> Column:
-    """The lexical patterns of a mention: one and two words before it, and one on each side."""
+def _patterns(before: Column, value: Column, after: Column) -> Column:
+    """The lexical patterns of a mention: one and two words before it, and one on each side.
+
+    A number with an area code also has its layout from there on, such as ``(000) 000-0000``. That
+    finds phone numbers that lack a country code or run into the next number.
+    """
     word = r"\p{L}++[^\p{L}]*+"
     before, after = (
         F.regexp_replace(F.regexp_replace(F.lower(side), r"\s+", " "), "[0-9]+", "0")
@@ -107,9 +112,10 @@ def _patterns(before: Column, after: Column) -> Column:
             (after, r"^[^\p{L}]*+\p{L}+"),
         )
     )
-    slot = F.lit("_")
+    from_area_code = F.regexp_replace(F.regexp_extract(value, r"\(.*", 0), "[0-9]", "0")
+    layout, slot = F.when(value.contains("("), from_area_code), F.lit("_")
     return F.array_compact(
-        F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following))
+        F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following), layout)
     )
 
 
@@ -120,7 +126,8 @@ def _matches(text: Column, kind: str) -> Column:
     def described(parts: Column) -> Column:
         def describe(value: Column, place: Column) -> Column:
             before, after = parts[2 * place], parts[2 * place + 2]
-            found = F.struct(value.alias("instance"), _patterns(before, after).alias("patterns"))
+            patterns = _patterns(before, value, after)
+            found = F.struct(value.alias("instance"), patterns.alias("patterns"))
             return F.struct(
                 F.lit(kind).alias("kind"),
                 place.alias("place"),

@@ -76,6 +76,16 @@ def test_trust_spreads_from_seeds_through_two_patterns(spark):
     assert learned(Bootstrap()) == near | {"ZZ99812"}
 
 
+def test_the_layout_of_seed_numbers_finds_national_and_run_together_ones(spark):
+    cases = {f"+1 (555) 010-01{n:02}": "[PHONE]" for n in range(9)} | {
+        "desk (555) 010-0150.": "desk [ID].",
+        "+1 (555) 010-0151 192.168.100.200": "[ID] [IP]",
+        "volume (1999) 120-135": "volume (1999) 120-135",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(cases)))
+    assert_rows(masked.select("doc_id", "text"), list(enumerate(cases.values())))
+
+
 def test_masking_keeps_all_else_and_copes_with_long_runs(spark):
     runs = "a" * 200_000 + " @ " + "1" * 200_000 + " x@" + "b." * 100_000
     cases = {
