@@ -5,10 +5,10 @@ A test is complete at thirty steps, and a customer is scored once four tests are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.clock import MILLISECOND
+from signalbox.functions.clock import DAY, MILLISECOND, period
 from signalbox.operators.joins import as_of_join, skew_join
 from signalbox.operators.keyed import latest_by_key, top_by_key
 from signalbox.operators.ordered import SlicedWindow
@@ -24,6 +24,9 @@ TESTS_PER_SCORE = 4
 # The scale of published scores, found by fitting them to the durations of the captured tests.
 NEUTRAL_SECONDS = 27.0
 POINTS_PER_SECOND = 2.0
+# A week with so many scores to compare gives a scale for the weeks that follow it.
+SCORES_PER_FIT = 30
+WEEKS_PER_SCALE = 8
 
 
 def step_tests(changes: DataFrame) -> DataFrame:
@@ -62,12 +65,38 @@ def recalculated_scores(
     return series.where(earlier.isNotNull()).select(
         "customer",
         F.col("test_ts").alias("risk_ts"),
-        (F.round((neutral_seconds - mean) * points_per_second * 2) / 2).alias("score"),
+        _to_half_points((neutral_seconds - mean) * points_per_second).alias("score"),
         mean.alias("mean_test_s"),
         (earlier - later).alias("gain_s"),
     )
 
 
+def _to_half_points(score: Column) -> Column:
+    return F.round(score * 2) / 2
+
+
+def earlier_scales(pairs: DataFrame) -> DataFrame:
+    """Per ``week``, the line from ``mean_test_s`` to ``score`` that the weeks before it followed.
+
+    Each week is fitted alone and the medians are taken, so that one faulty week does not become
+    the standard for the next.
+    """
+    line = "score", "mean_test_s"
+    fits = pairs.groupBy("week").agg(
+        F.regr_slope(*line).alias("slope"),
+        F.regr_intercept(*line).alias("intercept"),
+        F.regr_count(*line).alias("scores"),
+    )
+    following = F.sequence(F.col("week") + 1, F.col("week") + WEEKS_PER_SCALE)
+    return (
+        fits.where(F.col("scores") >= SCORES_PER_FIT)
+        .dropna()
+        .withColumn("week", F.explode(following))
+        .groupBy("week")
+        .agg(F.median("slope").alias("slope"), F.median("intercept").alias("intercept"))
+    )
+
+
 def risk_score_calculation(
     spark: SparkSession,
     data: Data,
@@ -93,24 +122,39 @@ def risk_score_quality(
 
     The ``verdict`` is ``confirmed`` within ``tolerance`` points, otherwise ``too_high`` or
     ``too_low``, and ``unverifiable`` if fewer than four complete tests were captured by then.
+
+    Seconds become points by the `earlier_scales`, so no score helps to set its own standard. Where
+    there is no such scale yet, the given one is used and ``calibrated`` is false.
     """
     tests = step_tests(read_table(spark, data, "store_changes"))
     own = recalculated_scores(tests, neutral_seconds, points_per_second)
-    own = own.selectExpr("customer", "risk_ts", "NULL AS seq", "score", "risk_ts AS tested_ts")
+    own = own.drop("gain_s").selectExpr("*", "NULL AS seq", "risk_ts AS tested_ts")
     published = read_scores(spark, data)
-    difference = F.col("score") - F.col("own.score")
+    pairs = materialize(
+        as_of_join(published, own, ["customer"], "risk_ts", "own").select(
+            *published.columns,
+            "own.tested_ts",
+            "own.mean_test_s",
+            F.col("own.score").alias("on_given_scale"),
+            period("risk_ts", 7 * DAY).alias("week"),
+        )
+    )
+    fitted = _to_half_points(F.col("intercept") + F.col("slope") * F.col("mean_test_s"))
+    recalculated = F.coalesce(fitted, "on_given_scale")
+    difference = F.col("score") - recalculated
     verdict = (
         F.when(difference.isNull(), "unverifiable")
         .when(difference > tolerance, "too_high")
         .when(difference < -tolerance, "too_low")
         .otherwise("confirmed")
     )
-    return as_of_join(published, own, ["customer"], "risk_ts", "own").select(
+    return pairs.join(materialize(earlier_scales(pairs)), "week", "left").select(
         *published.columns,
-        "own.tested_ts",
-        F.col("own.score").alias("recalculated_score"),
+        "tested_ts",
+        recalculated.alias("recalculated_score"),
         difference.alias("difference"),
         verdict.alias("verdict"),
+        fitted.isNotNull().alias("calibrated"),
     )
 
 

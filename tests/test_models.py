@@ -195,12 +195,13 @@ def test_weather_effects_are_null_unless_both_are_determined(spark, tmp_path, co
     assert_rows(fitted, [(1, 3, None, None)])
 
 
-def test_scores_are_recalculated_from_four_complete_tests(spark, tmp_path):
-    def step_test(day, customer, step_millis, steps=30):
-        at = FRIDAY + timedelta(day)
-        test = {"customer": customer, "startTime": int(at.timestamp()) * 1000}
-        return day, at, change_event("Assessment", test | {"stepMillis": [step_millis] * steps})
+def step_test(day, customer, step_millis, steps=30):
+    at = FRIDAY + timedelta(day)
+    test = {"customer": customer, "startTime": int(at.timestamp()) * 1000}
+    return day, at, change_event("Assessment", test | {"stepMillis": [step_millis] * steps})
+
 
+def test_scores_are_recalculated_from_four_complete_tests(spark, tmp_path):
     tests = [step_test(day, "a", millis) for day, millis in enumerate([1000, 1000, 900, 900, 600])]
     tests += [step_test(5, "a", 100, steps=29), *(step_test(day, "b", 900) for day in (6, 7, 8, 8))]
     published = [("a", 2.5, 0), ("a", 3, -5), ("a", 3.5, 9), ("a", 9, -9), ("b", 9, 0)]
@@ -223,6 +224,29 @@ def test_scores_are_recalculated_from_four_complete_tests(spark, tmp_path):
     )
 
 
+def test_scores_are_held_to_the_scale_of_earlier_weeks(spark, tmp_path):
+    seconds = {f"c{n}": 24 + 0.75 * n for n in range(30)}
+    tests = [step_test(day, c, own * 1000 / 30) for c, own in seconds.items() for day in range(4)]
+    tests = [(seq, *test[1:]) for seq, test in enumerate(tests)]
+    faulty_week = 4
+    published = [
+        (customer, 7 * week, 200 - 4 * own + 20 * (week == faulty_week))
+        for week in range(1, 6)
+        for customer, own in seconds.items()
+    ]
+    scores = [score_event(seq, *event) for seq, event in enumerate(published)]
+    folder = write_tables(tmp_path, {"store_changes": tests, "risk_events": scores})
+
+    checked = assessments.risk_score_quality(spark, folder).collect()
+    assert {(1 + row.seq // 30, row.calibrated, row.verdict) for row in checked} == {
+        (1, False, "too_high"),
+        (2, True, "confirmed"),
+        (3, True, "confirmed"),
+        (faulty_week, True, "too_high"),
+        (5, True, "confirmed"),
+    }
+
+
 def test_all_steps_of_a_long_test_count(spark, tmp_path):
     test = {"customer": "a", "startTime": 0, "stepMillis": [1000] * 30 + [2000] * 30}
     tables = {"store_changes": [(1, FRIDAY, change_event("Assessment", test))]}
